@@ -23,9 +23,6 @@ from pricelens.config import min_periods
 from pricelens.operators.joins import sized_broadcast
 
 
-_SCALE = 1e4
-
-
 def _by(segment_cols: Sequence[str]) -> list[str]:
     return ["asset_symbol", *segment_cols]
 
@@ -56,83 +53,149 @@ def rolling_returns(
     return panel.withColumns({f"r{n}d": _ratio_return(F.col("price"), F.lag("price", n).over(w)) for n in windows})
 
 
+class _RunningSums:
+    """Trailing-window sums of several terms from running sums, linear in the rows.
+
+    Spark evaluates a sliding frame by re-aggregating every row's frame, which
+    costs rows x window.  A window sum is instead the running sum at the row
+    minus the running sum ``w`` rows earlier (one ``lag``).
+
+    Plain double running sums would carry rounding from all earlier history
+    into every window.  With ``exact`` each term is split into a high part on a
+    fixed binary grid (multiples of 2**-20) and a small remainder: sums of grid
+    values are exact in double arithmetic while they stay below 2**33, and the
+    remainders are too small to matter, so the window sums are as accurate as
+    summing the window directly.  Without ``exact`` one double sum per term is
+    used, faster and within about 1e-13 on return data.  Returns are scaled by
+    1e4 first so that typical returns sit well above the grid.
+    """
+
+    SCALE = 1e4
+    STEP = 2.0**-20
+
+    def __init__(self, segment_cols: Sequence[str], exact: bool):
+        self.w = _ordered(segment_cols)
+        self.running = self.w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        self.before = self.w.rowsBetween(Window.unboundedPreceding, -1)
+        self.exact = exact
+
+    def add_running_sum(self, df: DataFrame, name: str, term: Column) -> DataFrame:
+        """Add the running sum of ``term`` under ``name`` (and ``name``_lo when exact)."""
+        if not self.exact:
+            return df.withColumn(name, F.coalesce(F.sum(term).over(self.running), F.lit(0.0)))
+        # The remainder modulo the grid step is exact in IEEE arithmetic, and so is
+        # the term minus it: a multiple of the step.
+        lo = f"{name}_r"
+        df = df.withColumn(lo, term % F.lit(self.STEP))
+        sums = {
+            name: F.coalesce(F.sum(term - F.col(lo)).over(self.running), F.lit(0.0)),
+            f"{name}_lo": F.coalesce(F.sum(lo).over(self.running), F.lit(0.0)),
+        }
+        return df.withColumns(sums).drop(lo)
+
+    def window_sum(self, name: str, n: int) -> Column:
+        total = F.col(name) - F.coalesce(F.lag(name, n).over(self.w), F.lit(0.0))
+        if self.exact:
+            total = total + (F.col(f"{name}_lo") - F.coalesce(F.lag(f"{name}_lo", n).over(self.w), F.lit(0.0)))
+        return total
+
+    def window_count(self, count_col: str, n: int) -> Column:
+        return F.col(count_col) - F.coalesce(F.lag(count_col, n).over(self.w), F.lit(0))
+
+    def run_start(self, value: Column, count_col: str) -> Column:
+        """Running count at the start of the current run of equal non-null values."""
+        prev = F.last(value, ignorenulls=True).over(self.before)
+        change = F.when(value.isNotNull() & (prev.isNull() | (value != prev)), F.col(count_col))
+        return F.max(change).over(self.running)
+
+
+def _trailing_moments(
+    df: DataFrame, x: Column, windows: Sequence[int], segment_cols: Sequence[str], exact: bool, prefix: str
+) -> tuple[DataFrame, dict[int, tuple[Column, Column, Column]]]:
+    """Running count, sum and sum of squares of ``x``; per window (count, variance, all-equal flag)."""
+    rs = _RunningSums(segment_cols, exact)
+    scaled = x * F.lit(rs.SCALE)
+    c, s1, s2, run = f"{prefix}_c", f"{prefix}_s1", f"{prefix}_s2", f"{prefix}_run"
+    df = df.withColumn(c, F.count(x).over(rs.running))
+    df = rs.add_running_sum(df, s1, scaled)
+    df = rs.add_running_sum(df, s2, scaled * scaled)
+    df = df.withColumn(run, rs.run_start(x, c))
+    out = {}
+    for n in windows:
+        cnt = rs.window_count(c, n)
+        sum1, sum2 = rs.window_sum(s1, n), rs.window_sum(s2, n)
+        var = F.try_divide(sum2 - F.try_divide(sum1 * sum1, cnt.cast("double")), (cnt - 1).cast("double"))
+        var = var / F.lit(rs.SCALE * rs.SCALE)
+        all_equal = cnt <= F.col(c) - F.col(run) + 1
+        out[n] = (cnt, var, all_equal)
+    return df, out
+
+
 def rolling_volatility(
-    returns: DataFrame, windows: Sequence[int] = config.RISK_WINDOWS, segment_cols: Sequence[str] = ()
+    returns: DataFrame,
+    windows: Sequence[int] = config.RISK_WINDOWS,
+    segment_cols: Sequence[str] = (),
+    exact: bool = True,
 ) -> DataFrame:
     """Add ``vol_{w}d``: sample standard deviation of the non-null daily returns in the trailing w rows.
 
-    Null while the frame holds fewer than max(5, w div 6) returns; not annualized.
+    Null while the frame holds fewer than max(5, w div 6) returns; not
+    annualized.  A frame whose returns are all equal gives exactly 0.  Window
+    sums come from running sums (see ``_RunningSums``), so the cost does not grow
+    with the window.
     """
-    x = F.col("daily_return")
+    staged, moments = _trailing_moments(returns, F.col("daily_return"), windows, segment_cols, exact, "_v")
     cols = {}
-    for n in windows:
-        frame = _trailing(segment_cols, n)
-        cols[f"vol_{n}d"] = F.when(F.count(x).over(frame) >= min_periods(n), F.stddev_samp(x).over(frame))
-    return returns.withColumns(cols)
+    for n, (cnt, var, all_equal) in moments.items():
+        vol = F.when(all_equal, F.lit(0.0)).otherwise(F.sqrt(F.greatest(var, F.lit(0.0))))
+        cols[f"vol_{n}d"] = F.when(cnt >= min_periods(n), vol)
+    return staged.withColumns(cols).drop(*[c for c in staged.columns if c.startswith("_v_")])
 
 
 def rolling_volatility_fast(
     returns: DataFrame, windows: Sequence[int] = config.RISK_WINDOWS, segment_cols: Sequence[str] = ()
 ) -> DataFrame:
-    """Trailing volatility from running sums, in time linear in the rows whatever the window.
-
-    A sliding frame re-aggregates every row's frame (rows x window work); here
-    each window sum is a running sum minus the running sum w rows earlier.  The
-    running sums are exact decimals, so the window sums carry no error from
-    earlier history.  A frame whose returns are all equal is detected from the
-    length of the current run of equal values and gives exactly 0.  Values are
-    never negative.
+    """As ``rolling_volatility`` with double running sums: several times faster, within about 1e-13 on returns.
+
+    Exact zeros (all returns in the frame equal) stay exactly 0 and no value is negative.
     """
-    x = F.col("daily_return")
-    w = _ordered(segment_cols)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    # Returns are scaled by 1e4 before the exact sums, so that small returns keep
-    # their digits at 18 decimals and large ones still fit 20 integer digits.
-    exact = "decimal(38,18)"
-    scaled = x * F.lit(_SCALE)
-    staged = returns.withColumns(
-        {
-            "_c": F.count(x).over(running),
-            "_s1": F.coalesce(F.sum(scaled.cast(exact)).over(running), F.lit(0).cast(exact)),
-            "_s2": F.coalesce(F.sum((scaled * scaled).cast(exact)).over(running), F.lit(0).cast(exact)),
-            "_prev": F.last(x, ignorenulls=True).over(before),
-        }
-    )
-    change = F.when(x.isNotNull() & (F.col("_prev").isNull() | (x != F.col("_prev"))), F.col("_c"))
-    staged = staged.withColumn("_run_c", F.max(change).over(running))
-    cols = {}
-    for n in windows:
-        cnt = F.col("_c") - F.coalesce(F.lag("_c", n).over(w), F.lit(0))
-        s1 = (F.col("_s1") - F.coalesce(F.lag("_s1", n).over(w), F.lit(0).cast(exact))).cast("double")
-        s2 = (F.col("_s2") - F.coalesce(F.lag("_s2", n).over(w), F.lit(0).cast(exact))).cast("double")
-        run_len = F.col("_c") - F.col("_run_c") + 1
-        var = F.try_divide(s2 - F.try_divide(s1 * s1, cnt.cast("double")), (cnt - 1).cast("double")) / F.lit(_SCALE * _SCALE)
-        vol = F.when(cnt <= run_len, F.lit(0.0)).otherwise(F.sqrt(F.greatest(var, F.lit(0.0))))
-        cols[f"vol_{n}d"] = F.when(cnt >= min_periods(n), vol)
-    return staged.withColumns(cols).drop("_c", "_s1", "_s2", "_prev", "_run_c")
+    return rolling_volatility(returns, windows, segment_cols, exact=False)
 
 
 def rolling_correlation(
-    aligned: DataFrame, windows: Sequence[int] = config.RISK_WINDOWS, segment_cols: Sequence[str] = ()
+    aligned: DataFrame,
+    windows: Sequence[int] = config.RISK_WINDOWS,
+    segment_cols: Sequence[str] = (),
+    exact: bool = True,
 ) -> DataFrame:
     """Add ``corr_btc_{w}d``: Pearson correlation of daily_return and btc_return over the trailing w rows.
 
     Only complete pairs count.  Null with fewer than max(5, w div 6) pairs or
-    when either side has zero variance (a pegged series always does).  Built
-    from covariance and standard deviations, because ``corr`` raises on a
-    constant series under ANSI mode; no clamping, so rounding may exceed 1.
+    when either side has zero variance (a pegged series always does).  No
+    clamping, so rounding may give slightly above 1.  Built from running sums
+    of both sides, their squares and their product, so the cost does not grow
+    with the window.
     """
     x = F.when(F.col("btc_return").isNotNull(), F.col("daily_return"))
     y = F.when(F.col("daily_return").isNotNull(), F.col("btc_return"))
-    staged = aligned.withColumns({"_x": x, "_y": y})
+    staged = aligned.withColumns({"_cx": x, "_cy": y})
+    staged, mx = _trailing_moments(staged, F.col("_cx"), windows, segment_cols, exact, "_cx")
+    staged, my = _trailing_moments(staged, F.col("_cy"), windows, segment_cols, exact, "_cy")
+    rs = _RunningSums(segment_cols, exact)
+    scale = F.lit(rs.SCALE)
+    staged = rs.add_running_sum(staged, "_cxy_s", (F.col("_cx") * scale) * (F.col("_cy") * scale))
     cols = {}
     for n in windows:
-        frame = _trailing(segment_cols, n)
-        pairs = F.count("_x").over(frame)
-        spread = F.stddev_samp("_x").over(frame) * F.stddev_samp("_y").over(frame)
-        cols[f"corr_btc_{n}d"] = F.when(pairs >= min_periods(n), F.try_divide(F.covar_samp("_x", "_y").over(frame), spread))
-    return staged.withColumns(cols).drop("_x", "_y")
+        cnt, var_x, eq_x = mx[n]
+        _, var_y, eq_y = my[n]
+        sx = rs.window_sum("_cx_s1", n)
+        sy = rs.window_sum("_cy_s1", n)
+        sxy = rs.window_sum("_cxy_s", n)
+        cov = F.try_divide(sxy - F.try_divide(sx * sy, cnt.cast("double")), (cnt - 1).cast("double")) / F.lit(rs.SCALE * rs.SCALE)
+        spread = F.sqrt(F.greatest(var_x, F.lit(0.0))) * F.sqrt(F.greatest(var_y, F.lit(0.0)))
+        defined = (cnt >= min_periods(n)) & ~eq_x & ~eq_y
+        cols[f"corr_btc_{n}d"] = F.when(defined, F.try_divide(cov, spread))
+    return staged.withColumns(cols).drop(*[c for c in staged.columns if c.startswith("_c")])
 
 
 def benchmark_series(
@@ -209,8 +272,7 @@ def build_metrics(
     """
     base = panel.select("date", "asset_symbol", "price", *segment_cols)
     df = rolling_returns(daily_returns(base, segment_cols), return_windows, segment_cols)
-    vol = rolling_volatility_fast if fast_volatility else rolling_volatility
-    df = vol(df, risk_windows, segment_cols)
+    df = rolling_volatility(df, risk_windows, segment_cols, exact=not fast_volatility)
     bench = benchmark_series(base, benchmark, return_windows, segment_cols)
     df = attach_benchmark(df, bench, segment_cols)
     df = rolling_correlation(df, risk_windows, segment_cols)
