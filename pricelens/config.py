@@ -52,3 +52,19 @@ BROADCAST_MAX_ROWS = 2_000_000
 def min_periods(window: int) -> int:
     """Minimum observations before a rolling statistic is defined."""
     return max(5, window // 6)
+
+# Load times of the warehouse jobs: the first load and a later re-load.
+LOAD_TIME = "2026-01-01T00:00:00+00:00"
+RELOAD_TIME = "2026-01-02T00:00:00+00:00"
+
+# Landing time that splits the raw layer into an earlier and a later batch.
+LATE_BATCH_FROM = "2024-07-01T00:00:00+00:00"
+
+# Read-back, full-history and short re-run ranges of the warehouse jobs.
+STAR_RANGE = ("2024-01-01", "2025-12-31")
+HISTORY_RANGE = ("2020-01-01", "2025-12-31")
+RERUN_RANGE = ("2025-10-01", "2025-12-31")
+DAILY_RUN_RANGE = ("2025-01-02", "2025-12-31")
+
+# Backfill history in ranges of this many days.
+BACKFILL_DAYS = 364

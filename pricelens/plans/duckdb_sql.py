@@ -18,29 +18,32 @@ dedup AS (
 clean AS (SELECT date, asset_symbol, price, source FROM dedup WHERE rn = 1 AND price > 0)
 """
 
-# Returns, trailing returns, volatility, benchmark alignment, correlation and relative returns.
-_METRICS = (
-    _CLEAN
-    + """,
+
+def _metrics_over(source: str, segment: str = "") -> str:
+    """CTEs ``r``, ``b``, ``j`` and ``metrics`` over a (date, asset_symbol, price[, segment]) relation."""
+    part = "asset_symbol" + (f", {segment}" if segment else "")
+    seg_col = f", {segment}" if segment else ""
+    bench_join = "r.date = b.date" + (f" AND r.{segment} = b.{segment}" if segment else "")
+    return f"""
 r AS (
-  SELECT date, asset_symbol, price,
+  SELECT date, asset_symbol, price{seg_col},
          price / lag(price) OVER w - 1 AS daily_return,
          price / lag(price, 7) OVER w - 1 AS r7d,
          price / lag(price, 30) OVER w - 1 AS r30d,
          price / lag(price, 90) OVER w - 1 AS r90d,
          price / lag(price, 180) OVER w - 1 AS r180d,
          price / lag(price, 365) OVER w - 1 AS r365d
-  FROM clean WINDOW w AS (PARTITION BY asset_symbol ORDER BY date)
+  FROM {source} WINDOW w AS (PARTITION BY {part} ORDER BY date)
 ),
 b AS (
-  SELECT date, daily_return AS btc_return, r7d AS b7, r30d AS b30, r90d AS b90, r180d AS b180, r365d AS b365
+  SELECT date{seg_col}, daily_return AS btc_return, r7d AS b7, r30d AS b30, r90d AS b90, r180d AS b180, r365d AS b365
   FROM r WHERE asset_symbol = 'BTC'
 ),
 j AS (
   SELECT r.*, b.btc_return, b.b7, b.b30, b.b90, b.b180, b.b365,
          CASE WHEN b.btc_return IS NOT NULL THEN r.daily_return END AS x,
          CASE WHEN r.daily_return IS NOT NULL THEN b.btc_return END AS y
-  FROM r LEFT JOIN b ON r.date = b.date
+  FROM r LEFT JOIN b ON {bench_join}
 ),
 metrics AS (
   SELECT date, asset_symbol, price, daily_return, r7d, r30d, r90d, r180d, r365d,
@@ -56,12 +59,15 @@ metrics AS (
          THEN covar_samp(x, y) OVER f365 / (stddev_samp(x) OVER f365 * stddev_samp(y) OVER f365) END AS corr_btc_365d,
     r7d - b7 AS rel_r7d, r30d - b30 AS rel_r30d, r90d - b90 AS rel_r90d, r180d - b180 AS rel_r180d, r365d - b365 AS rel_r365d
   FROM j
-  WINDOW f30 AS (PARTITION BY asset_symbol ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW),
-         f90 AS (PARTITION BY asset_symbol ORDER BY date ROWS BETWEEN 89 PRECEDING AND CURRENT ROW),
-         f365 AS (PARTITION BY asset_symbol ORDER BY date ROWS BETWEEN 364 PRECEDING AND CURRENT ROW)
+  WINDOW f30 AS (PARTITION BY {part} ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW),
+         f90 AS (PARTITION BY {part} ORDER BY date ROWS BETWEEN 89 PRECEDING AND CURRENT ROW),
+         f365 AS (PARTITION BY {part} ORDER BY date ROWS BETWEEN 364 PRECEDING AND CURRENT ROW)
 )
 """
-)
+
+
+# Returns, trailing returns, volatility, benchmark alignment, correlation and relative returns.
+_METRICS = _CLEAN + "," + _metrics_over("clean")
 
 _SNAPSHOT = _METRICS + """,
 snapshot AS (SELECT * FROM metrics WHERE date = (SELECT max(date) FROM metrics))
@@ -418,7 +424,118 @@ SELECT payload_id, pos, CASE WHEN p_type IS NULL OR p_type = 'NULL' THEN 'no_pri
 FROM chart_points WHERE price IS NULL
 """
 
+_DIM_ASSET = """
+dim_asset AS (
+  SELECT CAST(row_number() OVER (ORDER BY asset_symbol) AS INTEGER) AS asset_key,
+         asset_symbol, asset_name, asset_type, currency
+  FROM asset_catalog
+)
+"""
+
+_MEASURES = """daily_return, vol_30d, vol_90d, vol_365d, corr_btc_30d, corr_btc_90d, corr_btc_365d,
+  r7d, r30d, r90d, r180d, r365d, rel_r7d, rel_r30d, rel_r90d, rel_r180d, rel_r365d"""
+
+_DATE_KEY = "CAST(year(date) * 10000 + month(date) * 100 + day(date) AS INTEGER)"
+
+WAREHOUSE_INIT = "WITH " + _DIM_ASSET + "SELECT * FROM dim_asset"
+
+DIM_ASSET_UPSERT = """
+WITH first_load AS (
+  SELECT row_number() OVER (ORDER BY asset_symbol) AS k, * FROM asset_catalog WHERE asset_type IN ('crypto', 'fx')
+), second_load AS (
+  SELECT (SELECT count(*) FROM first_load) + row_number() OVER (ORDER BY asset_symbol) AS k, *
+  FROM asset_catalog WHERE asset_symbol NOT IN (SELECT asset_symbol FROM first_load)
+)
+SELECT CAST(k AS INTEGER) AS asset_key, asset_symbol, asset_name, asset_type, currency FROM first_load
+UNION ALL
+SELECT CAST(k AS INTEGER), asset_symbol, asset_name, asset_type, currency FROM second_load
+"""
+
+_FACTS = _CLEAN + "," + _DIM_ASSET + """,
+facts AS (
+  SELECT """ + _DATE_KEY + """ AS date_key, d.asset_key, c.price, c.source, c.date, c.asset_symbol
+  FROM clean c JOIN dim_asset d ON d.asset_symbol = c.asset_symbol
+)
+"""
+
+LOAD_WAREHOUSE = "WITH " + _FACTS + """
+SELECT date_key, asset_key, price, source, TIMESTAMP '2026-01-01 00:00:00' AS ingested_at FROM facts
+"""
+
+RERUN_RANGE = "WITH " + _FACTS + """
+SELECT date_key, asset_key, price, source, TIMESTAMP '2026-01-02 00:00:00' AS ingested_at FROM facts
+"""
+
+STAR_PRICES = "WITH " + _FACTS + """
+SELECT date, asset_symbol, price FROM facts WHERE date BETWEEN DATE '2024-01-01' AND DATE '2025-12-31'
+"""
+
+UPSERT_PRICES = "WITH " + _DIM_ASSET + """,
+batches AS (
+  SELECT *, CASE WHEN landed_at < TIMESTAMPTZ '2024-07-01 00:00:00+00' THEN 1 ELSE 2 END AS batch FROM raw_prices
+),
+last_rows AS (
+  SELECT date, asset_symbol, batch, CASE WHEN isnan(price) THEN NULL ELSE price END AS price, source,
+         row_number() OVER (PARTITION BY batch, date, asset_symbol ORDER BY seq DESC) AS rn
+  FROM batches WHERE date IS NOT NULL
+),
+clean_batches AS (SELECT * FROM last_rows WHERE rn = 1 AND price > 0),
+keyed AS (
+  SELECT """ + _DATE_KEY + """ AS date_key, d.asset_key, c.price, c.source, c.batch
+  FROM clean_batches c JOIN dim_asset d ON d.asset_symbol = c.asset_symbol
+)
+SELECT date_key, asset_key, price, source,
+       CASE WHEN batch = 2 THEN TIMESTAMP '2026-01-02 00:00:00' ELSE TIMESTAMP '2026-01-01 00:00:00' END AS ingested_at
+FROM keyed k
+WHERE batch = 2 OR NOT EXISTS (
+  SELECT 1 FROM keyed l WHERE l.batch = 2 AND l.date_key = k.date_key AND l.asset_key = k.asset_key)
+"""
+
+_HISTORY = _FACTS + """,
+history AS (SELECT date, asset_symbol, price FROM facts WHERE date BETWEEN DATE '2020-01-01' AND DATE '2025-12-31'),
+""" + _metrics_over("history")
+
+STORE_METRICS = "WITH " + _HISTORY + """
+SELECT """ + _DATE_KEY + """ AS date_key, d.asset_key, """ + _MEASURES + """
+FROM metrics m JOIN dim_asset d USING (asset_symbol)
+"""
+
+_SHORT = _FACTS + """,
+short_panel AS (SELECT date, asset_symbol, price FROM facts WHERE date BETWEEN DATE '2025-10-01' AND DATE '2025-12-31'),
+""" + _metrics_over("short_panel")
+
+UPSERT_METRICS = (
+    "WITH full_run AS (" + STORE_METRICS + "), short_run AS (WITH " + _SHORT + """
+SELECT """ + _DATE_KEY + """ AS date_key, d.asset_key, """ + _MEASURES + """
+FROM metrics m JOIN dim_asset d USING (asset_symbol))
+SELECT * FROM short_run
+UNION ALL
+SELECT * FROM full_run WHERE date_key NOT IN (SELECT date_key FROM short_run)
+"""
+)
+
+_BACKFILL = _FACTS + """,
+ranged AS (
+  SELECT date, asset_symbol, price, CAST(floor((date - DATE '2020-01-01') / 364) AS INTEGER) AS range_id
+  FROM facts WHERE date BETWEEN DATE '2020-01-01' AND DATE '2025-12-31'
+),
+""" + _metrics_over("ranged", "range_id")
+
+BACKFILL_RANGES = "WITH " + _BACKFILL + """
+SELECT """ + _DATE_KEY + """ AS date_key, d.asset_key, """ + _MEASURES + """
+FROM metrics m JOIN dim_asset d USING (asset_symbol)
+"""
+
 QUERIES = {
+    "warehouse_init": WAREHOUSE_INIT,
+    "dim_asset_upsert": DIM_ASSET_UPSERT,
+    "load_warehouse": LOAD_WAREHOUSE,
+    "rerun_range": RERUN_RANGE,
+    "star_prices": STAR_PRICES,
+    "upsert_prices": UPSERT_PRICES,
+    "store_metrics": STORE_METRICS,
+    "upsert_metrics": UPSERT_METRICS,
+    "backfill_ranges": BACKFILL_RANGES,
     "clean_prices": CLEAN_PRICES,
     "dedup_keep_last": DEDUP_KEEP_LAST,
     "null_counts": NULL_COUNTS,
