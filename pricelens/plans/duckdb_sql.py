@@ -526,7 +526,148 @@ SELECT """ + _DATE_KEY + """ AS date_key, d.asset_key, """ + _MEASURES + """
 FROM metrics m JOIN dim_asset d USING (asset_symbol)
 """
 
+
+def _money(x: str) -> str:
+    return f"CASE WHEN {x} IS NULL OR isnan({x}) THEN 'nan' ELSE format('{{:,.2f}}', {x}) END"
+
+
+def _fixed(x: str, d: int) -> str:
+    return f"CASE WHEN {x} IS NULL OR isnan({x}) THEN 'nan' ELSE printf('%.{d}f', {x}) END"
+
+
+def _short(x: str) -> str:
+    return f"CASE WHEN {x} IS NULL OR isnan({x}) THEN 'nan' ELSE CAST({x} AS VARCHAR) END"
+
+
+_OUTPERFORMANCE = _BEST_WORST + """,
+outperformance AS (
+  SELECT CAST(row_number() OVER (ORDER BY ord) AS INTEGER) AS line_no,
+         '- **' || "window" || '**: Best vs BTC = **' || best_asset || '** (relative: ' || """ + _fixed("best_rel_vs_btc", 4) + """
+         || '); Worst vs BTC = **' || worst_asset || '** (relative: ' || """ + _fixed("worst_rel_vs_btc", 4) + """ || ')' AS text
+  FROM best_worst
+  UNION ALL
+  SELECT 1, 'Not enough data to compute windows.' WHERE NOT EXISTS (SELECT 1 FROM best_worst)
+)
+"""
+
+OUTPERFORMANCE_LINES = "WITH " + _OUTPERFORMANCE + "SELECT * FROM outperformance"
+
+_INVESTMENT = _ONE_YEAR + """,
+investment AS (
+  SELECT 1 AS line_no,
+         '- $1,000 invested in BTC about one year ago is worth **$' || """ + _money("(SELECT max(value) FROM one_year WHERE asset_symbol = 'BTC')") + """
+         || '** (based on first available price >= ' || strftime(CAST(l - INTERVAL 365 DAY AS DATE), '%Y-%m-%d')
+         || ' 00:00:00 and last price at ' || strftime(l, '%Y-%m-%d') || ' 00:00:00).' AS text
+  FROM bounds
+)
+"""
+
+INVESTMENT_LINES = "WITH " + _INVESTMENT + "SELECT * FROM investment"
+
+_DCA_LINES = _DCA_BTC + """,
+dca_text AS (
+  SELECT 1 AS line_no, '- DCA ($100/month): bought over **' || CAST(months AS VARCHAR) || '** months, accumulated **'
+         || """ + _fixed("units", 6) + """ || ' BTC**, final value **$' || """ + _money("dca_value") + """ || '**' AS text FROM dca_btc
+  UNION ALL
+  SELECT 2, '- Lump sum ($1200 at start): final value **$' || """ + _money("lump_sum_value") + """ || '**' FROM dca_btc
+)
+"""
+
+DCA_LINES = "WITH " + _DCA_LINES + "SELECT * FROM dca_text"
+
+_VOL_LINES = _VERDICT + """,
+vol_text AS (
+  SELECT 1 AS line_no, '- 30D volatility BTC: **' || """ + _fixed("btc_vol_30d", 6) + """ || '**, average fiat (USD/EUR/GBP): **'
+         || """ + _fixed("fiat_vol_30d", 6) + """ || '**' AS text FROM verdict
+  UNION ALL
+  SELECT 2, '- More volatile (30D): **'
+         || CASE WHEN btc_vol_30d > fiat_vol_30d THEN 'Bitcoin' ELSE 'Fiat currencies (avg)' END || '**' FROM verdict
+)
+"""
+
+VOLATILITY_LINES = "WITH " + _VOL_LINES + "SELECT * FROM vol_text"
+
+_APPENDIX = _CORR_RANKING + """,
+appendix AS (
+  SELECT rank AS line_no, '- ' || asset_symbol || ': corr_30d=' || """ + _short("corr_btc_30d") + """
+         || ', corr_90d=' || """ + _short("corr_btc_90d") + """ || ', corr_365d=' || """ + _short("corr_btc_365d") + """ AS text
+  FROM corr_ranking
+)
+"""
+
+CORRELATION_APPENDIX = "WITH " + _APPENDIX + "SELECT * FROM appendix"
+
+# Chart rows, relabelled bars rows and the pegged series of a payload batch, in arrival order.
+_INGEST = _BARS_ROWS + "," + _CHART_POINTS.split(_VALIDATE + ",", 1)[1] + """,
+pairs AS (SELECT pair, min(asset_symbol) AS currency FROM asset_catalog WHERE pair IS NOT NULL GROUP BY pair),
+chart_kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY payload_id, date ORDER BY ms DESC, pos DESC) AS rn
+    FROM chart_points WHERE price IS NOT NULL AND date IS NOT NULL
+  ) WHERE rn = 1
+),
+pegged AS (
+  SELECT CAST(d AS DATE) AS date
+  FROM (SELECT min(range_start) AS lo, max(range_end) AS hi FROM payloads),
+       LATERAL (SELECT unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS d)
+  WHERE lo <= hi
+),
+landed AS (
+  SELECT date, symbol AS asset_symbol, price, 'coingecko' AS source, payload_id, pos, 0 AS grp FROM chart_kept
+  UNION ALL
+  SELECT date, 'USD', 1.0, 'synthetic', NULL, NULL, 1 FROM pegged
+  UNION ALL
+  SELECT b.date, CASE WHEN b.kind = 'fx' THEN coalesce(p.currency, b.asset_symbol) ELSE b.asset_symbol END,
+         b.price, b.source, b.payload_id, b.pos, CASE b.kind WHEN 'fx' THEN 2 WHEN 'stock' THEN 3 ELSE 4 END
+  FROM bars_rows b LEFT JOIN pairs p ON b.kind = 'fx' AND p.pair = b.asset_symbol
+  WHERE b.price IS NOT NULL
+),
+arrived AS (
+  SELECT date, asset_symbol, price, source, payload_id, pos,
+         row_number() OVER (ORDER BY grp, payload_id NULLS FIRST, pos NULLS FIRST, date NULLS FIRST) AS arrival
+  FROM landed
+)
+"""
+
+INGEST_PAYLOADS = "WITH " + _INGEST + "SELECT * FROM arrived"
+
+STREAMING_PAYLOAD_INGEST = "WITH " + _INGEST + """
+SELECT date, asset_symbol, price, source, payload_id, pos FROM landed WHERE grp <> 1
+"""
+
+_DAILY = _INGEST + ", " + _DIM_ASSET + """,
+last_arrived AS (
+  SELECT *, row_number() OVER (PARTITION BY date, asset_symbol ORDER BY arrival DESC) AS rn FROM arrived WHERE date IS NOT NULL
+),
+run_panel AS (
+  SELECT l.date, l.asset_symbol, l.price FROM last_arrived l JOIN dim_asset d ON d.asset_symbol = l.asset_symbol
+  WHERE l.rn = 1 AND l.price > 0 AND l.date BETWEEN DATE '2025-01-02' AND DATE '2025-12-31'
+),
+""" + _metrics_over("run_panel")
+
+DAILY_PRICE_RUN = "WITH " + _DAILY + "SELECT * FROM metrics"
+
+STREAMING_WAREHOUSE_LOAD = "WITH " + _DIM_ASSET + """,
+valid AS (
+  SELECT *, row_number() OVER (PARTITION BY date, asset_symbol ORDER BY seq DESC) AS rn
+  FROM raw_prices WHERE date IS NOT NULL AND price > 0 AND NOT isnan(price)
+)
+SELECT """ + _DATE_KEY + """ AS date_key, d.asset_key, v.price, v.source
+FROM valid v JOIN dim_asset d ON d.asset_symbol = v.asset_symbol WHERE v.rn = 1
+"""
+
 QUERIES = {
+    "outperformance_lines": OUTPERFORMANCE_LINES,
+    "investment_lines": INVESTMENT_LINES,
+    "dca_lines": DCA_LINES,
+    "volatility_lines": VOLATILITY_LINES,
+    "correlation_appendix": CORRELATION_APPENDIX,
+    "ingest_payloads": INGEST_PAYLOADS,
+    "streaming_payload_ingest": STREAMING_PAYLOAD_INGEST,
+    "daily_price_run": DAILY_PRICE_RUN,
+    "streaming_warehouse_load": STREAMING_WAREHOUSE_LOAD,
+    "streaming_daily_close": DAILY_CLOSE,
+    "streaming_quality_report": QUALITY_REPORT,
     "warehouse_init": WAREHOUSE_INIT,
     "dim_asset_upsert": DIM_ASSET_UPSERT,
     "load_warehouse": LOAD_WAREHOUSE,
