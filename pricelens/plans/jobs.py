@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pricelens import config
 from pricelens.functions.dates import calendar_attributes as _calendar_attributes
 from pricelens.operators import cleaning, ingest, investments, lines, metrics, quality, reports, ticks
-from pricelens.session import run_folder
+from pricelens.session import materialize, run_folder
 from pricelens.sources import payloads as payload_parser
 from pricelens.sources import series
 from pricelens.sources.sinks import write_parquet, write_report_csv, write_text_lines
@@ -213,7 +213,7 @@ def build_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metrics rows of the single latest date."""
-    return reports.latest_snapshot(_metrics(spark, tables_dir))
+    return reports.latest_snapshot(materialize(_metrics(spark, tables_dir)))
 
 
 def latest_valid_per_asset(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,7 +234,8 @@ def best_worst_vs_benchmark(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def _snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.latest_snapshot(_metrics(spark, tables_dir))
+    # The snapshot is one row per asset; it feeds a ranking's two passes, so it is kept.
+    return materialize(reports.latest_snapshot(materialize(_metrics(spark, tables_dir))))
 
 
 def volatility_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -259,18 +260,18 @@ def asof_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each scenario's buy and sell prices by as-of lookup."""
     from pricelens.operators.asof import asof_prices as lookup
 
-    priced = lookup(read_table(spark, tables_dir, "scenarios"), _panel(spark, tables_dir))
+    priced = lookup(read_table(spark, tables_dir, "scenarios"), materialize(_panel(spark, tables_dir)))
     return priced.select("scenario_id", "asset_symbol", "buy_date", "buy_price", "sell_date", "sell_price")
 
 
 def investment_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each scenario's investment value."""
-    return investments.investment_value(read_table(spark, tables_dir, "scenarios"), _panel(spark, tables_dir))
+    return investments.investment_value(read_table(spark, tables_dir, "scenarios"), materialize(_panel(spark, tables_dir)))
 
 
 def one_year_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """1,000 invested in each asset one year before the panel's latest day."""
-    return investments.one_year_value(_panel(spark, tables_dir))
+    return investments.one_year_value(materialize(_panel(spark, tables_dir)))
 
 
 def first_of_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -303,7 +304,7 @@ def outperformance_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def investment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The one-year value of 1,000 in the benchmark as a report line."""
-    panel = _panel(spark, tables_dir)
+    panel = materialize(_panel(spark, tables_dir))
     return lines.investment_lines(investments.one_year_value(panel), panel)
 
 
@@ -323,8 +324,8 @@ def correlation_appendix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def written_analysis(panel: DataFrame, metrics_df: DataFrame) -> DataFrame:
-    """All five parts of the written analysis over one panel and its metrics."""
-    snapshot = reports.latest_snapshot(metrics_df)
+    """All five parts of the written analysis over one panel and its metrics (both read several times)."""
+    snapshot = materialize(reports.latest_snapshot(metrics_df))
     best_worst = reports.best_worst_vs_benchmark(reports.latest_valid_per_asset(metrics_df))
     return lines.analysis_report(
         lines.outperformance_lines(best_worst),
@@ -338,7 +339,9 @@ def written_analysis(panel: DataFrame, metrics_df: DataFrame) -> DataFrame:
 def analysis_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The written analysis as numbered lines, also written as one Markdown text file."""
     out = out_dir or run_folder(spark, "analysis")
-    panel = _panel(spark, tables_dir)
-    report = written_analysis(panel, metrics.build_metrics(panel))
-    write_text_lines(report, f"{out}/written_analysis")
-    return report
+    panel = materialize(_panel(spark, tables_dir))
+    report = written_analysis(panel, materialize(metrics.build_metrics(panel)))
+    write_parquet(report, f"{out}/written_analysis_lines")
+    stored = spark.read.schema(report.schema).parquet(f"{out}/written_analysis_lines")
+    write_text_lines(stored, f"{out}/written_analysis")
+    return stored

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,3 +32,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's tables, inside the shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it back.
+
+    Used where one result feeds several branches of a job (scalar subqueries,
+    as-of lookups, rankings), so it is not recomputed per branch; it also cuts
+    the lineage, so a lost executor does not recompute the whole chain.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
