@@ -26,7 +26,7 @@ from pricelens.operators.reports import horizon_order
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return payload_parser.parse_payloads(read_table(spark, tables_dir, "payloads"))
+    return payload_parser.parsed_payloads(read_table(spark, tables_dir, "payloads"))
 
 
 def payload_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,9 +70,8 @@ def ingest_payloads(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = out_dir or run_folder(spark, "ingest")
     payloads = read_table(spark, tables_dir, "payloads")
     catalog = read_table(spark, tables_dir, "asset_catalog")
-    parsed = payload_parser.parse_payloads(payloads)
+    batch, parsed = ingest.ingest_payloads(payloads, catalog, with_parsed=True)
     write_parquet(payload_parser.payload_rejects(parsed), f"{out}/quarantine/payloads")
-    batch = ingest.ingest_payloads(payloads, catalog)
     bounds = payloads.agg(F.min("range_start"), F.max("range_end")).first()
     path = f"{out}/raw/prices_{bounds[0]}_{bounds[1]}"
     write_parquet(batch, path)
