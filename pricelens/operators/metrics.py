@@ -31,10 +31,6 @@ def _ordered(segment_cols: Sequence[str]):
     return Window.partitionBy(*_by(segment_cols)).orderBy("date")
 
 
-def _trailing(segment_cols: Sequence[str], rows: int):
-    return _ordered(segment_cols).rowsBetween(1 - rows, Window.currentRow)
-
-
 def _ratio_return(price: Column, earlier: Column) -> Column:
     return F.try_divide(price, earlier) - F.lit(1.0)
 
@@ -68,6 +64,10 @@ class _RunningSums:
     summing the window directly.  Without ``exact`` one double sum per term is
     used, faster and within about 1e-13 on return data.  Returns are scaled by
     1e4 first so that typical returns sit well above the grid.
+
+    The work is laid out in two batches of window expressions, each evaluated
+    by one window operator over the same sort: first every running count, sum
+    and previous value, then every lag and run start.
     """
 
     SCALE = 1e4
@@ -79,56 +79,70 @@ class _RunningSums:
         self.before = self.w.rowsBetween(Window.unboundedPreceding, -1)
         self.exact = exact
 
-    def add_running_sum(self, df: DataFrame, name: str, term: Column) -> DataFrame:
-        """Add the running sum of ``term`` under ``name`` (and ``name``_lo when exact)."""
+    def parts(self, name: str) -> list[str]:
+        return [name, f"{name}_lo"] if self.exact else [name]
+
+    def sums(self, name: str, term: Column) -> dict[str, Column]:
+        """Running-sum expressions of ``term``: the grid part and the remainder when exact."""
+        zero = F.lit(0.0)
         if not self.exact:
-            return df.withColumn(name, F.coalesce(F.sum(term).over(self.running), F.lit(0.0)))
-        # The remainder modulo the grid step is exact in IEEE arithmetic, and so is
-        # the term minus it: a multiple of the step.
-        lo = f"{name}_r"
-        df = df.withColumn(lo, term % F.lit(self.STEP))
-        sums = {
-            name: F.coalesce(F.sum(term - F.col(lo)).over(self.running), F.lit(0.0)),
-            f"{name}_lo": F.coalesce(F.sum(lo).over(self.running), F.lit(0.0)),
+            return {name: F.coalesce(F.sum(term).over(self.running), zero)}
+        # The remainder modulo the grid step is exact in IEEE arithmetic, and so
+        # is the term minus it: a multiple of the step.
+        rest = term % F.lit(self.STEP)
+        return {
+            name: F.coalesce(F.sum(term - rest).over(self.running), zero),
+            f"{name}_lo": F.coalesce(F.sum(rest).over(self.running), zero),
         }
-        return df.withColumns(sums).drop(lo)
+
+    def lags(self, names: Sequence[str], windows: Sequence[int]) -> dict[str, Column]:
+        return {f"{c}_lag{n}": F.lag(c, n).over(self.w) for c in names for n in windows}
 
     def window_sum(self, name: str, n: int) -> Column:
-        total = F.col(name) - F.coalesce(F.lag(name, n).over(self.w), F.lit(0.0))
-        if self.exact:
-            total = total + (F.col(f"{name}_lo") - F.coalesce(F.lag(f"{name}_lo", n).over(self.w), F.lit(0.0)))
+        total = F.lit(0.0)
+        for part in self.parts(name):
+            total = total + (F.col(part) - F.coalesce(F.col(f"{part}_lag{n}"), F.lit(0.0)))
         return total
 
     def window_count(self, count_col: str, n: int) -> Column:
-        return F.col(count_col) - F.coalesce(F.lag(count_col, n).over(self.w), F.lit(0))
-
-    def run_start(self, value: Column, count_col: str) -> Column:
-        """Running count at the start of the current run of equal non-null values."""
-        prev = F.last(value, ignorenulls=True).over(self.before)
-        change = F.when(value.isNotNull() & (prev.isNull() | (value != prev)), F.col(count_col))
-        return F.max(change).over(self.running)
-
-
-def _trailing_moments(
-    df: DataFrame, x: Column, windows: Sequence[int], segment_cols: Sequence[str], exact: bool, prefix: str
-) -> tuple[DataFrame, dict[int, tuple[Column, Column, Column]]]:
-    """Running count, sum and sum of squares of ``x``; per window (count, variance, all-equal flag)."""
-    rs = _RunningSums(segment_cols, exact)
-    scaled = x * F.lit(rs.SCALE)
-    c, s1, s2, run = f"{prefix}_c", f"{prefix}_s1", f"{prefix}_s2", f"{prefix}_run"
-    df = df.withColumn(c, F.count(x).over(rs.running))
-    df = rs.add_running_sum(df, s1, scaled)
-    df = rs.add_running_sum(df, s2, scaled * scaled)
-    df = df.withColumn(run, rs.run_start(x, c))
-    out = {}
-    for n in windows:
-        cnt = rs.window_count(c, n)
-        sum1, sum2 = rs.window_sum(s1, n), rs.window_sum(s2, n)
+        return F.col(count_col) - F.coalesce(F.col(f"{count_col}_lag{n}"), F.lit(0))
+
+
+class _Moments:
+    """Running moments of one series: count, sum, sum of squares, previous value, current run start."""
+
+    def __init__(self, rs: _RunningSums, x: Column, prefix: str):
+        self.rs, self.x, self.p = rs, x, prefix
+        self.c, self.s1, self.s2 = f"{prefix}_c", f"{prefix}_s1", f"{prefix}_s2"
+        self.prev, self.run = f"{prefix}_prev", f"{prefix}_run"
+
+    def running(self) -> dict[str, Column]:
+        scaled = self.x * F.lit(self.rs.SCALE)
+        out = {self.c: F.count(self.x).over(self.rs.running), self.prev: F.last(self.x, ignorenulls=True).over(self.rs.before)}
+        out.update(self.rs.sums(self.s1, scaled))
+        out.update(self.rs.sums(self.s2, scaled * scaled))
+        return out
+
+    def lagged(self, windows: Sequence[int]) -> dict[str, Column]:
+        prev = F.col(self.prev)
+        change = F.when(self.x.isNotNull() & (prev.isNull() | (self.x != prev)), F.col(self.c))
+        out = {self.run: F.max(change).over(self.rs.running)}
+        out.update(self.rs.lags([self.c, *self.rs.parts(self.s1), *self.rs.parts(self.s2)], windows))
+        return out
+
+    def stats(self, n: int) -> tuple[Column, Column, Column]:
+        """(count, sample variance, all values equal) over the trailing n rows."""
+        rs = self.rs
+        cnt = rs.window_count(self.c, n)
+        sum1, sum2 = rs.window_sum(self.s1, n), rs.window_sum(self.s2, n)
         var = F.try_divide(sum2 - F.try_divide(sum1 * sum1, cnt.cast("double")), (cnt - 1).cast("double"))
         var = var / F.lit(rs.SCALE * rs.SCALE)
-        all_equal = cnt <= F.col(c) - F.col(run) + 1
-        out[n] = (cnt, var, all_equal)
-    return df, out
+        all_equal = cnt <= F.col(self.c) - F.col(self.run) + 1
+        return cnt, var, all_equal
+
+
+def _drop_helpers(df: DataFrame, prefix: str) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith(prefix)])
 
 
 def rolling_volatility(
@@ -144,12 +158,15 @@ def rolling_volatility(
     sums come from running sums (see ``_RunningSums``), so the cost does not grow
     with the window.
     """
-    staged, moments = _trailing_moments(returns, F.col("daily_return"), windows, segment_cols, exact, "_v")
+    rs = _RunningSums(segment_cols, exact)
+    m = _Moments(rs, F.col("daily_return"), "_v")
+    staged = returns.withColumns(m.running()).withColumns(m.lagged(windows))
     cols = {}
-    for n, (cnt, var, all_equal) in moments.items():
+    for n in windows:
+        cnt, var, all_equal = m.stats(n)
         vol = F.when(all_equal, F.lit(0.0)).otherwise(F.sqrt(F.greatest(var, F.lit(0.0))))
         cols[f"vol_{n}d"] = F.when(cnt >= min_periods(n), vol)
-    return staged.withColumns(cols).drop(*[c for c in staged.columns if c.startswith("_v_")])
+    return _drop_helpers(staged.withColumns(cols), "_v_")
 
 
 def rolling_volatility_fast(
@@ -176,26 +193,28 @@ def rolling_correlation(
     of both sides, their squares and their product, so the cost does not grow
     with the window.
     """
-    x = F.when(F.col("btc_return").isNotNull(), F.col("daily_return"))
-    y = F.when(F.col("daily_return").isNotNull(), F.col("btc_return"))
-    staged = aligned.withColumns({"_cx": x, "_cy": y})
-    staged, mx = _trailing_moments(staged, F.col("_cx"), windows, segment_cols, exact, "_cx")
-    staged, my = _trailing_moments(staged, F.col("_cy"), windows, segment_cols, exact, "_cy")
     rs = _RunningSums(segment_cols, exact)
+    staged = aligned.withColumns(
+        {
+            "_cx": F.when(F.col("btc_return").isNotNull(), F.col("daily_return")),
+            "_cy": F.when(F.col("daily_return").isNotNull(), F.col("btc_return")),
+        }
+    )
+    mx, my = _Moments(rs, F.col("_cx"), "_cx_"), _Moments(rs, F.col("_cy"), "_cy_")
     scale = F.lit(rs.SCALE)
-    staged = rs.add_running_sum(staged, "_cxy_s", (F.col("_cx") * scale) * (F.col("_cy") * scale))
+    running = {**mx.running(), **my.running(), **rs.sums("_cxy_s", (F.col("_cx") * scale) * (F.col("_cy") * scale))}
+    lagged = {**mx.lagged(windows), **my.lagged(windows), **rs.lags(rs.parts("_cxy_s"), windows)}
+    staged = staged.withColumns(running).withColumns(lagged)
     cols = {}
     for n in windows:
-        cnt, var_x, eq_x = mx[n]
-        _, var_y, eq_y = my[n]
-        sx = rs.window_sum("_cx_s1", n)
-        sy = rs.window_sum("_cy_s1", n)
-        sxy = rs.window_sum("_cxy_s", n)
+        cnt, var_x, eq_x = mx.stats(n)
+        _, var_y, eq_y = my.stats(n)
+        sx, sy, sxy = rs.window_sum(mx.s1, n), rs.window_sum(my.s1, n), rs.window_sum("_cxy_s", n)
         cov = F.try_divide(sxy - F.try_divide(sx * sy, cnt.cast("double")), (cnt - 1).cast("double")) / F.lit(rs.SCALE * rs.SCALE)
         spread = F.sqrt(F.greatest(var_x, F.lit(0.0))) * F.sqrt(F.greatest(var_y, F.lit(0.0)))
         defined = (cnt >= min_periods(n)) & ~eq_x & ~eq_y
         cols[f"corr_btc_{n}d"] = F.when(defined, F.try_divide(cov, spread))
-    return staged.withColumns(cols).drop(*[c for c in staged.columns if c.startswith("_c")])
+    return _drop_helpers(staged.withColumns(cols), "_c")
 
 
 def benchmark_series(

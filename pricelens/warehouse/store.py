@@ -73,7 +73,10 @@ def upsert_by_key(
         in_touched = in_touched | part.isNull()
     existing = stored.where(in_touched)
     kept = anti_join_null_safe(existing, batch, keys)
-    merged = kept.unionByName(batch)
+    # Rebalance on the partition column: one month's rows go to few tasks, so
+    # each month gets few files, while adaptive execution still splits a
+    # month that is too large for one task.
+    merged = kept.unionByName(batch).hint("rebalance", partition_col)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
