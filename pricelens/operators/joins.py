@@ -11,17 +11,20 @@ from pyspark.sql import functions as F
 from pricelens import config
 
 
-def sized_broadcast(small: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+def sized_broadcast(small: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS, keep: bool = False) -> DataFrame:
     """Mark ``small`` for broadcast only after counting it; beyond ``max_rows`` it is joined by shuffle.
 
-    The counted rows are kept (memory and disk) so that the join reads them
-    instead of computing the side again.  Lost blocks are recomputed from
-    lineage, so an executor loss costs time, not correctness.
+    With ``keep`` the counted rows are cached (memory and disk) so that the
+    join reads them instead of computing the side again; use it where the side
+    is costly to compute and the caller's query runs once.  Lost blocks are
+    recomputed from lineage, so an executor loss costs time, not correctness.
+    Without ``keep`` nothing stays cached, which suits repeated calls such as
+    one per streaming micro-batch.
     """
-    kept = small.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.count() <= max_rows:
-        return F.broadcast(kept)
-    return kept
+    side = small.persist(StorageLevel.MEMORY_AND_DISK) if keep else small
+    if side.count() <= max_rows:
+        return F.broadcast(side)
+    return side
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:

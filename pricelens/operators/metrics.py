@@ -244,7 +244,7 @@ def attach_benchmark(df: DataFrame, bench: DataFrame, segment_cols: Sequence[str
     The benchmark side is one row per date, checked by count before it is
     broadcast, so the panel keeps its partitioning and sort order across the join.
     """
-    return df.join(sized_broadcast(bench), ["date", *segment_cols], "left")
+    return df.join(sized_broadcast(bench, keep=True), ["date", *segment_cols], "left")
 
 
 def benchmark_align(
