@@ -54,15 +54,26 @@ def instant(ts: dt.datetime) -> Column:
 
 
 def upsert_by_key(
-    spark: SparkSession, path: str, stored_schema: StructType, batch: DataFrame, keys: list[str], partition_col: str
+    spark: SparkSession,
+    path: str,
+    stored_schema: StructType,
+    batch: DataFrame,
+    keys: list[str],
+    partition_col: str,
+    cheap_batch: bool = False,
 ) -> None:
     """Replace stored rows by key with ``batch`` (one row per key), touching only the batch's partitions.
 
-    The touched partition values are a short list (calendar months), so they
-    are collected to prune the read statically.  An empty batch changes nothing.
+    The batch is read twice (its partition values, then the write), so it is
+    checkpointed first unless ``cheap_batch`` says it is already materialized
+    or derived from materialized data by broadcast joins.  The touched
+    partition values are a short list (calendar months), so they are collected
+    to prune the read statically.  An empty batch changes nothing.
     """
-    checkpoint_root(spark)
-    batch = batch.select(*[f.name for f in stored_schema.fields]).checkpoint(eager=True)
+    batch = batch.select(*[f.name for f in stored_schema.fields])
+    if not cheap_batch:
+        checkpoint_root(spark)
+        batch = batch.checkpoint(eager=True)
     touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
     if not touched:
         return
@@ -176,7 +187,10 @@ class Warehouse:
                 (F.col("date_key") / 100).cast("int").alias(PARTITION),
             )
         )
-        upsert_by_key(self.spark, self.path("fact_daily_price"), self._stored_schema("fact_daily_price"), facts, FACT_KEYS, PARTITION)
+        upsert_by_key(
+            self.spark, self.path("fact_daily_price"), self._stored_schema("fact_daily_price"), facts, FACT_KEYS, PARTITION,
+            cheap_batch=True,
+        )
 
     def star_prices(self, start: dt.date, end: dt.date) -> DataFrame:
         """The (date, asset_symbol, price) panel of the facts in [start, end], both inclusive.
@@ -191,15 +205,20 @@ class Warehouse:
             "date", "asset_symbol", "price"
         )
 
-    def store_metrics(self, metrics_df: DataFrame) -> None:
-        """Upsert the 17 stored measures of a metrics table by (date_key, asset_key), nulls included."""
+    def store_metrics(self, metrics_df: DataFrame, materialized: bool = False) -> None:
+        """Upsert the 17 stored measures of a metrics table by (date_key, asset_key), nulls included.
+
+        Pass ``materialized`` when ``metrics_df`` is read from storage, so it is
+        not checkpointed again.
+        """
         self.init_schema()
         keyed = metrics_df.join(self._date_keys(), "date").join(self._asset_keys(), "asset_symbol")
         facts = keyed.select(
             "date_key", "asset_key", *schemas.METRIC_MEASURES, (F.col("date_key") / 100).cast("int").alias(PARTITION)
         )
         upsert_by_key(
-            self.spark, self.path("fact_daily_metrics"), self._stored_schema("fact_daily_metrics"), facts, FACT_KEYS, PARTITION
+            self.spark, self.path("fact_daily_metrics"), self._stored_schema("fact_daily_metrics"), facts, FACT_KEYS, PARTITION,
+            cheap_batch=materialized,
         )
 
 
