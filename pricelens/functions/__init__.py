@@ -1,7 +1,7 @@
 """Scalar column functions: epoch and calendar conversions, number parsing and report formatting."""
 
 from pricelens.functions.dates import calendar_attributes, date_key, epoch_ms_to_date, month_key, utc_date
-from pricelens.functions.numbers import coerce_price, fixed_text, money_text, nan_to_null, shortest_float_text
+from pricelens.functions.numbers import coerce_price, fixed_text, money_text, nan_to_null, with_shortest_float_text
 
 __all__ = [
     "calendar_attributes",
@@ -12,6 +12,6 @@ __all__ = [
     "money_text",
     "month_key",
     "nan_to_null",
-    "shortest_float_text",
+    "with_shortest_float_text",
     "utc_date",
 ]

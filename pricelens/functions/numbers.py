@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -31,38 +31,43 @@ def fixed_text(x: Column, decimals: int) -> Column:
     return _nan_text(x, F.regexp_replace(F.format_number(x, decimals), ",", ""))
 
 
-def shortest_float_text(x: Column) -> Column:
-    """Shortest decimal text that reads back as the same double, in Python's float notation.
+def with_shortest_float_text(df: DataFrame, src: str, dst: str) -> DataFrame:
+    """Add ``dst``: the shortest decimal text that reads back as the double ``src``, in Python's notation.
 
     Spark renders a double the Java way (``1.0E-5``); this rewrites it to the
     Python form (``1e-05``): plain notation for exponents -5 < e < 16, otherwise
-    ``d.ddde±XX``.  Null and NaN give 'nan'.
+    ``d.ddde±XX``.  Null and NaN give 'nan'.  The rewrite runs in a few staged
+    projections so that each generated expression stays small.
     """
-    s = x.cast("string")
-    has_exp = s.contains("E")
-    mant = F.substring_index(s, "E", 1)
-    exp = F.substring_index(s, "E", -1).try_cast("int")
-    neg = mant.startswith("-")
-    body = F.regexp_replace(mant, "^-", "")
-    digits = F.regexp_replace(F.regexp_replace(body, "\\.", ""), "0+$", "")
-    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
-    ndig = F.length(digits)
-    int_len = exp + 1
-    # Scientific form with a trimmed mantissa, as Python writes it.
-    sci_mant = F.when(ndig == 1, digits).otherwise(F.concat(F.substring(digits, 1, 1), F.lit("."), F.substring(digits, 2, 10_000)))
-    sci = F.concat(
-        sci_mant,
-        F.lit("e"),
-        F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(exp).cast("string"), 2, "0"),
+    t = f"_{dst}"
+    s, mant, exp, digits = f"{t}_s", f"{t}_mant", f"{t}_exp", f"{t}_digits"
+    staged = df.withColumn(s, F.col(src).cast("string"))
+    staged = staged.withColumns(
+        {
+            mant: F.regexp_replace(F.substring_index(F.col(s), "E", 1), "^-", ""),
+            exp: F.when(F.col(s).contains("E"), F.substring_index(F.col(s), "E", -1).try_cast("int")),
+        }
     )
-    # Plain form for exponents Java writes in scientific notation but Python does not.
+    raw_digits = F.regexp_replace(F.regexp_replace(F.col(mant), "\\.", ""), "0+$", "")
+    staged = staged.withColumn(digits, F.when(raw_digits == "", F.lit("0")).otherwise(raw_digits))
+    d, e = F.col(digits), F.col(exp)
+    ndig, int_len = F.length(d), e + 1
+    sci_mant = F.when(ndig == 1, d).otherwise(F.concat(F.substring(d, 1, 1), F.lit("."), F.substring(d, 2, 10_000)))
+    # At least two exponent digits, as Python writes them (lpad alone would cut 300 to 30).
+    exp_digits = F.when(F.abs(e) < 10, F.concat(F.lit("0"), F.abs(e).cast("string"))).otherwise(F.abs(e).cast("string"))
+    sci = F.concat(sci_mant, F.lit("e"), F.when(e < 0, F.lit("-")).otherwise(F.lit("+")), exp_digits)
     plain = (
-        F.when(int_len <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -int_len), digits))
-        .when(int_len >= ndig, F.concat(digits, F.repeat(F.lit("0"), int_len - ndig), F.lit(".0")))
-        .otherwise(F.concat(F.substring(digits, 1, int_len), F.lit("."), F.substring(digits, int_len + 1, 10_000)))
+        F.when(int_len <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -int_len), d))
+        .when(int_len >= ndig, F.concat(d, F.repeat(F.lit("0"), int_len - ndig), F.lit(".0")))
+        .otherwise(F.concat(F.substring(d, 1, int_len), F.lit("."), F.substring(d, int_len + 1, 10_000)))
     )
-    rewritten = F.when((exp < -4) | (exp >= 16), sci).otherwise(plain)
-    signed = F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), rewritten)
-    text = F.when(s == "Infinity", F.lit("inf")).when(s == "-Infinity", F.lit("-inf")).when(has_exp, signed).otherwise(s)
-    return F.when(x.isNull() | F.isnan(x), F.lit("nan")).otherwise(text)
+    sign = F.when(F.col(s).startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    rewritten = F.concat(sign, F.when((e < -4) | (e >= 16), sci).otherwise(plain))
+    text = (
+        F.when(F.col(src).isNull() | F.isnan(F.col(src)), F.lit("nan"))
+        .when(F.col(s) == "Infinity", F.lit("inf"))
+        .when(F.col(s) == "-Infinity", F.lit("-inf"))
+        .when(e.isNotNull(), rewritten)
+        .otherwise(F.col(s))
+    )
+    return staged.withColumn(dst, text).drop(s, mant, exp, digits)

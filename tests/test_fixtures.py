@@ -198,3 +198,25 @@ def test_calendar_edges(spark):
         D(2021, 1, 3): (20210103, 2021, 53, 1),
         D(2024, 2, 29): (20240229, 2024, 9, 1),
     }
+
+
+def test_shortest_float_text_matches_python(spark):
+    from pricelens.functions.numbers import with_shortest_float_text
+
+    vals = [1e-05, 1.0000000000000002, 1.0, 0.0001, -0.00016732403402674618, 123456789.0, 1e16, 1.5e-7, -0.5,
+            0.9999999999999998, 12345678.9, 0.00123, 2.5e-300, -7e22, float("nan"), None]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    for r in with_shortest_float_text(df, "x", "t").collect():
+        expected = "nan" if r.x is None or r.x != r.x else repr(r.x)
+        assert r.t == expected
+        if expected != "nan":
+            assert float(r.t) == r.x
+
+
+def test_report_number_formats(spark):
+    from pricelens.functions.numbers import fixed_text, money_text
+
+    df = spark.createDataFrame([(1333.333,), (0.125,), (2.675,), (-0.00001,), (-1234567.891,), (None,)], "x double")
+    got = [(r.m, r.f4, r.f6) for r in df.select(money_text(F.col("x")).alias("m"), fixed_text(F.col("x"), 4).alias("f4"), fixed_text(F.col("x"), 6).alias("f6")).collect()]
+    expected = [(f"{x:,.2f}", f"{x:.4f}", f"{x:.6f}") if x is not None else ("nan", "nan", "nan") for x in [1333.333, 0.125, 2.675, -0.00001, -1234567.891, None]]
+    assert got == expected
