@@ -36,8 +36,11 @@ def with_shortest_float_text(df: DataFrame, src: str, dst: str) -> DataFrame:
 
     Spark renders a double the Java way (``1.0E-5``); this rewrites it to the
     Python form (``1e-05``): plain notation for exponents -5 < e < 16, otherwise
-    ``d.ddde±XX``.  Null and NaN give 'nan'.  The rewrite runs in a few staged
-    projections so that each generated expression stays small.
+    ``d.ddde±XX``.  Null and NaN give 'nan'.  The digits are those of the JVM's
+    double-to-text, which before Java 19 is longer than shortest for a few
+    values (-7e+22 prints as -7.0000000000000004e+22) but always reads back as
+    the same double.  The rewrite runs in a few staged projections so that each
+    generated expression stays small.
     """
     t = f"_{dst}"
     s, mant, exp, digits = f"{t}_s", f"{t}_mant", f"{t}_exp", f"{t}_digits"
