@@ -23,7 +23,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
 
 from pricelens import schemas
 from pricelens.functions.dates import calendar_attributes, date_key, month_key
@@ -220,12 +219,3 @@ class Warehouse:
             self.spark, self.path("fact_daily_metrics"), self._stored_schema("fact_daily_metrics"), facts, FACT_KEYS, PARTITION,
             cheap_batch=materialized,
         )
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet dataset can be read at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False

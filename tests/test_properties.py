@@ -80,3 +80,26 @@ def test_upsert_rerun_changes_only_load_time(spark, scratch_dir):
     assert sorted(tuple(r)[:4] for r in again.collect()) == first
     assert {r[0] for r in again.select("ingested_at").distinct().collect()} == {dt.datetime(2026, 1, 2)}
     assert (sorted(tuple(r) for r in wh.read("dim_asset").collect()), wh.read("dim_date").count()) == dims
+
+
+def test_daily_run_rerun_changes_only_load_time(spark, scratch_dir):
+    import datetime as dt
+
+    from pricelens.plans.daily_run import run_daily
+    from pricelens.warehouse import Warehouse
+
+    folder = data_dir("sf0.001")
+    args = (read_table(spark, folder, "payloads"), read_table(spark, folder, "asset_catalog"), scratch_dir, dt.date(2025, 1, 2), dt.date(2025, 12, 31))
+    first = sorted(tuple(r) for r in run_daily(spark, *args, dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)).collect())
+    wh = Warehouse(spark, f"{scratch_dir}/warehouse")
+    facts = sorted(tuple(r)[:4] for r in wh.read("fact_daily_price").collect())
+    stored = sorted(tuple(r) for r in wh.read("fact_daily_metrics").collect())
+    dims = sorted(tuple(r) for r in wh.read("dim_asset").collect()), wh.read("dim_date").count()
+    again = sorted(tuple(r) for r in run_daily(spark, *args, dt.datetime(2026, 1, 3, tzinfo=dt.timezone.utc)).collect())
+    assert again == first
+    assert sorted(tuple(r)[:4] for r in wh.read("fact_daily_price").collect()) == facts
+    assert sorted(tuple(r) for r in wh.read("fact_daily_metrics").collect()) == stored
+    assert (sorted(tuple(r) for r in wh.read("dim_asset").collect()), wh.read("dim_date").count()) == dims
+    assert {r[0] for r in wh.read("fact_daily_price").select("ingested_at").distinct().collect()} == {dt.datetime(2026, 1, 3)}
+    lines = spark.read.text(f"{scratch_dir}/output/written_analysis").collect()
+    assert lines[0].value == "# Written Analysis"
