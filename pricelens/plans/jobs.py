@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens import config
 from pricelens.functions.dates import calendar_attributes as _calendar_attributes
 from pricelens.operators import cleaning, ingest, investments, lines, metrics, quality, reports, ticks
 from pricelens.session import materialize, run_folder
