@@ -211,7 +211,8 @@ def build_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metrics rows of the single latest date."""
-    return reports.latest_snapshot(materialize(_metrics(spark, tables_dir)))
+    panel = materialize(_panel(spark, tables_dir))
+    return reports.latest_snapshot(metrics.build_metrics(panel), panel)
 
 
 def latest_valid_per_asset(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,8 +233,10 @@ def best_worst_vs_benchmark(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def _snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # The snapshot is one row per asset; it feeds a ranking's two passes, so it is kept.
-    return materialize(reports.latest_snapshot(materialize(_metrics(spark, tables_dir))))
+    # The narrow panel is kept for the latest-date scalar and the metrics; the
+    # snapshot (one row per asset) is kept for a ranking's two passes.
+    panel = materialize(_panel(spark, tables_dir))
+    return materialize(reports.latest_snapshot(metrics.build_metrics(panel), panel))
 
 
 def volatility_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -323,7 +326,7 @@ def correlation_appendix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def written_analysis(panel: DataFrame, metrics_df: DataFrame) -> DataFrame:
     """All five parts of the written analysis over one panel and its metrics (both read several times)."""
-    snapshot = materialize(reports.latest_snapshot(metrics_df))
+    snapshot = materialize(reports.latest_snapshot(metrics_df, panel))
     best_worst = reports.best_worst_vs_benchmark(reports.latest_valid_per_asset(metrics_df))
     return lines.analysis_report(
         lines.outperformance_lines(best_worst),
