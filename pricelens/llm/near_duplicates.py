@@ -7,7 +7,7 @@ compared: first by the similarity that their registers suggest, corrected for
 chance agreement, then exactly.
 
 Copies collapse before any comparison.  Within a band's group every member is
-first compared with the smallest one only; other pairs are compared only if
+first compared with the most central one only; other pairs are compared only if
 these links have not connected them already.
 """
 
@@ -27,11 +27,15 @@ from pricelens.session import run_folder
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 
-#: 32 bands of 4 registers; a pair at the least similarity shares no band with probability 5e-6.
-REGISTERS, BAND = 128, 4
-_REST_BITS = 57  # of a 64-bit hash, after the 7 that choose its register
+REGISTERS = 512
+#: Bands see every four registers as one, and take four of those: 32 bands. A pair at the least similarity shares none with probability 5e-6.
+FOLD, BAND = 4, 4
+_REST_BITS = 55  # of a 64-bit hash, after the 9 that choose its register
 _MANTISSA_BITS = 10
 
+#: Documents of a band's group that one step compares with as many others.
+BLOCK = 400
+
 #: Odd factors, one for each word of a shingle and one for the length of short texts.
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
 
@@ -59,7 +63,10 @@ _STARTS = np.arange(REGISTERS, dtype=np.uint64) << np.uint64(_REST_BITS)
 
 
 def registers_of(hashes: np.ndarray) -> np.ndarray:
-    """One 16-bit register per bucket: leading zeros plus one, then mantissa bits; 0 for an empty bucket."""
+    """One 16-bit register per bucket: leading zeros plus one, then mantissa bits; 0 for an empty bucket.
+
+    The mantissa is inverted, so that a smaller hash always has a larger register.
+    """
     if not len(hashes):
         return np.zeros(REGISTERS, np.uint16)
     first = hashes[np.minimum(np.searchsorted(hashes, _STARTS), len(hashes) - 1)]
@@ -67,7 +74,7 @@ def registers_of(hashes: np.ndarray) -> np.ndarray:
     filled &= first >= _STARTS
     mantissa, exponent = np.frexp((first & np.uint64((1 << _REST_BITS) - 1)).astype(float))
     bits = np.maximum((2 * mantissa - 1) * (1 << _MANTISSA_BITS), 0).astype(np.int64)
-    return np.where(filled, (_REST_BITS + 1 - exponent << _MANTISSA_BITS) + bits, 0).astype(np.uint16)
+    return np.where(filled, (_REST_BITS + 2 - exponent << _MANTISSA_BITS) - 1 - bits, 0).astype(np.uint16)
 
 
 def estimate_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,21 +89,31 @@ def estimate_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.n
 
     by_chance = (zeros(n_a) * zeros(n_b)).sum(axis=1) / (1 << _MANTISSA_BITS)
     share = SIMILARITY_PERCENT / 100
-    return (equal / used - by_chance) / (1 - by_chance), np.sqrt(share * (1 - share) / used)
+    # The registers in use are a sample, without replacement, of the shingles that either text has.
+    union = np.maximum((n_a + n_b) / (1 + share), used + 1)
+    return (equal / used - by_chance) / (1 - by_chance), np.sqrt(share * (1 - share) / used * (union - used) / (union - 1)) + 1 / used
+
+
+def _likely_similar(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
+    """Pairs whose estimate is at most five standard errors below the threshold, so that no link is lost."""
+    similarity, error = estimate_similarity(a, b, n_a, n_b)
+    return similarity + 5 * error >= SIMILARITY_PERCENT / 100
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingle_hashes(text) for text in batch["text"].to_pylist()]
-        bands = [registers_of(s).view(np.int64) for s in sets]
+        registers = [registers_of(s) for s in sets]
+        bands = [r.reshape(-1, FOLD).max(axis=1).view(np.int64) for r in registers]
         yield pa.record_batch(
             [
                 batch["doc_id"],
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+                pa.array([r.tobytes() for r in registers], pa.binary()),
                 pa.array(bands, pa.list_(pa.int64())),
             ],
-            ["doc_id", "n_shingles", "set_digest", "bands"],
+            ["doc_id", "n_shingles", "set_digest", "registers", "bands"],
         )
 
 
@@ -106,14 +123,34 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch["doc_id"], pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
 
+def _registers(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, REGISTERS)
+
+
 def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        if batch.num_rows:
-            a, b = (np.stack([np.array(x, np.int64) for x in batch[c].to_pylist()]).view(np.uint16) for c in ("bands_a", "bands_b"))
-            similarity, error = estimate_similarity(a, b, batch["n_a"].to_numpy(), batch["n_b"].to_numpy())
-            # Six standard errors below the threshold, so that no link is lost here.
-            batch = batch.filter(pa.array(similarity + 6 * error >= SIMILARITY_PERCENT / 100))
-            yield batch.select(["a", "b"])
+        similar = _likely_similar(_registers(batch["registers_a"]), _registers(batch["registers_b"]), batch["n_a"].to_numpy(), batch["n_b"].to_numpy())
+        yield batch.filter(pa.array(similar)).select(["a", "b"])
+
+
+def _likely_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Likely pairs of documents with different labels within rows of documents that share a band."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            band, members = batch["band"][row].as_py(), batch["members"][row].values
+            ids, labels, blocks, sizes = (members.field(c).to_numpy() for c in ("doc_id", "label", "block", "n_shingles"))
+            registers = _registers(members.field("registers"))
+            bands = registers.reshape(len(ids), -1, FOLD).max(axis=2).view(np.int64)
+            two_blocks = len(np.unique(blocks)) > 1
+            for k in range(len(ids)):
+                others = np.flatnonzero((labels > labels[k]) & (blocks != blocks[k] if two_blocks else True))
+                shorter, longer = np.minimum(sizes[others], sizes[k]), np.maximum(sizes[others], sizes[k])
+                others = others[100 * shorter >= SIMILARITY_PERCENT * longer]
+                # A pair counts in the first band that it shares.
+                others = others[((bands[others] == bands[k]) & (bands[k] != 0)).argmax(axis=1) == band]
+                if len(others):
+                    found = ids[others[_likely_similar(registers[others], registers[k : k + 1], sizes[others], sizes[k : k + 1])]]
+                    yield pa.record_batch([pa.array(np.minimum(found, ids[k])), pa.array(np.maximum(found, ids[k]))], ["a", "b"])
 
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,13 +163,28 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
 
 
-def _confirm(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, path: str) -> DataFrame:
+def _likely_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs that their registers suggest to be similar."""
+    a = sketches.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("registers").alias("registers_a"))
+    b = sketches.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("registers").alias("registers_b"))
+    sized = pairs.join(a, "a").join(b, "b").filter(100 * F.least("n_a", "n_b") >= SIMILARITY_PERCENT * F.greatest("n_a", "n_b"))
+    return sized.mapInArrow(_likely, "a long, b long")
+
+
+def _likely_across(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Likely pairs of documents that share a band but not a label; large groups are compared block by block."""
+    counts = members.groupBy("band", "value").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    placed = members.join(counts, ["band", "value"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    # Each block meets every other once; a block meets itself where both numbers are its own.
+    placed = placed.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    row = F.struct("doc_id", "label", "block", "n_shingles", "registers")
+    rows = placed.join(sketches, "doc_id").groupBy("band", "value", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).agg(F.collect_list(row).alias("members"))
+    return rows.select("band", "members").mapInArrow(_likely_in_blocks, "a long, b long")
+
+
+def _confirm(likely: DataFrame, docs: DataFrame, path: str) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    a = sketches.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("bands").alias("bands_a"))
-    b = sketches.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("bands").alias("bands_b"))
-    smaller, larger = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
-    sized = pairs.join(a, "a").join(b, "b").filter(100 * smaller >= SIMILARITY_PERCENT * larger)
-    likely = write_and_read(sized.select("a", "b", "n_a", "n_b", "bands_a", "bands_b").mapInArrow(_likely, "a long, b long"), f"{path}/likely")
+    likely = write_and_read(likely, f"{path}/likely")
     wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = write_and_read(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets, "doc_id long, shingles binary"), f"{path}/sets")
     both = likely.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("shingles_b")), "b")
@@ -175,24 +227,27 @@ def group_near_duplicates(docs: DataFrame, path: str) -> DataFrame:
     share its group.  Other columns are ignored.
     """
     source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sketches = write_and_read(source.mapInArrow(_sketch, "doc_id long, n_shingles long, set_digest binary, bands array<long>"), f"{path}/sketches")
+    sketches = write_and_read(source.mapInArrow(_sketch, "doc_id long, n_shingles long, set_digest binary, registers binary, bands array<long>"), f"{path}/sketches")
     usable = sketches.filter("doc_id is not null and n_shingles > 0")
     first = usable.groupBy("set_digest").agg(F.min("doc_id").alias("doc_id"))
-    unique = write_and_read(usable.join(first, ["set_digest", "doc_id"], "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "bands"), f"{path}/unique")
+    unique = write_and_read(usable.join(first, ["set_digest", "doc_id"], "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "registers", "bands"), f"{path}/unique")
 
     bands = unique.select("doc_id", F.posexplode("bands").alias("band", "value")).filter("value <> 0")
-    groups = bands.groupBy("band", "value").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")).filter("pivot < last")
-    members = write_and_read(bands.join(groups.drop("last"), ["band", "value"]).filter("doc_id <> pivot"), f"{path}/members")
-    links = _confirm(members.select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct(), unique, source, f"{path}/first")
-
-    # Members that their group's smallest document did not connect are compared with the others.
+    groups = bands.groupBy("band", "value").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = write_and_read(bands.join(groups, ["band", "value"]), f"{path}/shared")
+    # The document that shares most bands with others is the likeliest to link with all of a group.
+    central = shared.join(shared.groupBy("doc_id").agg(F.sum("n").alias("weight")), "doc_id")
+    pivots = central.groupBy("band", "value").agg(F.max(F.struct("weight", -F.col("doc_id"))).alias("top")).select("band", "value", (-F.col("top.col2")).alias("pivot"))
+    members = write_and_read(shared.join(pivots, ["band", "value"]).filter("doc_id <> pivot"), f"{path}/members")
+    to_pivots = members.select(F.least("pivot", "doc_id").alias("a"), F.greatest("pivot", "doc_id").alias("b")).distinct()
+    links = _confirm(_likely_pairs(to_pivots, unique), source, f"{path}/first")
+
+    # Members that their group's central document did not connect are compared with the others.
     joined = connected_components(links, f"{path}/first-components")
     labelled = members.join(joined, members["doc_id"] == joined["node"], "left").select("band", "value", "doc_id", F.coalesce("component", "doc_id").alias("label"))
     open_groups = labelled.groupBy("band", "value").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
-    rest = write_and_read(labelled.join(open_groups.select("band", "value"), ["band", "value"]), f"{path}/rest")
-    other = rest.select("band", "value", F.col("doc_id").alias("b"), F.col("label").alias("label_b"))
-    across = rest.join(other, ["band", "value"]).filter("label < label_b").select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()
-    more = _confirm(across, unique, source, f"{path}/second")
+    rest = labelled.join(open_groups.select("band", "value"), ["band", "value"])
+    more = _confirm(_likely_across(write_and_read(rest, f"{path}/rest"), unique.drop("bands")), source, f"{path}/second")
     joined = connected_components(links.union(more), f"{path}/components")
 
     members = sketches.join(first.withColumnRenamed("doc_id", "copy_of"), "set_digest", "left")
