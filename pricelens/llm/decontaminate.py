@@ -84,7 +84,6 @@ def merge_runs(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 _RUNS = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
-_FOUND = "n_words long, runs array<struct<first: long, end: long>>, items array<long>"
 
 
 def _search_pass(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
@@ -96,7 +95,7 @@ def _search_pass(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
             counts, all_runs, all_items = [], [], []
             for text, runs, found in zip(*(batch[c].to_pylist() for c in ("text", "runs", "items")), strict=True):
                 words = words_of(text)
-                spans, ids = [(r["first"], r["end"]) for r in runs], set(found)
+                spans, ids = [(r["first"], r["end"]) for r in runs or ()], set(found or ())
                 for table in tables:
                     for start, hit in table.search(words):
                         spans.append((start, start + table.length))
@@ -105,11 +104,29 @@ def _search_pass(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
                 all_runs.append([{"first": a, "end": b} for a, b in merge_runs(spans)])
                 all_items.append(sorted(ids, key=str))
             yield pa.record_batch(
-                [batch["doc_id"], batch["text"], pa.array(counts, pa.int64()), pa.array(all_runs, _RUNS), pa.array(all_items, pa.list_(pa.int64()))],
-                ["doc_id", "text", "n_words", "runs", "items"],
+                [batch["row"], batch["text"], pa.array(counts, pa.int64()), pa.array(all_runs, _RUNS), pa.array(all_items, pa.list_(pa.int64()))],
+                ["row", "text", "n_words", "runs", "items"],
             )
 
-    return docs.mapInArrow(search, f"doc_id long, text string, {_FOUND}")
+    return docs.mapInArrow(search, docs.schema)
+
+
+def _search(docs: DataFrame, benchmark: DataFrame, pass_bytes: int) -> DataFrame:
+    """Add ``n_words``, ``runs`` and ``items`` to a table of ``row`` (anything) and ``text``."""
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).dropna()
+    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(1, -(-total // pass_bytes))
+    found = docs.select(
+        "row",
+        "text",
+        F.lit(None).cast("long").alias("n_words"),
+        F.lit(None).cast("array<struct<first: long, end: long>>").alias("runs"),
+        F.lit(None).cast("array<long>").alias("items"),
+    )
+    for part in range(parts):
+        chosen = items.filter(F.pmod(F.xxhash64("text"), F.lit(parts)) == part)
+        found = _search_pass(found, [tuple(r) for r in chosen.distinct().collect()])
+    return found
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, pass_bytes: int = PASS_BYTES) -> DataFrame:
@@ -123,20 +140,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, pass_bytes: i
     benchmark travels to the tasks in parts of about ``pass_bytes``, each
     searched by its own step of one scan.  Other columns are ignored.
     """
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).dropna()
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = -(-total // pass_bytes)
-    found = docs.select(
-        F.col("doc_id").cast("long"),
-        F.col("text").cast("string"),
-        F.lit(0).cast("long").alias("n_words"),
-        F.array().cast("array<struct<first: long, end: long>>").alias("runs"),
-        F.array().cast("array<long>").alias("items"),
-    )
-    for part in range(max(1, parts)):
-        chosen = items.filter(F.pmod(F.xxhash64("text"), F.lit(max(1, parts))) == part)
-        found = _search_pass(found, [tuple(r) for r in chosen.distinct().collect()])
-    return found
+    source = docs.select(F.col("doc_id").cast("long").alias("row"), F.col("text").cast("string").alias("text"))
+    return _search(source, benchmark, pass_bytes).withColumnRenamed("row", "doc_id")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, pass_bytes: int = PASS_BYTES) -> DataFrame:
+    """The documents without any benchmark passage, with all their columns."""
+    source = docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"))
+    return _search(source, benchmark, pass_bytes).filter(F.size("runs") == 0).select("row.*")
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

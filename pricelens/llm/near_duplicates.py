@@ -256,6 +256,12 @@ def group_near_duplicates(docs: DataFrame, path: str) -> DataFrame:
     return grouped.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def drop_near_duplicates(docs: DataFrame, path: str) -> DataFrame:
+    """One document of each near-duplicate group, with all its columns."""
+    dropped = group_near_duplicates(docs, path).filter("not kept").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return group_near_duplicates(read_table(spark, tables_dir, "documents"), run_folder(spark, "near-duplicates"))

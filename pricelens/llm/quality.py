@@ -101,26 +101,12 @@ def _good_line(line: Column, max_marks: float, min_bars: int) -> Column:
     return ~(punctuation | navigation | let(F.lower(line), any_phrase))
 
 
-def judge_quality(docs: DataFrame, max_lost: float = 0.4, max_marks: float = 0.3, min_bars: int = 3) -> DataFrame:
-    """Counts, verdict and cleaned text of every document.
-
-    A line fails if more than ``max_marks`` of its words carry a run of
-    punctuation marks (three at least), if it has ``min_bars`` or more menu
-    separators, one for every five words, or if it holds a boilerplate phrase.
-    A document is kept if it passes the base rules (``MIN_WORDS`` words; at
-    most ``MAX_REPEATED_PERCENT`` per cent of them in repeated runs) and loses
-    at most ``max_lost`` of its characters with the failed lines.
-
-    Returns one row per input row, repeated rows and null ids included:
-    ``doc_id``, the counts, ``base_failed``, ``kept`` and ``cleaned_text``
-    (the lines that passed, in order).  A null text has no words, so it is
-    rejected; its cleaned text is null.  Other columns are ignored.
-    """
+def _judge(source: DataFrame, max_lost: float = 0.4, max_marks: float = 0.3, min_bars: int = 3) -> DataFrame:
+    """Add counts, verdict and cleaned text to a table of ``row`` (anything) and ``text``."""
     text = F.col("text")
-    source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     full = F.coalesce(text, F.lit(""))
     counted = source.select(
-        "doc_id",
+        "row",
         "text",
         (F.length(full) - _count_of(full, WHITE_SPACE)).cast("long").alias("word_chars"),
         _count_of(full, SYMBOLS).cast("long").alias("n_symbols"),
@@ -133,7 +119,7 @@ def judge_quality(docs: DataFrame, max_lost: float = 0.4, max_marks: float = 0.3
     )
     n_words, n_repeated = F.col("words.all"), F.col("words.repeated")
     judged = counted.select(
-        "doc_id",
+        "row",
         n_words.alias("n_words"),
         "word_chars",
         "n_symbols",
@@ -145,10 +131,36 @@ def judge_quality(docs: DataFrame, max_lost: float = 0.4, max_marks: float = 0.3
     )
     kept = ~F.col("base_failed") & F.coalesce(F.col("enough"), F.lit(False))
     return judged.withColumn("kept", kept).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "cleaned_text"
+        "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "cleaned_text"
     )
 
 
+def judge_quality(docs: DataFrame, **limits: float) -> DataFrame:
+    """Counts, verdict and cleaned text of every document.
+
+    The limits are those of the line rules and may be left out (``max_marks``
+    0.3, ``min_bars`` 3, ``max_lost`` 0.4).  A line fails if more than ``max_marks`` of its words carry a run of
+    punctuation marks (three at least), if it has ``min_bars`` or more menu
+    separators, one for every five words, or if it holds a boilerplate phrase.
+    A document is kept if it passes the base rules (``MIN_WORDS`` words; at
+    most ``MAX_REPEATED_PERCENT`` per cent of them in repeated runs) and loses
+    at most ``max_lost`` of its characters with the failed lines.
+
+    Returns one row per input row, repeated rows and null ids included:
+    ``doc_id``, the counts, ``base_failed``, ``kept`` and ``cleaned_text``
+    (the lines that passed, in order).  A null text has no words, so it is
+    rejected; its cleaned text is null.  Other columns are ignored.
+    """
+    source = docs.select(F.col("doc_id").cast("long").alias("row"), F.col("text").cast("string"))
+    return _judge(source, **limits).withColumnRenamed("row", "doc_id")
+
+
+def clean_documents(docs: DataFrame, **limits: float) -> DataFrame:
+    """The documents that pass, with all their columns, and with the cleaned text in ``text``."""
+    source = docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"))
+    return _judge(source, **limits).filter("kept").select(F.col("row").withField("text", F.col("cleaned_text")).alias("row")).select("row.*")
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     return judge_quality(read_table(spark, tables_dir, "documents")).drop("cleaned_text")
