@@ -10,6 +10,7 @@ often an id occurs, and where its k-th occurrence is, without decoding the rest.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,10 @@ END_ID = 1
 
 #: Bytes of text that a shard takes in the mean, and tokens that one matrix takes at most.
 SHARD_BYTES = 8 << 20
-MATRIX_TOKENS = 4 << 20
+MATRIX_TOKENS = 1 << 20
 
 #: Words that an encoder remembers before it starts afresh.
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 500_000
 
 _BLOCK = 512  # bits between two stored counts
 
@@ -113,26 +114,46 @@ class WaveletMatrix:
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space, one library call for many new words."""
+    """Encodes texts with a tokenizer that drops white space and lower-cases; it remembers the ids of words."""
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
         self.known: dict[bytes, bytes] = {}
 
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode new words with one library call for each few thousand of them."""
+        for k in range(0, len(words), 4096):
+            part = words[k : k + 4096]
+            texts = [w.decode() for w in part]
+            found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+            starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
+            edges = np.searchsorted([start for start, _ in found.offsets], starts).tolist()
+            ids = np.array(found.ids, "<u4").tobytes()
+            self.known.update((w, ids[4 * a : 4 * b]) for w, a, b in zip(part, edges, edges[1:], strict=False))
+
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
         words = text.encode().split()
         known = self.known
+        if len(known) > CACHE_ENTRIES:
+            known.clear()
         new = [w for w in dict.fromkeys(words) if w not in known]
         if new:
-            if len(known) + len(new) > CACHE_ENTRIES:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            known.update(zip(new, (np.array(x.ids, "<u4").tobytes() for x in found), strict=True))
+            # A last mark after a letter or digit is a token of its own, and case doesn't count except in special strings.
+            parts = {w: (w[:-1], w[-1:]) if w[-1:] in b".,;:!?" and w[-2:-1].isalnum() else (w, b"") for w in new}
+            parts = {w: (x if b"<" in x else x.lower(), mark) for w, (x, mark) in parts.items()}
+            self._learn([x for x in dict.fromkeys(x for pair in parts.values() for x in pair) if x and x not in known])
+            known[b""] = b""
+            known.update([(w, known[x] + known[mark]) for w, (x, mark) in parts.items()])
         return b"".join(map(known.__getitem__, words))
 
 
+@lru_cache(1)
+def _encoder(spec: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so that words stay known."""
+    return WordEncoder(spec)
+
+
 def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Encode all documents in ascending ``doc_id`` order and write one file per shard to ``path``.
 
@@ -152,7 +173,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     schema = pa.schema([("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("n_tokens", pa.int64()), ("planes", pa.list_(pa.binary()))])
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(tokenizer), int(end_id).to_bytes(4, "little")
+        encoder, end = _encoder(tokenizer), int(end_id).to_bytes(4, "little")
         ids, tokens, held = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
