@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.llm.tables import read_table, write_and_read
+from pricelens.operators.joins import sized_broadcast
 from pricelens.session import run_folder
 
 MAGIC = "WARC/1.0\r\n"
@@ -55,7 +56,7 @@ def write_archive(pages: DataFrame, path: str) -> None:
     lines = [F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit("")) for name, value in headers]
     record = F.concat(F.lit(MAGIC), *lines, F.lit("\r\n"), payload)
     # A record ends with two line ends: those are the text format's separator here.
-    source.join(firsts, "digest", "left").select(record.alias("value")).write.option("lineSep", RECORD_END).text(path)
+    source.join(sized_broadcast(write_and_read(firsts, f"{path}-copies")), "digest", "left").select(record.alias("value")).write.option("lineSep", RECORD_END).text(path)
 
 
 def _keep_reachable(candidates: pd.DataFrame) -> pd.DataFrame:
@@ -74,7 +75,7 @@ def _keep_reachable(candidates: pd.DataFrame) -> pd.DataFrame:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the uncompressed WARC files in a folder: ``file``, ``offset``, ``headers`` and ``payload``.
+    """The records of the uncompressed WARC files in a folder: ``file``, ``headers`` and ``payload``.
 
     Files are read in splits, so a file of any size is read by many tasks.
     ``headers`` is text with CRLF line ends and ``payload`` binary.  A file
@@ -104,20 +105,20 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     # Chunks that start inside a payload belong to the record before them.
     start = F.last(F.when(F.col("true_record"), F.col("offset")), ignorenulls=True).over(Window.partitionBy("file").orderBy("offset"))
     owned = placed.join(records, ["file", "offset"], "left").select("file", "block", "row", "offset", start.alias("start"))
-    whole = F.count("*").over(Window.partitionBy("file", "start")) == 1
-    owned = owned.filter("start is not null").withColumn("whole", whole)
-    parts = chunks.join(owned, ["file", "block", "row"])
-    split = (
-        parts.filter("not whole")
+    # Most chunks are whole records; only the others meet each other, or are no part of any record.
+    pieces = F.count("*").over(Window.partitionBy("file", "start"))
+    special = write_and_read(owned.withColumn("pieces", pieces).filter("start is null or pieces > 1"), run_folder(spark, "warc-pieces"))
+    parts = chunks.join(sized_broadcast(special), ["file", "block", "row"], "left")
+    joined = (
+        parts.filter("start is not null")
         .groupBy("file", "start")
         .agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("offset", "value"))), lambda x: x["value"]), MAGIC).alias("value"))
     )
-    records = parts.filter("whole").select("file", "start", "value").unionByName(split)
+    records = parts.filter("pieces is null").select("file", "value").unionByName(joined.select("file", "value"))
     body_at = F.octet_length(head) + len(RECORD_END) + 1
     body = F.expr("cast(value as binary)")
     return records.select(
         "file",
-        F.col("start").alias("offset"),
         head.alias("headers"),
         F.substring(body, body_at, F.octet_length("value") - (body_at - 1) - len(RECORD_END)).alias("payload"),
     )
