@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -131,6 +132,12 @@ class BytePairCodec:
         return b"".join(map(self._strings.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
+@lru_cache(1)
+def _codec(spec: str) -> BytePairCodec:
+    """One codec for all tasks of a Python worker, so that words stay known."""
+    return BytePairCodec(spec)
+
+
 def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Encode each document and decode its ids again.
 
@@ -141,7 +148,7 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = BytePairCodec(tokenizer)
+        codec = _codec(tokenizer)
         for batch in batches:
             ids = [codec.encode(text or "") for text in batch["text"].to_pylist()]
             yield pa.record_batch(
