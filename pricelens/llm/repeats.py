@@ -188,7 +188,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = np.lexsort((starts, owners))
         owners, starts = owners[order], starts[order]
         new = np.flatnonzero(np.concatenate([[True], (owners[1:] != owners[:-1]) | (starts[1:] > starts[:-1] + 1)])) if len(owners) else np.empty(0, int)
-        ends = np.append(new[1:], len(owners)) - 1
+        ends = np.append(new[1:], len(owners))[: len(new)] - 1
         return pa.record_batch([pa.array(owners[new]), pa.array(starts[new]), pa.array(starts[ends] - starts[new] + 1)], ["doc_id", "start", "windows"])
 
     held = None

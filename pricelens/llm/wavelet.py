@@ -51,9 +51,10 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
-        planes, ids = [], np.asarray(ids, np.uint32)
-        for bit in reversed(range(max(1, int(ids.max(initial=0)).bit_length()))):
-            ones = (ids >> np.uint32(bit)) & np.uint32(1) == 1
+        bits = max(1, int(np.max(ids, initial=0)).bit_length())
+        planes, ids = [], np.asarray(ids, np.uint16 if bits <= 16 else np.uint32)
+        for bit in reversed(range(bits)):
+            ones = ids & ids.dtype.type(1 << bit) != 0
             planes.append(np.packbits(ones).tobytes())
             ids = np.concatenate([ids[~ones], ids[ones]])
         return cls(len(ids), planes)
@@ -103,14 +104,14 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """The whole sequence, as unsigned 32-bit integers."""
-        ids = np.zeros(self.length, np.uint32)
+        ids = np.zeros(self.length, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for level in reversed(range(len(self.planes))):
             ones = np.unpackbits(self.planes[level], count=self.length).astype(bool)
             above = np.empty_like(ids)
-            above[~ones], above[ones] = ids[: self.zeros[level]], ids[self.zeros[level] :]
-            above[ones] |= np.uint32(1 << (len(self.planes) - 1 - level))
+            above[~ones] = ids[: self.zeros[level]]
+            above[ones] = ids[self.zeros[level] :] | ids.dtype.type(1 << (len(self.planes) - 1 - level))
             ids = above
-        return ids
+        return ids.astype(np.uint32)
 
 
 class WordEncoder:
