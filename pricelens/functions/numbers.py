@@ -13,7 +13,9 @@ def nan_to_null(c: Column) -> Column:
 
 def coerce_price(text: Column) -> Column:
     """A finite double from a JSON number or numeric string; null for null, junk, NaN or infinity."""
-    d = text.try_cast("double")
+    # A cast alone would accept Java's suffixes, as in "12d".
+    number = text.rlike(r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$")
+    d = F.when(number, text.try_cast("double"))
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 

@@ -114,7 +114,7 @@ def quality_report(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     out = out_dir or run_folder(spark, "quality")
     raw = _raw(spark, tables_dir)
     report = quality.quality_report(raw)
-    write_report_csv(report.select("metric", "value", "metric_order"), f"{out}/data_quality_report", [F.col("metric_order")])
+    write_report_csv(report, f"{out}/data_quality_report", [F.col("metric_order")], ["metric", "value"])
     gaps = quality.missing_days(raw)
     write_report_csv(gaps, f"{out}/missing_days_by_asset", [F.col("missing_days").desc(), F.col("asset_symbol")])
     return report.select("metric", "value")
@@ -227,9 +227,9 @@ def _best_worst(spark: SparkSession, tables_dir: str) -> DataFrame:
 def best_worst_vs_benchmark(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Best and worst asset against the benchmark per horizon; writes the headed summary CSV."""
     out = out_dir or run_folder(spark, "summary")
-    summary = _best_worst(spark, tables_dir)
-    write_report_csv(summary.withColumn("_order", horizon_order()), f"{out}/summary_metrics", [F.col("_order")])
-    return spark.read.schema(summary.schema).option("header", True).csv(f"{out}/summary_metrics")
+    summary = materialize(_best_worst(spark, tables_dir))
+    write_report_csv(summary, f"{out}/summary_metrics", [horizon_order()])
+    return summary
 
 
 def _snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

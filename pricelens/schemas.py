@@ -71,9 +71,11 @@ INPUTS = {
 
 # Bars body: only the results array is read; each bar keeps its raw JSON values
 # as text so that numbers, numeric strings, nulls and junk can be told apart.
-BARS_BODY = "results array<map<string,string>>"
+BARS_BODY = "results array<string>"
+BAR = "map<string,string>"
 # Chart body: each prices element is [epoch_ms, price], again as raw text.
-CHART_BODY = "prices array<array<string>>"
+CHART_BODY = "prices array<string>"
+POINT = "array<string>"
 
 PRICE_BATCH = _struct(
     ("date", DateType()),
