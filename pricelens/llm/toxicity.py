@@ -58,10 +58,9 @@ class ToxicityModel:
         labels = np.asarray(labels, float)
         if not len(labels):
             return cls({}, 0.0)
-        rows = [{f for w in words for f in features_of(w)} for words in texts]
         seen: tuple[Counter, Counter] = (Counter(), Counter())
-        for row, label in zip(rows, labels, strict=True):
-            seen[int(label)].update(row)
+        for words, label in zip(texts, labels, strict=True):
+            seen[int(label)].update({f for w in words for f in features_of(w)})
         groups = [terms.encode().split() for terms in IDENTITY_TERMS.values()]
         named = [t for group in groups for t in group if seen[0][t] + seen[1][t]]
         n = np.array([len(labels) - labels.sum(), labels.sum()]) + 1.0
@@ -75,10 +74,11 @@ class ToxicityModel:
         common = [f for f in seen[0].keys() | seen[1].keys() if seen[0][f] + seen[1][f] >= 3]
         chosen = sorted(common, key=lambda f: (-evidence(f), f))[:MAX_FEATURES]
         place = {f: i for i, f in enumerate(dict.fromkeys([*chosen, *named]))}
-        x = np.zeros((len(rows), len(place) + 1))
+        del seen, common  # by far the largest tables here
+        x = np.zeros((len(texts), len(place) + 1))
         x[:, -1] = 1
-        for i, row in enumerate(rows):
-            x[i, [place[f] for f in row if f in place]] = 1
+        for i, words in enumerate(texts):
+            x[i, [place[f] for w in words for f in features_of(w) if f in place]] = 1
 
         # Each swap of one named group for another, or for a word that has no weight, changes the score by w.d.
         changes = []
@@ -136,7 +136,9 @@ def train_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) ->
             yield pa.record_batch([batch["toxic"], pa.array(words, pa.binary())], ["toxic", "words"])
 
     rows = texts.join(sample, "doc_id").select("toxic", "text").mapInArrow(distinct_words, "toxic int, words binary").toArrow()
-    return ToxicityModel.fit([set(w.split()) for w in rows["words"].to_pylist()], rows["toxic"].to_numpy())
+    known: dict[bytes, bytes] = {}  # texts share their words' objects
+    texts = [{known.setdefault(w, w) for w in words.as_py().split()} for words in rows["words"]]
+    return ToxicityModel.fit(texts, rows["toxic"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
