@@ -5,15 +5,11 @@ Tables live under one root folder:
 * ``dim_date`` and ``dim_asset``: small dimensions, appended to, never rewritten;
   their keys depend on load history, so a key once given never changes.
 * ``fact_daily_price`` and ``fact_daily_metrics``: keyed by (date_key,
-  asset_key) and partitioned by ``month_key`` (YYYYMM).
-
-Parquet has no primary keys or MERGE, so an upsert reads only the partitions
-the batch touches, drops the stored rows whose key the batch carries, adds the
-batch and rewrites just those partitions with dynamic partition overwrite.
-The batch is checkpointed first, so it is computed once and a retried stage
-sees the same rows.  One writer per table is assumed; a run stopped before the
-commit leaves the table as it was, and re-running the same batch gives the
-same rows (only ``ingested_at`` can change).
+  asset_key) and partitioned by ``month_key`` (YYYYMM), as ``KeyedTable``.
+
+One writer per table is assumed; a run stopped at any moment leaves the facts
+as they were, and re-running the same batch gives the same rows (only
+``ingested_at`` can change).
 """
 
 from __future__ import annotations
@@ -26,9 +22,10 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from pricelens import schemas
 from pricelens.functions.dates import calendar_attributes
-from pricelens.operators.joins import anti_join_null_safe, sized_broadcast
+from pricelens.operators.joins import sized_broadcast
 from pricelens.operators.ranking import global_row_number
 from pricelens.session import checkpoint_root
+from pricelens.warehouse.keyed_table import KeyedTable
 
 FACT_KEYS = ["date_key", "asset_key"]
 PARTITION = "month_key"
@@ -38,12 +35,8 @@ def _with_partition(schema: StructType) -> StructType:
     return StructType([*schema.fields, StructField(PARTITION, IntegerType(), True)])
 
 
-TABLES: dict[str, tuple[StructType, bool]] = {
-    "dim_date": (schemas.DIM_DATE, False),
-    "dim_asset": (schemas.DIM_ASSET, False),
-    "fact_daily_price": (schemas.FACT_DAILY_PRICE, True),
-    "fact_daily_metrics": (schemas.FACT_DAILY_METRICS, True),
-}
+DIMENSIONS = {"dim_date": schemas.DIM_DATE, "dim_asset": schemas.DIM_ASSET}
+FACTS = {"fact_daily_price": schemas.FACT_DAILY_PRICE, "fact_daily_metrics": schemas.FACT_DAILY_METRICS}
 
 
 def instant(ts: dt.datetime) -> Column:
@@ -52,49 +45,6 @@ def instant(ts: dt.datetime) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
-def upsert_by_key(
-    spark: SparkSession,
-    path: str,
-    stored_schema: StructType,
-    batch: DataFrame,
-    keys: list[str],
-    partition_col: str,
-    cheap_batch: bool = False,
-) -> None:
-    """Replace stored rows by key with ``batch`` (one row per key), touching only the batch's partitions.
-
-    The batch is read twice (its partition values, then the write), so it is
-    checkpointed first unless ``cheap_batch`` says it is already materialized
-    or derived from materialized data by broadcast joins.  The touched
-    partition values are a short list (calendar months), so they are collected
-    to prune the read statically.  An empty batch changes nothing.
-    """
-    batch = batch.select(*[f.name for f in stored_schema.fields])
-    if not cheap_batch:
-        checkpoint_root(spark)
-        batch = batch.checkpoint(eager=True)
-    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    if not touched:
-        return
-    stored = spark.read.schema(stored_schema).parquet(path)
-    part = F.col(partition_col)
-    in_touched = part.isin(*[t for t in touched if t is not None])
-    if None in touched:
-        in_touched = in_touched | part.isNull()
-    existing = stored.where(in_touched)
-    kept = anti_join_null_safe(existing, batch, keys)
-    # Rebalance on the partition column: one month's rows go to few tasks, so
-    # each month gets few files, while adaptive execution still splits a
-    # month that is too large for one task.
-    merged = kept.unionByName(batch).hint("rebalance", partition_col)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-
-
 class Warehouse:
     """The four star-schema tables under ``root``."""
 
@@ -105,27 +55,21 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _stored_schema(self, table: str) -> StructType:
-        schema, partitioned = TABLES[table]
-        return _with_partition(schema) if partitioned else schema
+    def _fact(self, table: str) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(table), _with_partition(FACTS[table]), FACT_KEYS, PARTITION)
 
     def init_schema(self) -> None:
         """Create the four tables with their declared schemas if absent; repeat runs are harmless."""
-        for table, (_, partitioned) in TABLES.items():
-            empty = self.spark.createDataFrame([], self._stored_schema(table))
-            writer = empty.write.mode("ignore")
-            if partitioned:
-                writer = writer.partitionBy(PARTITION)
-            writer.parquet(self.path(table))
+        for table, schema in DIMENSIONS.items():
+            self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(table))
+        for table in FACTS:
+            self._fact(table).create()
 
     def read(self, table: str) -> DataFrame:
         """Scan a table with its declared schema; facts come back without the partition column."""
-        schema, partitioned = TABLES[table]
-        df = self.spark.read.schema(self._stored_schema(table)).parquet(self.path(table))
-        return df.drop(PARTITION) if partitioned else df
-
-    def _read_partitioned(self, table: str) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema(table)).parquet(self.path(table))
+        if table in FACTS:
+            return self._fact(table).read().drop(PARTITION)
+        return self.spark.read.schema(DIMENSIONS[table]).parquet(self.path(table))
 
     # ------------------------------------------------------------ dimensions
 
@@ -186,10 +130,7 @@ class Warehouse:
                 (F.col("date_key") / 100).cast("int").alias(PARTITION),
             )
         )
-        upsert_by_key(
-            self.spark, self.path("fact_daily_price"), self._stored_schema("fact_daily_price"), facts, FACT_KEYS, PARTITION,
-            cheap_batch=True,
-        )
+        self._fact("fact_daily_price").upsert(facts, materialized=True)
 
     def star_prices(self, start: dt.date, end: dt.date) -> DataFrame:
         """The (date, asset_symbol, price) panel of the facts in [start, end], both inclusive.
@@ -197,7 +138,7 @@ class Warehouse:
         The range prunes month partitions and pushes a key filter into the scan.
         """
         lo, hi = start.year * 10000 + start.month * 100 + start.day, end.year * 10000 + end.month * 100 + end.day
-        facts = self._read_partitioned("fact_daily_price").where(
+        facts = self._fact("fact_daily_price").read().where(
             F.col(PARTITION).between(lo // 100, hi // 100) & F.col("date_key").between(lo, hi)
         )
         return facts.join(self._date_keys(), "date_key").join(self._asset_keys(), "asset_key").select(
@@ -215,7 +156,4 @@ class Warehouse:
         facts = keyed.select(
             "date_key", "asset_key", *schemas.METRIC_MEASURES, (F.col("date_key") / 100).cast("int").alias(PARTITION)
         )
-        upsert_by_key(
-            self.spark, self.path("fact_daily_metrics"), self._stored_schema("fact_daily_metrics"), facts, FACT_KEYS, PARTITION,
-            cheap_batch=materialized,
-        )
+        self._fact("fact_daily_metrics").upsert(facts, materialized)
