@@ -54,26 +54,25 @@ def rejected_price_rows(raw: DataFrame) -> DataFrame:
 
     Reasons in order: null_date, superseded (a larger seq exists for the same
     key), null_price (null or NaN), non_positive.  One shuffle by key serves
-    both the superseded test and the replay collapse.
+    both the superseded test and the replay collapse.  Rows without a date need
+    no comparison with others, so they stay out of it: a feed that loses its
+    dates would put them all under one key.
     """
     by_key = Window.partitionBy(*KEY)
     rows = raw.select("seq", "date", "asset_symbol", nan_to_null(F.col("price")).alias("price"), "source")
-    rows = (
-        rows.repartition(*KEY)
-        .groupBy("date", "asset_symbol", "seq")
-        .agg(F.first("price").alias("price"), F.first("source").alias("source"))
+    dated, undated = (
+        part.groupBy("date", "asset_symbol", "seq").agg(F.first("price").alias("price"), F.first("source").alias("source"))
+        for part in (rows.where(F.col("date").isNotNull()).repartition(*KEY), rows.where(F.col("date").isNull()))
     )
-    rows = rows.withColumn("_max_seq", F.max("seq").over(by_key))
+    dated = dated.withColumn("_max_seq", F.max("seq").over(by_key))
     reason = (
-        F.when(F.col("date").isNull(), F.lit("null_date"))
-        .when(F.col("seq") < F.col("_max_seq"), F.lit("superseded"))
+        F.when(F.col("seq") < F.col("_max_seq"), F.lit("superseded"))
         .when(F.col("price").isNull(), F.lit("null_price"))
         .when(F.col("price") <= 0, F.lit("non_positive"))
     )
-    return (
-        rows.withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .select("seq", "date", "asset_symbol", "price", "source", "reason")
+    rejected = dated.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("_max_seq")
+    return rejected.unionByName(undated.withColumn("reason", F.lit("null_date"))).select(
+        "seq", "date", "asset_symbol", "price", "source", "reason"
     )
 
 

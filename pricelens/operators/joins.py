@@ -32,9 +32,18 @@ def null_safe_condition(left: DataFrame, right: DataFrame, keys: list[str]) -> C
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
-def anti_join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``left`` whose key (nulls matching nulls) does not occur in ``right``."""
+def _keep_left_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
     r = right.select(*keys).alias("_r")
     l = left.alias("_l")
     cond = reduce(lambda a, b: a & b, [F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}")) for k in keys])
-    return l.join(r, cond, "left_anti").select([F.col(f"_l.{c}").alias(c) for c in left.columns])
+    return l.join(r, cond, how).select([F.col(f"_l.{c}").alias(c) for c in left.columns])
+
+
+def anti_join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``left`` whose key (nulls matching nulls) does not occur in ``right``."""
+    return _keep_left_null_safe(left, right, keys, "left_anti")
+
+
+def semi_join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``left`` whose key (nulls matching nulls) occurs in ``right``."""
+    return _keep_left_null_safe(left, right, keys, "left_semi")

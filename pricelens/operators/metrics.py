@@ -49,172 +49,112 @@ def rolling_returns(
     return panel.withColumns({f"r{n}d": _ratio_return(F.col("price"), F.lag("price", n).over(w)) for n in windows})
 
 
-class _RunningSums:
-    """Trailing-window sums of several terms from running sums, linear in the rows.
+class _TrailingStats:
+    """Count, spread and co-movement of ``cols`` over the trailing ``n`` rows, linear in the rows.
 
     Spark evaluates a sliding frame by re-aggregating every row's frame, which
-    costs rows x window.  A window sum is instead the running sum at the row
-    minus the running sum ``w`` rows earlier (one ``lag``).
-
-    Plain double running sums would carry rounding from all earlier history
-    into every window.  With ``exact`` each term is split into a high part on a
-    fixed binary grid (multiples of 2**-20) and a small remainder: sums of grid
-    values are exact in double arithmetic while they stay below 2**33, and the
-    remainders are too small to matter, so the window sums are as accurate as
-    summing the window directly.  Without ``exact`` one double sum per term is
-    used, faster and within about 1e-13 on return data.  Returns are scaled by
-    1e4 first so that typical returns sit well above the grid.
-
-    The work is laid out in two batches of window expressions, each evaluated
-    by one window operator over the same sort: first every running count, sum
-    and previous value, then every lag and run start.
+    costs rows x window.  Here each asset's rows are cut into blocks of ``n``
+    rows, so that a frame is the end of one block plus the start of the next.
+    Both parts are running aggregates within a block, one in date order and one
+    against it, and their means and squared deviations are merged.  Nothing
+    outside the frame enters a result, and nothing is subtracted from a longer
+    sum, so a spike leaves no rounding behind once it has left the frame.
+
+    The columns must be null on the same rows.
     """
 
-    SCALE = 1e4
-    STEP = 2.0**-20
-
-    def __init__(self, segment_cols: Sequence[str], exact: bool):
-        self.w = _ordered(segment_cols)
-        self.running = self.w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        self.before = self.w.rowsBetween(Window.unboundedPreceding, -1)
-        self.exact = exact
-
-    def parts(self, name: str) -> list[str]:
-        return [name, f"{name}_lo"] if self.exact else [name]
-
-    def sums(self, name: str, term: Column) -> dict[str, Column]:
-        """Running-sum expressions of ``term``: the grid part and the remainder when exact."""
-        zero = F.lit(0.0)
-        if not self.exact:
-            return {name: F.coalesce(F.sum(term).over(self.running), zero)}
-        # The remainder modulo the grid step is exact in IEEE arithmetic, and so
-        # is the term minus it: a multiple of the step.
-        rest = term % F.lit(self.STEP)
-        return {
-            name: F.coalesce(F.sum(term - rest).over(self.running), zero),
-            f"{name}_lo": F.coalesce(F.sum(rest).over(self.running), zero),
-        }
-
-    def lags(self, names: Sequence[str], windows: Sequence[int]) -> dict[str, Column]:
-        return {f"{c}_lag{n}": F.lag(c, n).over(self.w) for c in names for n in windows}
-
-    def window_sum(self, name: str, n: int) -> Column:
-        total = F.lit(0.0)
-        for part in self.parts(name):
-            total = total + (F.col(part) - F.coalesce(F.col(f"{part}_lag{n}"), F.lit(0.0)))
-        return total
-
-    def window_count(self, count_col: str, n: int) -> Column:
-        return F.col(count_col) - F.coalesce(F.col(f"{count_col}_lag{n}"), F.lit(0))
-
-
-class _Moments:
-    """Running moments of one series: count, sum, sum of squares, previous value, current run start."""
-
-    def __init__(self, rs: _RunningSums, x: Column, prefix: str):
-        self.rs, self.x, self.p = rs, x, prefix
-        self.c, self.s1, self.s2 = f"{prefix}_c", f"{prefix}_s1", f"{prefix}_s2"
-        self.prev, self.run = f"{prefix}_prev", f"{prefix}_run"
-
-    def running(self) -> dict[str, Column]:
-        scaled = self.x * F.lit(self.rs.SCALE)
-        out = {self.c: F.count(self.x).over(self.rs.running), self.prev: F.last(self.x, ignorenulls=True).over(self.rs.before)}
-        out.update(self.rs.sums(self.s1, scaled))
-        out.update(self.rs.sums(self.s2, scaled * scaled))
-        return out
-
-    def lagged(self, windows: Sequence[int]) -> dict[str, Column]:
-        prev = F.col(self.prev)
-        change = F.when(self.x.isNotNull() & (prev.isNull() | (self.x != prev)), F.col(self.c))
-        out = {self.run: F.max(change).over(self.rs.running)}
-        out.update(self.rs.lags([self.c, *self.rs.parts(self.s1), *self.rs.parts(self.s2)], windows))
-        return out
-
-    def stats(self, n: int) -> tuple[Column, Column, Column]:
-        """(count, sample variance, all values equal) over the trailing n rows."""
-        rs = self.rs
-        cnt = rs.window_count(self.c, n)
-        sum1, sum2 = rs.window_sum(self.s1, n), rs.window_sum(self.s2, n)
-        var = F.try_divide(sum2 - F.try_divide(sum1 * sum1, cnt.cast("double")), (cnt - 1).cast("double"))
-        var = var / F.lit(rs.SCALE * rs.SCALE)
-        all_equal = cnt <= F.col(self.c) - F.col(self.run) + 1
-        return cnt, var, all_equal
-
-
-def _drop_helpers(df: DataFrame, prefix: str) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c.startswith(prefix)])
+    def __init__(self, cols: Sequence[str], n: int, segment_cols: Sequence[str]):
+        self.cols, self.n, self.by = list(cols), n, _by(segment_cols)
+        self.ordered = _ordered(segment_cols)
+        self.block, self.head, self.tail = f"_block{n}", f"_head{n}", f"_tail{n}"
+
+    def _summary(self, order: Column) -> Column:
+        over = Window.partitionBy(*self.by, self.block).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        count = F.count(self.cols[0]).over(over)
+        fields = [count.alias("count")]
+        for i, c in enumerate(self.cols):
+            fields += [f(c).over(over).alias(f"{name}_{c}") for name, f in (("mean", F.avg), ("min", F.min), ("max", F.max))]
+            fields += [(F.covar_pop(c, d).over(over) * count).alias(f"dev_{c}_{d}") for d in self.cols[i:]]
+        return F.struct(*fields)
+
+    def blocks(self) -> dict[str, Column]:
+        return {self.block: F.floor(F.col("_row") / F.lit(self.n))}
+
+    def parts(self) -> dict[str, Column]:
+        return {self.head: self._summary(F.col("date").asc()), self.tail: self._summary(F.col("date").desc())}
+
+    def shifted(self) -> dict[str, Column]:
+        """The end of the previous block that the frame reaches; none where the frame is one whole block."""
+        whole = (F.col("_row") + 1) % F.lit(self.n) == 0
+        return {self.tail: F.when(~whole, F.lag(self.tail, self.n - 1).over(self.ordered))}
+
+    def count(self) -> Column:
+        return F.col(self.head)["count"] + F.coalesce(F.col(self.tail)["count"], F.lit(0))
+
+    def deviations(self, c: str, d: str) -> Column:
+        """Sum over the frame of (c - mean c) * (d - mean d)."""
+        head, tail, zero = F.col(self.head), F.col(self.tail), F.lit(0.0)
+        apart = (head[f"mean_{c}"] - tail[f"mean_{c}"]) * (head[f"mean_{d}"] - tail[f"mean_{d}"])
+        between = apart * F.try_divide((head["count"] * tail["count"]).cast("double"), self.count().cast("double"))
+        return F.coalesce(head[f"dev_{c}_{d}"], zero) + F.coalesce(tail[f"dev_{c}_{d}"], zero) + F.coalesce(between, zero)
+
+    def flat(self, c: str) -> Column:
+        """Whether all values in the frame are equal; exact, so that pegged series give exact zeros."""
+        head, tail = F.col(self.head), F.col(self.tail)
+        return F.least(head[f"min_{c}"], tail[f"min_{c}"]) == F.greatest(head[f"max_{c}"], tail[f"max_{c}"])
+
+
+def _with_trailing_stats(
+    df: DataFrame, cols: Sequence[str], windows: Sequence[int], segment_cols: Sequence[str]
+) -> tuple[DataFrame, dict[int, _TrailingStats]]:
+    stats = {n: _TrailingStats(cols, n, segment_cols) for n in windows}
+    df = df.withColumn("_row", F.row_number().over(_ordered(segment_cols)) - 1)
+    for step in (_TrailingStats.blocks, _TrailingStats.parts, _TrailingStats.shifted):
+        df = df.withColumns({name: c for s in stats.values() for name, c in step(s).items()})
+    return df, stats
 
 
 def rolling_volatility(
-    returns: DataFrame,
-    windows: Sequence[int] = config.RISK_WINDOWS,
-    segment_cols: Sequence[str] = (),
-    exact: bool = True,
+    returns: DataFrame, windows: Sequence[int] = config.RISK_WINDOWS, segment_cols: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``vol_{w}d``: sample standard deviation of the non-null daily returns in the trailing w rows.
 
     Null while the frame holds fewer than max(5, w div 6) returns; not
-    annualized.  A frame whose returns are all equal gives exactly 0.  Window
-    sums come from running sums (see ``_RunningSums``), so the cost does not grow
-    with the window.
+    annualized.  A frame whose returns are all equal gives exactly 0.  The cost
+    does not grow with the window (see ``_TrailingStats``).
     """
-    rs = _RunningSums(segment_cols, exact)
-    m = _Moments(rs, F.col("daily_return"), "_v")
-    staged = returns.withColumns(m.running()).withColumns(m.lagged(windows))
+    staged, stats = _with_trailing_stats(returns, ["daily_return"], windows, segment_cols)
     cols = {}
-    for n in windows:
-        cnt, var, all_equal = m.stats(n)
-        vol = F.when(all_equal, F.lit(0.0)).otherwise(F.sqrt(F.greatest(var, F.lit(0.0))))
-        cols[f"vol_{n}d"] = F.when(cnt >= min_periods(n), vol)
-    return _drop_helpers(staged.withColumns(cols), "_v_")
-
-
-def rolling_volatility_fast(
-    returns: DataFrame, windows: Sequence[int] = config.RISK_WINDOWS, segment_cols: Sequence[str] = ()
-) -> DataFrame:
-    """As ``rolling_volatility`` with double running sums: several times faster, within about 1e-13 on returns.
-
-    Exact zeros (all returns in the frame equal) stay exactly 0 and no value is negative.
-    """
-    return rolling_volatility(returns, windows, segment_cols, exact=False)
+    for n, s in stats.items():
+        variance = F.try_divide(s.deviations("daily_return", "daily_return"), (s.count() - 1).cast("double"))
+        vol = F.when(s.flat("daily_return"), F.lit(0.0)).otherwise(F.sqrt(variance))
+        cols[f"vol_{n}d"] = F.when(s.count() >= min_periods(n), vol)
+    return staged.select(*returns.columns, *[c.alias(name) for name, c in cols.items()])
 
 
 def rolling_correlation(
-    aligned: DataFrame,
-    windows: Sequence[int] = config.RISK_WINDOWS,
-    segment_cols: Sequence[str] = (),
-    exact: bool = True,
+    aligned: DataFrame, windows: Sequence[int] = config.RISK_WINDOWS, segment_cols: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``corr_btc_{w}d``: Pearson correlation of daily_return and btc_return over the trailing w rows.
 
     Only complete pairs count.  Null with fewer than max(5, w div 6) pairs or
     when either side has zero variance (a pegged series always does).  No
-    clamping, so rounding may give slightly above 1.  Built from running sums
-    of both sides, their squares and their product, so the cost does not grow
-    with the window.
+    clamping, so rounding may give slightly above 1.  The cost does not grow
+    with the window (see ``_TrailingStats``).
     """
-    rs = _RunningSums(segment_cols, exact)
-    staged = aligned.withColumns(
+    pairs = aligned.withColumns(
         {
-            "_cx": F.when(F.col("btc_return").isNotNull(), F.col("daily_return")),
-            "_cy": F.when(F.col("daily_return").isNotNull(), F.col("btc_return")),
+            "_x": F.when(F.col("btc_return").isNotNull(), F.col("daily_return")),
+            "_y": F.when(F.col("daily_return").isNotNull(), F.col("btc_return")),
         }
     )
-    mx, my = _Moments(rs, F.col("_cx"), "_cx_"), _Moments(rs, F.col("_cy"), "_cy_")
-    scale = F.lit(rs.SCALE)
-    running = {**mx.running(), **my.running(), **rs.sums("_cxy_s", (F.col("_cx") * scale) * (F.col("_cy") * scale))}
-    lagged = {**mx.lagged(windows), **my.lagged(windows), **rs.lags(rs.parts("_cxy_s"), windows)}
-    staged = staged.withColumns(running).withColumns(lagged)
+    staged, stats = _with_trailing_stats(pairs, ["_x", "_y"], windows, segment_cols)
     cols = {}
-    for n in windows:
-        cnt, var_x, eq_x = mx.stats(n)
-        _, var_y, eq_y = my.stats(n)
-        sx, sy, sxy = rs.window_sum(mx.s1, n), rs.window_sum(my.s1, n), rs.window_sum("_cxy_s", n)
-        cov = F.try_divide(sxy - F.try_divide(sx * sy, cnt.cast("double")), (cnt - 1).cast("double")) / F.lit(rs.SCALE * rs.SCALE)
-        spread = F.sqrt(F.greatest(var_x, F.lit(0.0))) * F.sqrt(F.greatest(var_y, F.lit(0.0)))
-        defined = (cnt >= min_periods(n)) & ~eq_x & ~eq_y
-        cols[f"corr_btc_{n}d"] = F.when(defined, F.try_divide(cov, spread))
-    return _drop_helpers(staged.withColumns(cols), "_c")
+    for n, s in stats.items():
+        spread = F.sqrt(s.deviations("_x", "_x")) * F.sqrt(s.deviations("_y", "_y"))
+        defined = (s.count() >= min_periods(n)) & ~s.flat("_x") & ~s.flat("_y")
+        cols[f"corr_btc_{n}d"] = F.when(defined, F.try_divide(s.deviations("_x", "_y"), spread))
+    return staged.select(*aligned.columns, *[c.alias(name) for name, c in cols.items()])
 
 
 def benchmark_series(
@@ -278,7 +218,6 @@ def build_metrics(
     return_windows: Sequence[int] = config.RETURN_WINDOWS,
     risk_windows: Sequence[int] = config.RISK_WINDOWS,
     segment_cols: Sequence[str] = (),
-    fast_volatility: bool = False,
 ) -> DataFrame:
     """The 21-column daily metrics table of a panel.
 
@@ -291,7 +230,7 @@ def build_metrics(
     """
     base = panel.select("date", "asset_symbol", "price", *segment_cols)
     df = rolling_returns(daily_returns(base, segment_cols), return_windows, segment_cols)
-    df = rolling_volatility(df, risk_windows, segment_cols, exact=not fast_volatility)
+    df = rolling_volatility(df, risk_windows, segment_cols)
     bench = benchmark_series(base, benchmark, return_windows, segment_cols)
     df = attach_benchmark(df, bench, segment_cols)
     df = rolling_correlation(df, risk_windows, segment_cols)

@@ -178,9 +178,8 @@ def rolling_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rolling_volatility_fast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trailing volatility from exact running sums, linear in the rows."""
-    vol = metrics.rolling_volatility_fast(metrics.daily_returns(_panel(spark, tables_dir)))
-    return vol.select("date", "asset_symbol", "vol_30d", "vol_90d", "vol_365d")
+    """Trailing volatility for jobs that accept an approximation; the exact one is linear too, so it serves both."""
+    return rolling_volatility(spark, tables_dir)
 
 
 def benchmark_align(spark: SparkSession, tables_dir: str) -> DataFrame:

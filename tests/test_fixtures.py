@@ -89,6 +89,15 @@ def test_quality_and_cleaning(spark):
     assert reasons == {1: "superseded", 3: "superseded", 4: "non_positive", 6: "null_price", 7: "non_positive"}
 
 
+def test_rows_without_dates_meet_in_no_window(spark):
+    rows = [(i, None, "BTC", 1.0) for i in range(500)] + [(500, None, "EUR", 1.0), (501, D(2024, 1, 1), None, 1.0), (502, D(2024, 1, 1), None, 2.0)]
+    rows += [(503, D(2024, 1, 1), "BTC", 1.0), (504, D(2024, 1, 1), "EUR", 1.0), (505, D(2024, 1, 1), "EUR", 1.0)]
+    raw = spark.createDataFrame([(s, d, a, p, "src", dt.datetime(2024, 2, 1)) for s, d, a, p in rows], schemas.RAW_PRICES)
+    assert {r.seq for r in quality.duplicate_rows(raw).collect()} == {*range(500), 501, 502, 504, 505}
+    reasons = {r.seq: r.reason for r in cleaning.rejected_price_rows(raw).collect()}
+    assert reasons == {**{i: "null_date" for i in range(501)}, 501: "superseded", 504: "superseded"}
+
+
 def _calendar_panel(spark):
     series = {
         "BTC": [100, 102, 101, 105, 104, 108, 110, 107, 111, 115],
@@ -100,9 +109,8 @@ def _calendar_panel(spark):
     return spark.createDataFrame(rows, schemas.PANEL)
 
 
-@pytest.mark.parametrize("fast", [False, True])
-def test_mixed_calendars(spark, fast):
-    m = metrics.build_metrics(_calendar_panel(spark), fast_volatility=fast)
+def test_mixed_calendars(spark):
+    m = metrics.build_metrics(_calendar_panel(spark))
     last = {r.asset_symbol: r for r in m.where(F.col("date") == D(2024, 1, 10)).collect()}
     expected = {
         "AAPL": (0.018519, 0.100000, -0.038614, 0.024386, 0.847452),

@@ -1,14 +1,16 @@
-"""Properties: order and partitioning independence, scale invariance, benchmark identity, fast-path accuracy."""
+"""Properties: order and partitioning independence, scale invariance, benchmark identity, accuracy after spikes."""
 
+import datetime as dt
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pricelens import schemas
 from pricelens.operators import cleaning, metrics
 from pricelens.sources.tables import read_table
 from tests.support import compare_rows, data_dir
 
-KEY = ["date", "asset_symbol"]
-
 
 @pytest.fixture(scope="module")
 def panel(spark):
@@ -37,21 +39,22 @@ def test_benchmark_relative_return_is_zero(spark, panel):
     assert corr < 1e-9
 
 
-def test_fast_volatility_within_stated_error(spark, panel):
-    returns = metrics.daily_returns(panel)
-    exact = metrics.rolling_volatility(returns).select(*KEY, *[F.col(f"vol_{n}d").alias(f"e{n}") for n in (30, 90, 365)])
-    fast = metrics.rolling_volatility_fast(returns).select(*KEY, "vol_30d", "vol_90d", "vol_365d")
-    both = exact.join(fast, KEY)
+def test_a_wrong_price_leaves_no_trace_after_its_window(spark):
+    # Made-up prices: a quiet series with one price landed 100 times too large.
+    days, rng = 500, np.random.default_rng(7)
+    quiet = 1.0 + np.cumsum(rng.normal(0, 1e-6, days))
+    quiet[40] *= 100
+    bench = 100 * np.exp(np.cumsum(rng.normal(0, 0.02, days)))
+    start = dt.date(2023, 1, 1)
+    rows = [(start + dt.timedelta(i), s, float(p[i])) for s, p in (("EUR", quiet), ("BTC", bench)) for i in range(days)]
+    got = metrics.build_metrics(spark.createDataFrame(rows, schemas.PANEL)).where("asset_symbol = 'EUR'").orderBy("date").collect()
+    x = np.array([np.nan, *(quiet[1:] / quiet[:-1] - 1)])
+    y = np.array([np.nan, *(bench[1:] / bench[:-1] - 1)])
     for n in (30, 90, 365):
-        e, f = F.col(f"e{n}"), F.col(f"vol_{n}d")
-        row = both.agg(
-            F.count_if(e.isNull() != f.isNull()).alias("nulls"),
-            F.count_if((e == 0) & (f != 0)).alias("zeros"),
-            F.count_if(f < 0).alias("negative"),
-            F.max(F.when(e > 0, F.abs(f - e) / e)).alias("rel"),
-        ).first()
-        assert row.nulls == 0 and row.zeros == 0 and row.negative == 0
-        assert row.rel < 1e-6
+        for i in range(max(5, n // 6), days):
+            frame = slice(max(1, i - n + 1), i + 1)
+            assert got[i][f"vol_{n}d"] == pytest.approx(np.std(x[frame], ddof=1), rel=1e-9)
+            assert got[i][f"corr_btc_{n}d"] == pytest.approx(np.corrcoef(x[frame], y[frame])[0, 1], rel=1e-9, abs=1e-9)
 
 
 def test_constant_series_has_zero_volatility_and_no_correlation(spark, panel):
@@ -61,8 +64,6 @@ def test_constant_series_has_zero_volatility_and_no_correlation(spark, panel):
 
 
 def test_upsert_rerun_changes_only_load_time(spark, scratch_dir):
-    import datetime as dt
-
     from pricelens.warehouse import Warehouse
 
     folder = data_dir("sf0.001")
@@ -83,8 +84,6 @@ def test_upsert_rerun_changes_only_load_time(spark, scratch_dir):
 
 
 def test_daily_run_rerun_changes_only_load_time(spark, scratch_dir):
-    import datetime as dt
-
     from pricelens.plans.daily_run import run_daily
     from pricelens.warehouse import Warehouse
 
