@@ -73,7 +73,7 @@ class _TrailingStats:
         count = F.count(self.cols[0]).over(over)
         fields = [count.alias("count")]
         for i, c in enumerate(self.cols):
-            fields += [f(c).over(over).alias(f"{name}_{c}") for name, f in (("mean", F.avg), ("min", F.min), ("max", F.max))]
+            fields += [f(c).over(over).alias(f"{name}_{c}") for name, f in (("mean", F.avg), ("max", F.max))]
             fields += [(F.covar_pop(c, d).over(over) * count).alias(f"dev_{c}_{d}") for d in self.cols[i:]]
         return F.struct(*fields)
 
@@ -99,9 +99,13 @@ class _TrailingStats:
         return F.coalesce(head[f"dev_{c}_{d}"], zero) + F.coalesce(tail[f"dev_{c}_{d}"], zero) + F.coalesce(between, zero)
 
     def flat(self, c: str) -> Column:
-        """Whether all values in the frame are equal; exact, so that pegged series give exact zeros."""
-        head, tail = F.col(self.head), F.col(self.tail)
-        return F.least(head[f"min_{c}"], tail[f"min_{c}"]) == F.greatest(head[f"max_{c}"], tail[f"max_{c}"])
+        """Whether all values in the frame are equal; exact, so that pegged series give exact zeros.
+
+        Squared deviations of equal values are exactly 0 in each part, so only the parts' values are left to compare.
+        """
+        head, tail, zero = F.col(self.head), F.col(self.tail), F.lit(0.0)
+        still = (F.coalesce(head[f"dev_{c}_{c}"], zero) == 0) & (F.coalesce(tail[f"dev_{c}_{c}"], zero) == 0)
+        return still & F.coalesce(head[f"max_{c}"] == tail[f"max_{c}"], F.lit(True))
 
 
 def _with_trailing_stats(
@@ -247,3 +251,18 @@ def build_metrics(
         *[f"rel_r{n}d" for n in return_windows],
         *segment_cols,
     )
+
+
+def recent_rows(
+    panel: DataFrame,
+    benchmark: str = config.BENCHMARK,
+    windows: Sequence[int] = (*config.RETURN_WINDOWS, *config.RISK_WINDOWS),
+) -> DataFrame:
+    """The rows that the metrics of each asset's last day depend on.
+
+    These are its last rows, one more than the longest window, and the whole
+    benchmark, which sparse assets meet on older dates.
+    """
+    newest_first = Window.partitionBy("asset_symbol").orderBy(F.col("date").desc())
+    needed = (F.col("_back") <= max(windows) + 1) | (F.col("asset_symbol") == F.lit(benchmark))
+    return panel.withColumn("_back", F.row_number().over(newest_first)).where(needed).drop("_back")

@@ -211,7 +211,7 @@ def build_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metrics rows of the single latest date."""
     panel = materialize(_panel(spark, tables_dir))
-    return reports.latest_snapshot(metrics.build_metrics(panel), panel)
+    return reports.latest_snapshot(metrics.build_metrics(metrics.recent_rows(panel)), panel)
 
 
 def latest_valid_per_asset(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,26 +231,28 @@ def best_worst_vs_benchmark(spark: SparkSession, tables_dir: str, out_dir: str |
     return summary
 
 
-def _snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _snapshot(spark: SparkSession, tables_dir: str, measure: str) -> DataFrame:
     # The narrow panel is kept for the latest-date scalar and the metrics; the
-    # snapshot (one row per asset) is kept for a ranking's two passes.
+    # snapshot (one row per asset) is kept for a ranking's two passes.  Only
+    # one measure's columns are selected, so the others are never computed.
     panel = materialize(_panel(spark, tables_dir))
-    return materialize(reports.latest_snapshot(metrics.build_metrics(panel), panel))
+    snapshot = reports.latest_snapshot(metrics.build_metrics(metrics.recent_rows(panel)), panel)
+    return materialize(snapshot.select("date", "asset_symbol", *[c for c in snapshot.columns if c.startswith(measure)]))
 
 
 def volatility_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest snapshot ranked by 30-row volatility."""
-    return reports.volatility_ranking(_snapshot(spark, tables_dir))
+    return reports.volatility_ranking(_snapshot(spark, tables_dir, "vol_"))
 
 
 def correlation_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest snapshot ranked by 30-row benchmark correlation."""
-    return reports.correlation_ranking(_snapshot(spark, tables_dir))
+    return reports.correlation_ranking(_snapshot(spark, tables_dir, "corr_btc_"))
 
 
 def volatility_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the benchmark or the fiat basket was more volatile on the latest day."""
-    return reports.volatility_verdict(_snapshot(spark, tables_dir))
+    return reports.volatility_verdict(_snapshot(spark, tables_dir, "vol_"))
 
 
 # ---------------------------------------------------------------- investments
@@ -315,12 +317,12 @@ def dca_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def volatility_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The volatility verdict as report lines."""
-    return lines.volatility_lines(reports.volatility_verdict(_snapshot(spark, tables_dir)))
+    return lines.volatility_lines(reports.volatility_verdict(_snapshot(spark, tables_dir, "vol_")))
 
 
 def correlation_appendix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest benchmark correlations as report lines."""
-    return lines.correlation_appendix(reports.correlation_ranking(_snapshot(spark, tables_dir)))
+    return lines.correlation_appendix(reports.correlation_ranking(_snapshot(spark, tables_dir, "corr_btc_")))
 
 
 def written_analysis(panel: DataFrame, metrics_df: DataFrame) -> DataFrame:
