@@ -32,11 +32,17 @@ ONE_YEAR_DAYS = 365
 DCA_MONTHLY_AMOUNT = 100.0
 LUMP_SUM_AMOUNT = 1200.0
 
-# Source labels written on normalized rows: chart provider, bars provider, pegged series.
-CHART_SOURCE = "coingecko"
+# Source labels written on normalized rows: chart rows of an unnamed provider, bars provider, pegged series.
+CHART_SOURCE = "chart"
 BARS_SOURCE = "massive"
 PEGGED_SOURCE = "synthetic"
 
+# Findings on landed closes: returns beyond this many standard deviations, runs of equal closes
+# longer than this many rows, and sources whose closes differ by more than this share.
+OUTLIER_DEVIATIONS = 5.0
+STALE_ROWS = 5
+CLOSE_TOLERANCE = 0.01
+
 # Payload kinds: bars responses and chart responses.
 BARS_KINDS = ("stock", "index", "fx")
 CHART_KINDS = ("crypto",)
@@ -66,5 +72,9 @@ HISTORY_RANGE = ("2020-01-01", "2025-12-31")
 RERUN_RANGE = ("2025-10-01", "2025-12-31")
 DAILY_RUN_RANGE = ("2025-01-02", "2025-12-31")
 
+# A trailing daily run covers this many days up to and including its end.
+TRAILING_DAYS = 364
+TRAILING_END = "2025-12-31"
+
 # Backfill history in ranges of this many days.
 BACKFILL_DAYS = 364

@@ -49,8 +49,10 @@ def panel(raw: DataFrame, order_col: str = "seq") -> DataFrame:
     return clean_prices(raw, order_col).select("date", "asset_symbol", "price")
 
 
-def rejected_price_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows (one per seq) that cleaning removes, with the first matching reason.
+def judged_rows(raw: DataFrame, carried: str = "source") -> DataFrame:
+    """Every landed row (one per seq) with its ``copies`` and the first matching reason for its removal.
+
+    ``reason`` is null for rows that cleaning keeps; one more column is ``carried`` along.
 
     Reasons in order: null_date, superseded (a larger seq exists for the same
     key), null_price (null or NaN), non_positive.  One shuffle by key serves
@@ -59,9 +61,9 @@ def rejected_price_rows(raw: DataFrame) -> DataFrame:
     dates would put them all under one key.
     """
     by_key = Window.partitionBy(*KEY)
-    rows = raw.select("seq", "date", "asset_symbol", nan_to_null(F.col("price")).alias("price"), "source")
+    rows = raw.select("seq", "date", "asset_symbol", nan_to_null(F.col("price")).alias("price"), carried)
     dated, undated = (
-        part.groupBy("date", "asset_symbol", "seq").agg(F.first("price").alias("price"), F.first("source").alias("source"))
+        part.groupBy("date", "asset_symbol", "seq").agg(F.first("price").alias("price"), F.first(carried).alias(carried), F.count("*").alias("copies"))
         for part in (rows.where(F.col("date").isNotNull()).repartition(*KEY), rows.where(F.col("date").isNull()))
     )
     dated = dated.withColumn("_max_seq", F.max("seq").over(by_key))
@@ -70,10 +72,12 @@ def rejected_price_rows(raw: DataFrame) -> DataFrame:
         .when(F.col("price").isNull(), F.lit("null_price"))
         .when(F.col("price") <= 0, F.lit("non_positive"))
     )
-    rejected = dated.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("_max_seq")
-    return rejected.unionByName(undated.withColumn("reason", F.lit("null_date"))).select(
-        "seq", "date", "asset_symbol", "price", "source", "reason"
-    )
+    return dated.withColumn("reason", reason).drop("_max_seq").unionByName(undated.withColumn("reason", F.lit("null_date")))
+
+
+def rejected_price_rows(raw: DataFrame) -> DataFrame:
+    """Raw rows (one per seq) that cleaning removes, with the first matching reason."""
+    return judged_rows(raw).where(F.col("reason").isNotNull()).select("seq", "date", "asset_symbol", "price", "source", "reason")
 
 
 def price_revisions(raw: DataFrame) -> DataFrame:

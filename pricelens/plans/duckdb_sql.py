@@ -306,7 +306,7 @@ DCA_VS_LUMP_SUM = "WITH " + _DCA_BTC + "SELECT * FROM dca_btc"
 
 DAILY_CLOSE = """
 SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS date, asset_symbol,
-       arg_max(price, (ts, tick_id)) AS price, 'coingecko' AS source
+       arg_max(price, (ts, tick_id)) AS price, (SELECT min(source) FROM raw_prices WHERE asset_symbol = 'BTC') AS source
 FROM price_ticks WHERE price IS NOT NULL AND NOT isnan(price)
 GROUP BY CAST(ts AT TIME ZONE 'UTC' AS DATE), asset_symbol
 """
@@ -409,7 +409,7 @@ chart_points AS (
 """
 
 CHART_NORMALIZE = "WITH " + _CHART_POINTS + """
-SELECT payload_id, date, symbol AS asset_symbol, price, 'coingecko' AS source FROM (
+SELECT payload_id, date, symbol AS asset_symbol, price, (SELECT min(source) FROM raw_prices WHERE asset_symbol = 'BTC') AS source FROM (
   SELECT *, row_number() OVER (PARTITION BY payload_id, date ORDER BY ms DESC, pos DESC) AS rn
   FROM chart_points WHERE price IS NOT NULL AND date IS NOT NULL
 ) WHERE rn = 1
@@ -613,7 +613,7 @@ pegged AS (
   WHERE lo <= hi
 ),
 landed AS (
-  SELECT date, symbol AS asset_symbol, price, 'coingecko' AS source, payload_id, pos, 0 AS grp FROM chart_kept
+  SELECT date, symbol AS asset_symbol, price, (SELECT min(source) FROM raw_prices WHERE asset_symbol = 'BTC') AS source, payload_id, pos, 0 AS grp FROM chart_kept
   UNION ALL
   SELECT date, 'USD', 1.0, 'synthetic', NULL, NULL, 1 FROM pegged
   UNION ALL
@@ -647,6 +647,112 @@ run_panel AS (
 
 DAILY_PRICE_RUN = "WITH " + _DAILY + "SELECT * FROM metrics"
 
+RETURN_OUTLIERS = "WITH " + _METRICS + """,
+limited AS (SELECT *, lag(vol_30d) OVER (PARTITION BY asset_symbol ORDER BY date) AS trailing_vol FROM metrics)
+SELECT l.date, l.asset_symbol, d.seq, l.price, l.daily_return, l.trailing_vol
+FROM limited l JOIN (SELECT DISTINCT seq, date, asset_symbol FROM dedup WHERE rn = 1) d USING (date, asset_symbol)
+WHERE abs(l.daily_return) > 5 * l.trailing_vol
+"""
+
+# The backup feed, cleaned like the raw layer.
+_FEED = _CLEAN.replace("raw_prices", "feed_closes").replace("dedup", "feed_dedup").replace("clean AS", "feed AS")
+
+STALE_PRICES = "WITH " + _FEED + """,
+steps AS (
+  SELECT *, row_number() OVER (PARTITION BY asset_symbol ORDER BY date)
+          - row_number() OVER (PARTITION BY asset_symbol, price ORDER BY date) AS run
+  FROM feed
+)
+SELECT asset_symbol, min(date) AS first_date, max(date) AS last_date, count(*) AS rows, price
+FROM steps GROUP BY asset_symbol, price, run HAVING count(*) > 5
+"""
+
+CLOSE_RECONCILIATION = "WITH " + _INGEST + "," + _CLEAN + "," + _FEED + """,
+arrived_last AS (
+  SELECT date, asset_symbol, price FROM arrived WHERE date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY date, asset_symbol ORDER BY arrival DESC) = 1
+),
+tick_days AS (""" + DAILY_CLOSE + """),
+closes AS (
+  SELECT date, asset_symbol, c.price AS raw_close, a.price AS payload_close, t.price AS tick_close, f.price AS feed_close
+  FROM clean c
+  FULL JOIN (SELECT * FROM arrived_last WHERE price > 0) a USING (date, asset_symbol)
+  FULL JOIN (SELECT * FROM tick_days WHERE price > 0) t USING (date, asset_symbol)
+  FULL JOIN feed f USING (date, asset_symbol)
+),
+spreads AS (
+  SELECT *, greatest(raw_close, payload_close, tick_close, feed_close)
+          / least(raw_close, payload_close, tick_close, feed_close) - 1 AS spread FROM closes
+)
+SELECT * FROM spreads WHERE spread > 0.01
+"""
+
+LANDING_AUDIT = """
+WITH rows AS (
+  SELECT seq, any_value(date) AS date, any_value(asset_symbol) AS asset_symbol, any_value(price) AS price,
+         any_value(landed_at) AS landed_at, count(*) - 1 AS copies
+  FROM raw_prices GROUP BY seq
+),
+fates AS (
+  SELECT landed_at, copies, CASE
+    WHEN date IS NULL THEN 'null_date'
+    WHEN seq < max(seq) OVER (PARTITION BY date, asset_symbol) THEN 'superseded'
+    WHEN price IS NULL OR isnan(price) THEN 'null_price'
+    WHEN price <= 0 THEN 'non_positive'
+    WHEN asset_symbol NOT IN (SELECT asset_symbol FROM asset_catalog) THEN 'unmapped'
+    ELSE 'stored' END AS fate
+  FROM rows
+)
+SELECT landed_at, count(*) AS landed, CAST(sum(copies) AS BIGINT) AS replays,
+       count(*) FILTER (fate = 'null_date') AS null_date, count(*) FILTER (fate = 'superseded') AS superseded,
+       count(*) FILTER (fate = 'null_price') AS null_price, count(*) FILTER (fate = 'non_positive') AS non_positive,
+       count(*) FILTER (fate = 'unmapped') AS unmapped, count(*) FILTER (fate = 'stored') AS stored
+FROM fates GROUP BY landed_at
+"""
+
+INVESTMENT_BOOK = "WITH " + _ASOF + """,
+open_days AS (
+  SELECT asset_symbol, amount, buy_price, CAST(unnest(generate_series(buy_date, sell_date, INTERVAL 1 DAY)) AS DATE) AS date
+  FROM asof_rows WHERE amount IS NOT NULL AND NOT isnan(amount) AND buy_date <= sell_date
+)
+SELECT o.date, count(*) AS positions, sum(o.amount) AS invested, sum(o.amount * c.price / o.buy_price) AS value
+FROM open_days o ASOF JOIN clean c ON o.asset_symbol = c.asset_symbol AND o.date >= c.date
+GROUP BY o.date
+"""
+
+CLASS_PERFORMANCE = "WITH " + _FACTS + """,
+changes AS (
+  SELECT CAST(year(date) AS INTEGER) AS year, CAST(quarter(date) AS INTEGER) AS quarter, f.asset_symbol, d.asset_type,
+         arg_max(price, date) / arg_min(price, date) - 1 AS change
+  FROM facts f JOIN dim_asset d USING (asset_key) GROUP BY ALL
+)
+SELECT c.year, c.quarter, c.asset_type, count(*) AS assets, avg(c.change) AS mean_return, median(c.change) AS median_return,
+       any_value(b.change) AS btc_return, CAST(sum(CAST(c.change > b.change AS INTEGER)) AS BIGINT) AS beat_btc
+FROM changes c LEFT JOIN changes b ON b.asset_symbol = 'BTC' AND b.year = c.year AND b.quarter = c.quarter
+WHERE c.asset_symbol NOT IN ('BTC', 'USD')
+GROUP BY c.year, c.quarter, c.asset_type
+"""
+
+TRAILING_DAILY_RUN = "WITH full_run AS (" + STORE_METRICS + "), short_run AS (WITH " + _INGEST + "," + _FACTS + """,
+arrived_last AS (
+  SELECT date, asset_symbol, price FROM arrived WHERE date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY date, asset_symbol ORDER BY arrival DESC) = 1
+),
+batch AS (SELECT a.* FROM arrived_last a JOIN dim_asset USING (asset_symbol) WHERE price > 0),
+stored AS (
+  SELECT * FROM batch
+  UNION ALL
+  SELECT date, asset_symbol, price FROM facts f WHERE NOT EXISTS (FROM batch b WHERE b.date = f.date AND b.asset_symbol = f.asset_symbol)
+),
+run_panel AS (SELECT * FROM stored WHERE date BETWEEN DATE '2025-01-02' AND DATE '2025-12-31'),
+""" + _metrics_over("run_panel") + """
+SELECT """ + _DATE_KEY + """ AS date_key, d.asset_key, """ + _MEASURES + """
+FROM metrics m JOIN dim_asset d USING (asset_symbol))
+SELECT * FROM short_run
+UNION ALL
+SELECT * FROM full_run f WHERE NOT EXISTS (FROM short_run s WHERE s.date_key = f.date_key AND s.asset_key = f.asset_key)
+"""
+
 STREAMING_WAREHOUSE_LOAD = "WITH " + _DIM_ASSET + """,
 valid AS (
   SELECT *, row_number() OVER (PARTITION BY date, asset_symbol ORDER BY seq DESC) AS rn
@@ -717,4 +823,11 @@ QUERIES = {
     "relabel_fx": RELABEL_FX,
     "chart_normalize": CHART_NORMALIZE,
     "dropped_bars": DROPPED_BARS,
+    "return_outliers": RETURN_OUTLIERS,
+    "stale_prices": STALE_PRICES,
+    "close_reconciliation": CLOSE_RECONCILIATION,
+    "landing_audit": LANDING_AUDIT,
+    "investment_book": INVESTMENT_BOOK,
+    "class_performance": CLASS_PERFORMANCE,
+    "trailing_daily_run": TRAILING_DAILY_RUN,
 }

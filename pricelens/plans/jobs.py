@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.functions.dates import calendar_attributes as _calendar_attributes
-from pricelens.operators import cleaning, ingest, investments, lines, metrics, quality, reports, ticks
+from pricelens.operators import cleaning, findings, ingest, investments, lines, metrics, quality, reports, ticks
 from pricelens.session import materialize, run_folder
 from pricelens.sources import payloads as payload_parser
 from pricelens.sources import series
 from pricelens.sources.sinks import write_parquet, write_report_csv, write_text_lines
-from pricelens.sources.tables import read_table
+from pricelens.sources.tables import crypto_source, read_table
 from pricelens.operators.reports import horizon_order
 
 
@@ -40,7 +40,7 @@ def bars_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chart_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One closing price per payload and UTC day of the accepted chart payloads."""
-    return payload_parser.chart_rows(_parsed(spark, tables_dir)).drop("pos")
+    return payload_parser.chart_rows(_parsed(spark, tables_dir), crypto_source(spark, tables_dir)).drop("pos")
 
 
 def bars_close_price(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def ingest_payloads(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = out_dir or run_folder(spark, "ingest")
     payloads = read_table(spark, tables_dir, "payloads")
     catalog = read_table(spark, tables_dir, "asset_catalog")
-    batch, parsed = ingest.ingest_payloads(payloads, catalog, with_parsed=True)
+    batch, parsed = ingest.ingest_payloads(payloads, catalog, with_parsed=True, chart_source=crypto_source(spark, tables_dir))
     write_parquet(payload_parser.payload_rejects(parsed), f"{out}/quarantine/payloads")
     bounds = payloads.agg(F.min("range_start"), F.max("range_end")).first()
     path = f"{out}/raw/prices_{bounds[0]}_{bounds[1]}"
@@ -79,7 +79,7 @@ def ingest_payloads(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def daily_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily closes of the intraday tick table."""
-    return ticks.daily_close(read_table(spark, tables_dir, "price_ticks"))
+    return ticks.daily_close(read_table(spark, tables_dir, "price_ticks"), crypto_source(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- quality and cleaning
@@ -150,6 +150,34 @@ def calendar_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _calendar_attributes(_panel(spark, tables_dir).select("date").distinct())
 
 
+def return_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw-layer closes whose return is far outside the asset's recent volatility."""
+    return findings.return_outliers(_raw(spark, tables_dir))
+
+
+def stale_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of identical closes in the backup feed, a sign that it is stuck."""
+    return findings.stale_prices(read_table(spark, tables_dir, "feed_closes"))
+
+
+def close_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which the raw layer, payloads, ticks and the backup feed disagree about a close."""
+    batch, _ = ingest.raw_batch(read_table(spark, tables_dir, "payloads"), read_table(spark, tables_dir, "asset_catalog"))
+    return findings.close_reconciliation(
+        {
+            "raw_close": _panel(spark, tables_dir),
+            "payload_close": cleaning.panel(batch, "arrival_key"),
+            "tick_close": ticks.daily_close(read_table(spark, tables_dir, "price_ticks")).where(cleaning.valid_price()),
+            "feed_close": cleaning.panel(read_table(spark, tables_dir, "feed_closes")),
+        }
+    )
+
+
+def landing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every landed row, per landing run."""
+    return findings.landing_audit(_raw(spark, tables_dir), read_table(spark, tables_dir, "asset_catalog"))
+
+
 # ---------------------------------------------------------------- metrics
 
 
@@ -271,6 +299,11 @@ def investment_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     return investments.investment_value(read_table(spark, tables_dir, "scenarios"), materialize(_panel(spark, tables_dir)))
 
 
+def investment_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All scenarios valued together, day by day."""
+    return investments.investment_book(read_table(spark, tables_dir, "scenarios"), materialize(_panel(spark, tables_dir)))
+
+
 def one_year_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """1,000 invested in each asset one year before the panel's latest day."""
     return investments.one_year_value(materialize(_panel(spark, tables_dir)))

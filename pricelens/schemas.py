@@ -67,6 +67,7 @@ INPUTS = {
     "raw_prices": RAW_PRICES,
     "price_ticks": PRICE_TICKS,
     "scenarios": SCENARIOS,
+    "feed_closes": RAW_PRICES,
 }
 
 # Bars body: only the results array is read; each bar keeps its raw JSON values

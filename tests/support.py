@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("asset_catalog", "payloads", "raw_prices", "price_ticks", "scenarios")
+TABLES = ("asset_catalog", "payloads", "raw_prices", "price_ticks", "scenarios", "feed_closes")
 
 
 def data_dir(name: str) -> str:
