@@ -26,6 +26,12 @@ def test_one_bad_element_stays_one(spark):
     assert [r.price for r in chart_rows(chart).collect()] == [1.0]
 
 
+def test_text_after_the_object_makes_a_body_invalid(spark):
+    good = '{"results":[{"t":86400000,"c":1.5}]}'
+    bars = _parsed(spark, "stock", good, f"{good} ", f"{good} xx", "{} xx", "{}", "[]", good + good)
+    assert _reasons(bars) == [None, None, "invalid_json", "invalid_json", "missing_array", "invalid_json", "invalid_json"]
+
+
 def test_only_number_texts_are_prices(spark):
     texts = ["12", "12d", "1.5f", "-.5", "1e3", "NaN", "n/a", "", None]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(coerce_price(F.col("t")).alias("p")).collect()
