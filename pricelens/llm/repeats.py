@@ -13,6 +13,7 @@ are repeats.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -128,10 +129,19 @@ def repeated_windows(segments: list[bytes], owners: np.ndarray, starts: np.ndarr
     return owner[repeat], start[repeat]
 
 
+def _version(data: bytes) -> int:
+    """What is added to the starts in a text, so that different texts with one id share no place."""
+    return (crc32(data) & 0xFFFFFF) << 31
+
+
 def _sample(buckets: int):
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(i, *stretches(text.encode())) for i, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True)]
+            found = []
+            for i, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
+                data = text.encode()
+                keys, digests, places = stretches(data)
+                found.append((i, keys, digests, places + _version(data) * 256))
             if not found:
                 continue
             keys, digests, places = (np.concatenate([f[k] for f in found]) for k in (1, 2, 3))
@@ -157,6 +167,9 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return
     order = np.lexsort((places, owners, digests, keys))
     keys, digests, owners, places = keys[order], digests[order], owners[order], places[order]
+    # A row that occurs twice has each stretch twice at one place, which is no repeat.
+    once = np.concatenate([[True], (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1]) | (places[1:] != places[:-1])])
+    keys, digests, owners, places = keys[once], digests[once], owners[once], places[once]
     new_key = np.concatenate([[True], keys[1:] != keys[:-1]])
     first = new_key | np.concatenate([[True], digests[1:] != digests[:-1]])
     different = np.bincount(np.cumsum(new_key) - 1, first)[np.cumsum(new_key) - 1]
@@ -173,7 +186,9 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for doc_id, text, wanted in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "wanted")), strict=True):
             data = text.encode()
-            cut = [data[w["start"] : w["start"] + w["windows"] + WINDOW - 1] for w in wanted]
+            version = _version(data)
+            wanted = [w for w in wanted if w["start"] >> 31 == version >> 31]
+            cut = [data[w["start"] - version : w["start"] - version + w["windows"] + WINDOW - 1] for w in wanted]
             yield pa.record_batch(
                 [pa.array([w["key"] for w in wanted], pa.int64()), pa.array([doc_id] * len(cut), pa.int64()), pa.array([w["start"] for w in wanted], pa.int64()), pa.array(cut, pa.binary())],
                 ["key", "doc_id", "start", "segment"],
@@ -212,8 +227,10 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, all_spans = [], []
         for text, runs in zip(batch["text"].to_pylist(), batch["runs"].to_pylist(), strict=True):
             data, spans, parts, done = (text or "").encode(), [], [], 0
-            for run in sorted(runs or (), key=lambda r: r["start"]):
-                start, end = run["start"], min(run["start"] + run["windows"] + WINDOW - 1, len(data))
+            version = _version(data) if runs else 0
+            for run in sorted((r for r in runs or () if r["start"] >> 31 == version >> 31), key=lambda r: r["start"]):
+                start = run["start"] - version
+                end = min(start + run["windows"] + WINDOW - 1, len(data))
                 if spans and start <= spans[-1]["end"]:
                     spans[-1]["end"] = max(end, spans[-1]["end"])
                 elif start < end:
@@ -233,9 +250,10 @@ def remove_repeats(docs: DataFrame, path: str, bucket_bytes: int = BUCKET_BYTES)
     the same one.  Returns one row per input row: ``doc_id``, ``n_bytes`` (of
     the text in UTF-8; 0 for null), ``spans`` (removed byte ranges) and
     ``kept`` (the remaining bytes; cuts may fall inside a character).  Rows
-    without an id stay whole.  Rows that repeat an id count as the same
-    document, so a repeated row does not repeat its twin.  ``path`` is a new
-    folder for intermediate tables.  Other columns are ignored.
+    without an id stay whole.  A row that occurs twice does not repeat its twin:
+    both keep the same bytes.  Different texts with one id are compared like
+    documents of their own, in an order that depends on their content.
+    ``path`` is a new folder for intermediate tables.  Other columns are ignored.
     """
     source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     usable = source.filter(F.col("doc_id").isNotNull() & (F.octet_length("text") >= WINDOW))

@@ -63,3 +63,20 @@ def test_repeats_equal_brute_force(spark, scratch_dir):
     found = remove_repeats(rows, f"{scratch_dir}/a", bucket_bytes=20_000).collect()
     assert {r.doc_id: bytes(r.kept) for r in found} == expected
     assert remove_repeats(rows.limit(0), f"{scratch_dir}/b").count() == 0
+
+
+def test_a_row_that_occurs_twice_does_not_repeat_itself(spark, scratch_dir):
+    draw = random.Random(5)
+    first, second, third = ("".join(draw.choice("abcdefgh ") for _ in range(400)) for _ in range(3))
+    # Id 3 has two different texts.
+    texts = [(1, first), (1, first), (2, second + first), (2, second + first), (3, third), (3, "x" * 50 + third[::-1])]
+    rows = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    found = sorted((r.doc_id, bytes(r.kept).decode()) for r in remove_repeats(rows, f"{scratch_dir}/a").collect())
+    assert found == sorted([(1, first), (1, first), (2, second), (2, second), *texts[4:]])
+
+
+def test_different_texts_with_one_id_lose_only_their_own_repeats(spark, scratch_dir):
+    draw = random.Random(6)
+    shared, own, other = ("".join(draw.choice("abcdefgh ") for _ in range(400)) for _ in range(3))
+    rows = spark.createDataFrame([(1, shared), (2, own), (2, other[:200] + shared + other[200:])], "doc_id long, text string")
+    assert sorted(bytes(r.kept).decode() for r in remove_repeats(rows, f"{scratch_dir}/a").collect()) == sorted([shared, own, other])
