@@ -8,8 +8,9 @@ nothing is shuffled and a document may be of any length.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import reduce
-from operator import or_
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ BOILERPLATE = (
     "powered by",
     "skip to content",
 )
+#: A line is boilerplate if phrases make up more than this share of its words; prose may mention them.
+MAX_PHRASE_PERCENT = 35
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -87,18 +90,28 @@ def _repeated_words(words: Column) -> Column:
     return let(F.transform(words, lambda w: F.xxhash64(w)), runs)
 
 
+def _phrase_words(lower: Column) -> Column:
+    """How many words of a line in lower case belong to boilerplate phrases."""
+    by_length = defaultdict(list)
+    for phrase in BOILERPLATE:
+        by_length[len(phrase.split())].append(phrase)
+    counts = (n * F.regexp_count(lower, F.lit(rf"(?<![\p{{L}}\p{{N}}_])(?:{'|'.join(phrases)})(?![\p{{L}}\p{{N}}_])")) for n, phrases in by_length.items())
+    return reduce(add, counts)
+
+
 def _good_line(line: Column, max_marks: float, min_bars: int) -> Column:
     """Whether a line passes the punctuation, navigation and boilerplate rules; lines without words pass."""
     words = F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+"))
     marked = F.regexp_count(line, F.lit(r"[!-/:-@\[-`{-~]{2,}"))
     bars = _count_of(line, "|»›•")
 
-    def any_phrase(lower: Column) -> Column:
-        return reduce(or_, (lower.contains(phrase) for phrase in BOILERPLATE))
+    def boilerplate(lower: Column) -> Column:
+        # Few lines hold a phrase at all, so only those are searched for whole words.
+        return reduce(or_, (lower.contains(phrase) for phrase in BOILERPLATE)) & (100 * _phrase_words(lower) > MAX_PHRASE_PERCENT * words)
 
     punctuation = (marked >= 3) & (marked > max_marks * words)
     navigation = (bars >= min_bars) & (5 * bars >= words)
-    return ~(punctuation | navigation | let(F.lower(line), any_phrase))
+    return ~(punctuation | navigation | let(F.lower(line), boilerplate))
 
 
 def _judge(source: DataFrame, max_lost: float = 0.4, max_marks: float = 0.3, min_bars: int = 3) -> DataFrame:
@@ -141,7 +154,8 @@ def judge_quality(docs: DataFrame, **limits: float) -> DataFrame:
     The limits are those of the line rules and may be left out (``max_marks``
     0.3, ``min_bars`` 3, ``max_lost`` 0.4).  A line fails if more than ``max_marks`` of its words carry a run of
     punctuation marks (three at least), if it has ``min_bars`` or more menu
-    separators, one for every five words, or if it holds a boilerplate phrase.
+    separators, one for every five words, or if boilerplate phrases make up more
+    than ``MAX_PHRASE_PERCENT`` per cent of its words.
     A document is kept if it passes the base rules (``MIN_WORDS`` words; at
     most ``MAX_REPEATED_PERCENT`` per cent of them in repeated runs) and loses
     at most ``max_lost`` of its characters with the failed lines.

@@ -24,6 +24,15 @@ def test_quality_removes_lines_and_rejects_documents(spark):
     assert sorted((r.doc_id or 0, r.kept) for r in quality.clean_documents(docs).collect()) == [(0, "f"), (1, "a")]
 
 
+def test_prose_may_mention_boilerplate_phrases(spark):
+    prose = f"{PROSE} She read more books than he did, and the mill was powered by the river. {MORE}"
+    furniture = ["Click here", "© 2024 Mill Press. All rights reserved.", "Read more | Privacy policy", "We use cookies. Read our privacy policy and terms of use."]
+    words = ["He spread more butter", "They were empowered by it"]
+    docs = spark.createDataFrame([(1, prose), (2, "\n".join([PROSE, *furniture, MORE, *words]))], "doc_id long, text string")
+    found = {r.doc_id: (r.kept, r.cleaned_text) for r in quality.judge_quality(docs).collect()}
+    assert found == {1: (True, prose), 2: (True, "\n".join([PROSE, MORE, *words]))}
+
+
 def test_shards_are_gapless_and_grow_into_the_new_one(spark, scratch_dir):
     docs = spark.createDataFrame([(i, "x" * i if i % 7 else None) for i in range(500)] + [(None, "a"), (3, "xxx")], "doc_id long, text string")
     found = sharding.write_shuffled_shards(docs, f"{scratch_dir}/a", shards=4, bucket_bytes=5000).withColumn("grown", sharding.shard_of(sharding.F.col("doc_id"), 5, 7)).collect()
