@@ -56,9 +56,19 @@ PATTERNS = {
     "account": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "credential": r"\b(?:A[KS]IA[0-9A-Z]{16}|gh[opsu]_[A-Za-z0-9]{30,}|sk-[A-Za-z0-9]{20,})\b",
 }
+#: Values assigned to names such as token or api_key: quoted ones, and long ones with several digits without quotes.
+_SECRET = re.compile(
+    r"(?:token|secret|passw(?:or)?d|passphrase|pwd|credentials?|(?:api|access|private|auth)[_-]?key)[\w-]*[\"'`]?\]?(?:\s*:\s*\w+)?\s*(?::=|=>|[:=])\s*"
+    r"(?:(?P<quote>[\"'`])(?=[^\s\"'`]{16}|[^\s\"'`]*\d)(?P<quoted>[^\s\"'`]{8,})(?P=quote)|(?P<plain>(?=(?:[A-Za-z+/_=-]*\d){4})[A-Za-z0-9+/_=-]{20,}+)(?![(.\[]))",
+    re.IGNORECASE,
+)
+#: Every name that _SECRET knows holds one of these.
+_SECRET_NAMES = ("token", "secret", "passw", "passphrase", "pwd", "credential", "key")
+_HEX = re.compile(r"(?=.*[a-f])[0-9a-f]+|(?=.*[A-F])[0-9A-F]+")
 _NUMBERS = re.compile("|".join(f"(?P<{k}>{PATTERNS[k]})" for k in ("ip", "id_number", "card", "phone")))
 _EMAIL = re.compile(PATTERNS["email"])
 _CODES = re.compile("|".join(f"(?P<{k}>{PATTERNS[k]})" for k in ("account", "credential")))
+_CREDENTIAL = re.compile(PATTERNS["credential"])
 _CAPITALS = re.compile(r"\b[^\W\d_a-zà-ÿа-я][^\W\d_]*\.?(?:[ ][^\W\d_a-zà-ÿа-я][^\W\d_]+)+")
 
 _DIGIT = re.compile(r"[0-9]")
@@ -157,8 +167,19 @@ class Surrogates:
             return names[self.permute(kind + names[0], (names.index(value),), (len(names),))[0]]
         if kind in ("given_name", "surname"):
             return self._text(kind, value, group=lambda x: x in _NAMES_OF)
+        if kind == "credential" and not _CREDENTIAL.match(value):
+            return self._secret(value)
         return self._text(kind, value, keep=4)
 
+    def _secret(self, value: str) -> str:
+        """A secret without a known prefix moves whole; hexadecimal digits stay such."""
+        if not _HEX.fullmatch(value):
+            return self._text("secret", value)
+        # With a letter at least, so that the new value is recognisably hexadecimal, too.
+        numbers = self.permute("hex", tuple(int(c, 16) for c in value), (16,) * len(value), lambda x: max(x) > 9)
+        new = "".join(f"{n:x}" for n in numbers)
+        return new if value == value.lower() else new.upper()
+
     def _people(self, text: str) -> list[tuple[int, int, str, str]]:
         found, surnames = [], set()
         for run in _CAPITALS.finditer(text):
@@ -183,7 +204,10 @@ class Surrogates:
     def rewrite(self, text: str) -> tuple[str, list[dict]]:
         """The text with surrogates, and the kind, place in the new text and surrogate of each."""
         patterns = (_NUMBERS, _CODES) if _DIGIT.search(text) else ()
-        found = [(m.start(), m.end(), m.lastgroup, m[0]) for pattern in patterns for m in pattern.finditer(text)]
+        lower = text.lower()
+        secrets = _SECRET.finditer(text) if any(name in lower for name in _SECRET_NAMES) else ()
+        found = [(*m.span(k), "credential", m[k]) for m in secrets for k in ("quoted", "plain") if m[k]]
+        found += [(m.start(), m.end(), m.lastgroup, m[0]) for pattern in patterns for m in pattern.finditer(text)]
         if "@" in text:
             found += [(m.start(), m.end(), "email", m[0]) for m in _EMAIL.finditer(text)]
         found += self._people(text)

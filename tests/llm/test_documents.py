@@ -72,6 +72,26 @@ def test_surrogates_keep_form_and_identity(spark):
     assert not any(x in found[1] for x in ("Smith", "john", "6291", "4111 1111", "8.8.8.8"))
 
 
+def test_assigned_secrets_get_surrogates():
+    # Invented secrets.
+    keyed = surrogates.Surrogates("key")
+    digits = "9233a8ecf7c5b09fe4b6b82bc439e9329b10c2d7"
+    for before, secret, after in [
+        ('token = "', digits, '"'),
+        ('TOKEN = "', digits.upper(), '"##'),
+        ("{'api_key': '", "Zq8-xPlmn_wTr55v", "'}"),
+        ("db_password: str = '", "violet-otter-jumps", "'"),
+        ("export API_KEY=", "k3J9fQ2mX7bR1tLw8ZpV", "\n"),
+    ]:
+        new, entities = keyed.rewrite(before + secret + after)
+        found = new[len(before) : len(new) - len(after)]
+        assert new == before + found + after and [e["kind"] for e in entities] == ["credential"]
+        assert len(found) == len(secret) and found != secret and found[:8] != secret[:8]
+    assert re.fullmatch("[0-9a-f]{40}", keyed.rewrite(f'token = "{digits}"')[0][9:-1])
+    for code in ('token = "<unk>"', "token = read_token(path)", 'secret = "none"', "The secret: nobody knew."):
+        assert keyed.rewrite(code) == (code, [])
+
+
 def test_toxicity_learns_insults_but_not_group_names():
     # Insults are made-up words, and one group is named more often in abuse.
     draw = np.random.default_rng(0)
