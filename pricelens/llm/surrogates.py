@@ -47,12 +47,26 @@ GIVEN_NAMES = (
 #: Forms of address after which a capitalised word is a surname or given name.
 HONORIFICS = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra Господин Госпожа".split()
 
+#: What may stand between two digits of a phone number, as in +44 (0)20 7946-0958.
+_GAP = r"\)?[ \u00a0./-]?\(?"
+
+#: Phone numbers of 8 to 15 digits with a country code; with a leading 0, unless they are dates; and those of other lengths of groups.
+_PHONES = (
+    rf"(?<!\d)\+1(?:{_GAP}\d){{10}}(?!\d)",
+    rf"(?:(?<!\d)\+|(?<![\w.,+-])00)[1-9](?:{_GAP}\d){{7,14}}(?![\d:])",
+    rf"(?<![\w.,+-])(?<!\d[:/])(?!\d\d[ ./-]\d\d?[ ./-](?:19|20)\d\d(?!\d))\(?0[1-9](?:{_GAP}\d){{6,13}}(?![\w:])",
+    r"(?<![\w.,+-])[6-9]\d(?:\d[ .-]\d\d|[ .-]\d{3})[ .-]\d\d[ .-]\d\d(?![ .-]?\d)",
+    r"(?<![\d.,])(?:\(\d{2,4}\)[ .-]?|\d{3,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d)",
+)
+#: Country codes of one and two digits; all others have three.
+_SHORT_CODES = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]")
+
 PATTERNS = {
     "email": r"[^\s@<>()\[\],;:\"'|]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "id_number": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "card": r"(?<![\d.,])\d(?:[ -]?\d){12,18}(?![\d])",
-    "phone": r"(?<![\d.,])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d)|(?<!\d)\+\d{8,15}(?!\d)",
+    "card": r"(?<![\d.,])(?!00[1-9](?:[ -]?\d){7,12}(?![ -]?\d))\d(?:[ -]?\d){12,18}(?![\d])",
+    "phone": "|".join(_PHONES),
     "account": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "credential": r"\b(?:A[KS]IA[0-9A-Z]{16}|gh[opsu]_[A-Za-z0-9]{30,}|sk-[A-Za-z0-9]{20,})\b",
 }
@@ -157,9 +171,15 @@ class Surrogates:
             labels = domain.split(".")
             return f"{self._text(kind, local)}@{'.'.join([*(self._text('host', x) for x in labels[:-1]), labels[-1]])}"
         if kind == "phone":
-            # The country code stays, so a number has one surrogate with and without it.
+            # What precedes the area code stays, so a number has one surrogate with and without its country code.
             digits = [i for i, c in enumerate(value) if c.isdigit()]
-            return self._text(kind, value, keep=digits[max(0, len(digits) - 10)])
+            number, at = "".join(value[i] for i in digits), 0
+            if "+" in value or number.startswith("00"):
+                at = 0 if "+" in value else 2
+                code = _SHORT_CODES.match(number, at)
+                at = code.end() if code else at + 3
+            keep = digits[at + (number[at] == "0")]
+            return self._text(kind, value, keep, lambda x: x[keep] == "0")
         if kind == "card":
             return self._text(kind, value, group=has_valid_checksum)
         if kind == "given_name" and value in _NAMES_OF:

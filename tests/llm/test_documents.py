@@ -92,6 +92,29 @@ def test_assigned_secrets_get_surrogates():
         assert keyed.rewrite(code) == (code, [])
 
 
+def test_phone_numbers_of_each_language():
+    # Invented numbers, each in several forms.
+    keyed = surrogates.Surrogates("key")
+    for forms in [
+        ("+1 (476) 555-6291", "476-555-6291"),
+        ("+44 20 7946 0958", "+44 (0)20 7946 0958", "020 7946 0958", "0044 20 7946 0958"),
+        ("+49 30 1234567", "030 1234567", "030/1234567", "(030) 1234567", "+49301234567"),
+        ("+33 1 23 45 67 89", "01 23 45 67 89", "01.23.45.67.89", "0123456789"),
+        ("+34 612 34 56 78", "612 34 56 78", "612 345 678"),
+    ]:
+        subscribers = set()
+        for form in forms:
+            new, entities = keyed.rewrite(f"Tel: {form}, or write.")
+            assert [(e["kind"], e["start"]) for e in entities] == [("phone", 5)], form
+            found = entities[0]["surrogate"]
+            assert new == f"Tel: {found}, or write." and re.sub(r"\d", "0", found) == re.sub(r"\d", "0", form)
+            assert found[:3] == form[:3] or form[0] not in "+"
+            subscribers.add(re.sub(r"\D", "", found)[-8:])
+        assert len(subscribers) == 1 and subscribers != {re.sub(r"\D", "", forms[0])[-8:]}
+    for text in ("On 01.02.2024 at 03:04", "2024-01-02 03:04:05", "05/06/2023", "0.12345678", "Jan 02 2024 03:04"):
+        assert keyed.rewrite(text) == (text, [])
+
+
 def test_toxicity_learns_insults_but_not_group_names():
     # Insults are made-up words, and one group is named more often in abuse.
     draw = np.random.default_rng(0)
