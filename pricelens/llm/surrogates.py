@@ -201,7 +201,7 @@ class Surrogates:
         return new if value == value.lower() else new.upper()
 
     def _people(self, text: str) -> list[tuple[int, int, str, str]]:
-        found, surnames = [], set()
+        found, names = [], {}
         for run in _CAPITALS.finditer(text):
             words = [(m.start() + run.start(), m[0]) for m in re.finditer(r"[^\s.]+", run[0])]
             k = 0
@@ -210,15 +210,16 @@ class Surrogates:
                 k += titled
                 if k < len(words) and words[k][1] in _NAMES_OF and (titled or k + 1 < len(words)):
                     found.append((*words[k], "given_name"))
+                    names.setdefault(words[k][1], "given_name")
                     k += 1
                     titled = True
                 if titled and k < len(words):
                     found.append((*words[k], "surname"))
-                    surnames.add(words[k][1])
+                    names.setdefault(words[k][1], "surname")
                 k += 1
         taken = {at for at, *_ in found}
-        for name in surnames:  # later mentions by surname alone
-            found += [(m.start(), name, "surname") for m in re.finditer(rf"\b{re.escape(name)}\b", text) if m.start() not in taken]
+        for name, kind in names.items():  # other mentions by one name alone
+            found += [(m.start(), name, kind) for m in re.finditer(rf"\b{re.escape(name)}\b", text) if m.start() not in taken]
         return [(at, at + len(word), kind, word) for at, word, kind in found]
 
     def rewrite(self, text: str) -> tuple[str, list[dict]]:

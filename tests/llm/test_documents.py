@@ -115,6 +115,14 @@ def test_phone_numbers_of_each_language():
         assert keyed.rewrite(text) == (text, [])
 
 
+def test_one_person_keeps_one_surrogate():
+    # Invented people.
+    new, entities = surrogates.Surrogates("key").rewrite("Mary Smith came. Then Mary left, and Smith's dog with her. Anna stayed.")
+    found = re.fullmatch(r"(\w+) (\w+) came\. Then (\w+) left, and (\w+)'s dog with her\. Anna stayed\.", new)
+    assert found and found[1] == found[3] != "Mary" and found[2] == found[4] != "Smith"
+    assert [e["kind"] for e in entities] == ["given_name", "surname", "given_name", "surname"]
+
+
 def test_toxicity_learns_insults_but_not_group_names():
     # Insults are made-up words, and one group is named more often in abuse.
     draw = np.random.default_rng(0)
