@@ -83,18 +83,15 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     damaged length field.
     """
     magic = len(MAGIC)
-    chunks = (
-        spark.read.option("lineSep", MAGIC)
-        .text(path)
-        .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"), F.col("value"))
-    )
+    # Splits may differ from one scan to the next, so scans know a chunk by its content only.
+    chunks = spark.read.option("lineSep", MAGIC).text(path).select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value", F.unhex(F.sha2("value", 256)).alias("content"))
     # A chunk is what follows a magic line, up to the next; the first chunk of a file is what precedes any.
     head = F.substring_index("value", RECORD_END, 1)
     length = F.try_element_at(F.regexp_extract_all(head, F.lit(r"(?im)^Content-Length:\s*(\d{1,18})\s*$"), 1), F.lit(1)).cast("long")
-    sized = chunks.select("file", "block", "row", F.octet_length("value").cast("long").alias("bytes"), (F.octet_length(head) + length + magic + 2 * len(RECORD_END)).alias("span"))
+    sized = chunks.select("file", "block", F.monotonically_increasing_id().alias("row"), "content", F.octet_length("value").cast("long").alias("bytes"), (F.octet_length(head) + length + magic + 2 * len(RECORD_END)).alias("span"))
     in_file = Window.partitionBy("file").orderBy("block", "row")
     before = F.sum(F.col("bytes") + magic).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
-    placed = write_and_read(sized.select("file", "block", "row", (before - magic).alias("offset"), "span"), run_folder(spark, "warc-offsets"))
+    placed = write_and_read(sized.select("file", "content", (before - magic).alias("offset"), "span"), run_folder(spark, "warc-offsets"))
     records = (
         placed.filter("span is not null and offset is not null")
         .select("file", "offset", (F.col("offset") + F.col("span")).alias("successor"))
@@ -104,17 +101,21 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     )
     # Chunks that start inside a payload belong to the record before them.
     start = F.last(F.when(F.col("true_record"), F.col("offset")), ignorenulls=True).over(Window.partitionBy("file").orderBy("offset"))
-    owned = placed.join(records, ["file", "offset"], "left").select("file", "block", "row", "offset", start.alias("start"))
+    owned = placed.join(records, ["file", "offset"], "left").select("file", "content", "offset", start.alias("start"))
     # Most chunks are whole records; only the others meet each other, or are no part of any record.
     pieces = F.count("*").over(Window.partitionBy("file", "start"))
-    special = write_and_read(owned.withColumn("pieces", pieces).filter("start is null or pieces > 1"), run_folder(spark, "warc-pieces"))
-    parts = chunks.join(sized_broadcast(special), ["file", "block", "row"], "left")
+    owned = write_and_read(owned.withColumn("whole", F.col("start").isNotNull() & (pieces == 1)), run_folder(spark, "warc-pieces"))
+    special = sized_broadcast(owned.filter("not whole").select("content").distinct())
+    # A chunk that is a whole record here and a piece there goes to both places.
+    values = chunks.join(special, "content", "left_semi").groupBy("content").agg(F.first("value").alias("value"))
     joined = (
-        parts.filter("start is not null")
+        owned.filter("start is not null")
+        .join(special, "content", "left_semi")
+        .join(values, "content")
         .groupBy("file", "start")
         .agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("offset", "value"))), lambda x: x["value"]), MAGIC).alias("value"))
     )
-    records = parts.filter("pieces is null").select("file", "value").unionByName(joined.select("file", "value"))
+    records = chunks.join(special, "content", "left_anti").select("file", "value").unionByName(joined.select("file", "value"))
     body_at = F.octet_length(head) + len(RECORD_END) + 1
     body = F.expr("cast(value as binary)")
     return records.select(

@@ -147,3 +147,22 @@ def test_archives_round_trip(spark, scratch_dir):
     found = {warc_id: (kind, zlib.crc32(data)) for warc_id, kind, data in warc.read_archive(spark, f"{scratch_dir}/a").select(warc.header("WARC-Record-ID"), warc.header("WARC-Type"), "payload").collect()}
     copies = {3, 4}
     assert found == {f"<urn:page:{i or ''}>": ("revisit", 0) if i in copies else ("response", zlib.crc32((html or "").encode())) for i, _, html in pages}
+
+
+def test_archives_are_read_whole_when_splits_change(spark, scratch_dir):
+    record = "WARC/1.0\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
+    pages = {i: f"{i} {'text ' * 50}" + record * (i % 3) for i in range(40)}
+    warc.write_archive(spark.createDataFrame([(i, "u", html) for i, html in pages.items()], "page_id long, url string, html string").repartition(2), f"{scratch_dir}/a")
+    # A record that equals one inside a payload.
+    with open(f"{scratch_dir}/a/single.warc", "w", newline="") as f:
+        f.write(record)
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    try:
+        spark.conf.set(size, "3000b")
+        records = warc.read_archive(spark, f"{scratch_dir}/a")
+        spark.conf.set(size, "1100b")
+        found = sorted(bytes(r.payload).decode() for r in records.select("payload").collect())
+    finally:
+        spark.conf.set(size, before)
+    assert found == sorted([*pages.values(), "hello"])
