@@ -257,9 +257,22 @@ def group_near_duplicates(docs: DataFrame, path: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, path: str) -> DataFrame:
-    """One document of each near-duplicate group, with all its columns."""
-    dropped = group_near_duplicates(docs, path).filter("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of each near-duplicate group, with all its columns.
+
+    The row with the smallest ``doc_id`` stays; rows without an id come last.
+    Rows that repeat an id or have none are compared like all others.
+    """
+    n_rows, n_ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if n_rows == n_ids:
+        dropped = group_near_duplicates(docs, path).filter("not kept").select("doc_id")
+        return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    # Another scan could number the rows differently, so they are stored with their numbers.
+    numbered = write_and_read(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), f"{path}/rows")
+    groups = group_near_duplicates(numbered.select(F.col("row").alias("doc_id"), "doc.text"), path).select(F.col("doc_id").alias("row"), "component_id")
+    ids = numbered.select("row", F.col("doc.doc_id").alias("doc_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "row"))
+    kept = groups.join(ids, "row").groupBy("component_id").agg(first.alias("first")).select("first.row")
+    return numbered.join(kept, "row", "left_semi").select("doc.*")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,6 +46,15 @@ def test_no_documents_and_no_ids(spark, scratch_dir):
     assert group_near_duplicates(rows.limit(0), f"{scratch_dir}/b").count() == 0
 
 
+def test_one_row_of_each_group_stays_without_unique_ids(spark, scratch_dir):
+    one, two, three = "a b c d e f", "g h i j k l", "m n o p q r"
+    texts = [(None, one), (7, one), (7, one), (9, one), (None, two), (None, two), (7, three), (8, None)]
+    rows = spark.createDataFrame([(i, t, "x") for i, t in texts], "doc_id long, text string, source string").repartition(3)
+    kept = drop_near_duplicates(rows, f"{scratch_dir}/a")
+    assert kept.columns == rows.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(7, one, "x"), (None, two, "x"), (7, three, "x"), (8, None, "x")], key=str)
+
+
 def test_repeats_equal_brute_force(spark, scratch_dir):
     draw = random.Random(4)
     parts = ["".join(draw.choice("abcdé ") for _ in range(n)) for n in (20, 99, 100, 101, 170, 400)] + ["a" * 150, "ab" * 90, "abc" * 200]
