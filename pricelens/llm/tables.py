@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,3 +39,16 @@ def write_and_read(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` as Parquet in a new folder and read it back, so it is computed once."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def finite_vectors(embeddings: DataFrame, *others: str) -> DataFrame:
+    """``vec_id``, ``embedding`` (doubles) and ``others`` of the rows whose vector holds finite numbers only."""
+    vectors = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), *others)
+    # A null or NaN entry, and no finite one, fails the comparison.
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    return vectors.filter((F.size("embedding") > 0) & finite)
+
+
+def vector_matrix(column: pa.Array) -> np.ndarray:
+    """The vectors of an Arrow list column, all of one length, as the rows of a matrix."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
