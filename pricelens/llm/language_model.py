@@ -15,12 +15,12 @@ Parts take these totals from the previous round, as parallel samplers do.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ from pricelens.session import run_folder
 CONTEXTS = 1 << 16
 
 #: Seatings whose probabilities are averaged, sweeps before the first, and sweeps from one to the next.
-SEATINGS, BURN_IN, BETWEEN = 4, 3, 2
+SEATINGS, BURN_IN, BETWEEN = 4, 2, 1
 
 #: Strength of each restaurant's parent; discounts come from the counts.
 CONTEXT_STRENGTH, SHARED_STRENGTH = 5.0, 1.0
@@ -41,7 +41,7 @@ CONTEXT_STRENGTH, SHARED_STRENGTH = 5.0, 1.0
 SEATED = 32
 
 #: Bytes of text that make up one part, and one chunk of documents.
-PART_BYTES, CHUNK_BYTES = 48 << 20, 32 << 20
+PART_BYTES, CHUNK_BYTES = 32 << 20, 24 << 20
 _CHUNK_DOCS = 1 << 14
 
 #: Word counts of a part that are merged in one step.
@@ -51,39 +51,36 @@ _MERGED_CHUNKS = 512
 _END = b" "
 
 
-def tokens_of(text: str | None) -> list[bytes]:
-    """Words with A-Z as a-z, and the end."""
-    words = (text or "").encode().lower().split()
-    words.append(_END)
-    return words
-
-
 # ------------------------------------------------------------ tokens in parts
 
 
 def _by_word(texts: pa.Array, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All tokens in order of part, word and context.
+    """All tokens in order of part, word and context: words with A-Z as a-z, and an end for each text.
 
     Returns the distinct word hashes in that order, their parts, and for each
     token the place of its word, its context and the place of its text.
     """
-    known: dict[bytes, int] = defaultdict()
-    known.default_factory = known.__len__
-    end = known[_END]
-    ids, sizes = [], []
-    for text in texts:
-        words = tokens_of(text.as_py())
-        ids.append(np.fromiter(map(known.__getitem__, words), np.int64, len(words)))
-        sizes.append(len(words))
-    word = np.concatenate(ids)
-    before = np.concatenate([[end], word[:-1]])  # a text's first word follows the end of another
-    hashes = np.fromiter(map(xxh3_64_intdigest, known), np.uint64, len(known))
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    of_text = pc.list_parent_indices(split).to_numpy()
+    encoded = split.flatten().dictionary_encode()
+    known = encoded.dictionary.cast(pa.binary()).to_pylist()
+    ids = encoded.indices.to_numpy()
+    if b"" in known:  # spaces around a text
+        empty = known.index(b"")
+        del known[empty]
+        filled = ids != empty
+        ids, of_text = ids[filled] - (ids[filled] > empty), of_text[filled]
+    # Every text's words are followed by the end.
+    word = np.full(len(ids) + len(texts), len(known), np.int32)
+    word[np.arange(len(ids)) + of_text] = ids
+    text = np.repeat(np.arange(len(texts)), np.bincount(of_text, minlength=len(texts)) + 1)
+    hashes = np.fromiter(map(xxh3_64_intdigest, [*known, _END]), np.uint64, len(known) + 1)
+    before = np.concatenate([word[-1:], word[:-1]])  # a text's first word follows the end of another
     part = (hashes % np.uint64(parts)).astype(np.int64)
     order = np.lexsort((hashes, part))
     place = np.empty_like(order)
     place[order] = np.arange(len(order))
     contexts = (hashes >> np.uint64(48)).astype(np.int64)
-    text = np.repeat(np.arange(len(sizes)), sizes)
     keys = np.sort((place[word] << 30) | (contexts[before] << 14) | text)
     return hashes[order], part[order], keys >> 30, keys >> 14 & 0xFFFF, keys & 0x3FFF
 
