@@ -15,7 +15,7 @@ Parts take these totals from the previous round, as parallel samplers do.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -38,10 +38,10 @@ SEATINGS, BURN_IN, BETWEEN = 4, 2, 1
 CONTEXT_STRENGTH, SHARED_STRENGTH = 5.0, 1.0
 
 #: Words with more customers in a restaurant take the expected number of tables instead of seats: it hardly varies there.
-SEATED = 32
+SEATED = 16
 
 #: Bytes of text that make up one part, and one chunk of documents.
-PART_BYTES, CHUNK_BYTES = 32 << 20, 24 << 20
+PART_BYTES, CHUNK_BYTES = 16 << 20, 12 << 20
 _CHUNK_DOCS = 1 << 14
 
 #: Word counts of a part that are merged in one step.
@@ -54,17 +54,18 @@ _END = b" "
 # ------------------------------------------------------------ tokens in parts
 
 
-def _by_word(texts: pa.Array, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _by_word(texts: pa.Array, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """All tokens in order of part, word and context: words with A-Z as a-z, and an end for each text.
 
     Returns the distinct word hashes in that order, their parts, and for each
-    token the place of its word, its context and the place of its text.
+    token its pair (place of the word, then 16 bits of context) and the place of its text.
     """
     split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
-    of_text = pc.list_parent_indices(split).to_numpy()
+    of_text = pc.list_parent_indices(split).to_numpy().astype(np.int32)
     encoded = split.flatten().dictionary_encode()
     known = encoded.dictionary.cast(pa.binary()).to_pylist()
     ids = encoded.indices.to_numpy()
+    del split, encoded
     if b"" in known:  # spaces around a text
         empty = known.index(b"")
         del known[empty]
@@ -72,17 +73,23 @@ def _by_word(texts: pa.Array, parts: int) -> tuple[np.ndarray, np.ndarray, np.nd
         ids, of_text = ids[filled] - (ids[filled] > empty), of_text[filled]
     # Every text's words are followed by the end.
     word = np.full(len(ids) + len(texts), len(known), np.int32)
-    word[np.arange(len(ids)) + of_text] = ids
-    text = np.repeat(np.arange(len(texts)), np.bincount(of_text, minlength=len(texts)) + 1)
+    word[np.arange(len(ids), dtype=np.int32) + of_text] = ids
+    text = np.repeat(np.arange(len(texts), dtype=np.int32), np.bincount(of_text, minlength=len(texts)) + 1)
     hashes = np.fromiter(map(xxh3_64_intdigest, [*known, _END]), np.uint64, len(known) + 1)
-    before = np.concatenate([word[-1:], word[:-1]])  # a text's first word follows the end of another
     part = (hashes % np.uint64(parts)).astype(np.int64)
     order = np.lexsort((hashes, part))
     place = np.empty_like(order)
     place[order] = np.arange(len(order))
-    contexts = (hashes >> np.uint64(48)).astype(np.int64)
-    keys = np.sort((place[word] << 30) | (contexts[before] << 14) | text)
-    return hashes[order], part[order], keys >> 30, keys >> 14 & 0xFFFF, keys & 0x3FFF
+    # In one number: place of the word, context (a text's first word follows the end of another), text.
+    keys = place[word]
+    keys <<= 16
+    keys |= (hashes >> np.uint64(48)).astype(np.int64)[np.roll(word, 1)]
+    keys <<= 14
+    keys |= text
+    keys.sort()
+    text = (keys & 0x3FFF).astype(np.int32)
+    keys >>= 14
+    return hashes[order], part[order], keys, text
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,6 +109,20 @@ def _runs(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, np.int64)
 
 
+def _numbered(values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, all below ``size``, and where each one stands among them."""
+    if len(values) < size // 8:
+        return np.unique(values, return_inverse=True)
+    seen = np.zeros(size, bool)
+    seen[values] = True
+    return np.flatnonzero(seen), (np.cumsum(seen) - 1)[values]
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows one by one, because each holds large arrays."""
+    return (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(batch.num_rows))
+
+
 def _binary(values: np.ndarray, kind: type) -> bytes:
     return values.astype(kind).tobytes()
 
@@ -130,10 +151,13 @@ def _read_counts(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
 
 def _merge_counts(rows: pa.Table) -> pa.Table:
     """One row with the counts of all ``rows`` of a part."""
-    read = [_read_counts(r) for r in rows.select(["words", "sizes", "contexts", "counts"]).to_pylist()]
-    words = np.unique(np.concatenate([r[0] for r in read]))
-    keys = np.concatenate([np.searchsorted(words, r[0])[r[1]] << 16 | r[2] for r in read])
-    counts = np.concatenate([r[3] for r in read])
+    words = np.unique(np.concatenate([np.frombuffer(w.as_buffer(), np.uint64) for w in rows["words"]]))
+    keys, counts = [], []
+    for row in _rows(rows.to_batches()):
+        own, word, contexts, n = _read_counts(row)
+        keys.append(np.searchsorted(words, own)[word] << 16 | contexts)
+        counts.append(n)
+    keys, counts = np.concatenate(keys), np.concatenate(counts)
     order = np.argsort(keys, kind="stable")
     keys, counts = keys[order], counts[order]
     starts = _runs(keys)
@@ -153,14 +177,14 @@ def count_pairs(docs: DataFrame, parts: int, n_bytes: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(_chunks(batches)):
-            words, part, word, contexts, _ = _by_word(batch["text"], parts)
-            starts = _runs(word << 16 | contexts)
-            counts = np.diff(np.append(starts, len(word)))
-            word, contexts = word[starts], contexts[starts]
+            words, part, pairs, _ = _by_word(batch["text"], parts)
+            starts = _runs(pairs)
+            counts = np.diff(np.append(starts, len(pairs)))
+            word, contexts = pairs[starts] >> 16, pairs[starts] & 0xFFFF
             edges = np.append(_runs(part), len(part))
             for a, b in zip(edges, edges[1:]):
-                pairs = slice(*np.searchsorted(word, [a, b]))
-                row = _count_row(int(part[a]), number, words[a:b], word[pairs] - a, contexts[pairs], counts[pairs])
+                own = slice(*np.searchsorted(word, [a, b]))
+                row = _count_row(int(part[a]), number, words[a:b], word[own] - a, contexts[own], counts[own])
                 yield pa.RecordBatch.from_pylist([row], _schema(_COUNTS))
 
     counted = docs.mapInArrow(count, _COUNTS)
@@ -194,25 +218,23 @@ class Seating:
         bounds = np.searchsorted(number[order], np.arange(2, SEATED + 2))
         self.dishes = {n: order[a:b] for n, a, b in zip(range(2, SEATED + 1), bounds, bounds[1:]) if a < b}
         self.crowded = order[bounds[-1] :]
+        #: For each number of customers, the sizes of its dishes' tables (a column for each dish).
         self.sizes: dict[int, np.ndarray] = {}
 
     def _sit(self, sizes: np.ndarray, opening: np.ndarray) -> None:
         """Seat one more customer of each dish: at a table by its size less the discount, or at a new one."""
-        reach = np.where(sizes > 0, sizes - np.float32(self.discount), np.float32(0)).cumsum(axis=1)
-        drawn = self.random.random(len(sizes), np.float32) * (reach[:, -1] + opening)
-        table = (reach <= drawn[:, None]).sum(axis=1)
-        new = np.flatnonzero(table == sizes.shape[1])
-        table[new] = (sizes[new] == 0).argmax(axis=1)
-        sizes[np.arange(len(sizes)), table] += 1
-
-    def _leave(self, sizes: np.ndarray, n: int) -> None:
-        """Any one of the ``n`` customers of each dish gets up."""
-        drawn = self.random.random(len(sizes), np.float32) * n
-        table = np.minimum((sizes.cumsum(axis=1) <= drawn[:, None]).sum(axis=1), n - 1)
-        rows = np.arange(len(sizes))
-        empty = sizes[rows, table] == 0  # rounding can pass the last table
-        table[empty] = sizes[empty].argmax(axis=1)
-        sizes[rows, table] -= 1
+        reach = np.where(sizes > 0, sizes - np.float32(self.discount), np.float32(0)).cumsum(axis=0)
+        drawn = self.random.random(sizes.shape[1], np.float32) * (reach[-1] + opening)
+        table = (reach <= drawn).sum(axis=0)
+        new = np.flatnonzero(table == len(sizes))
+        table[new] = (sizes[:, new] == 0).argmax(axis=0)
+        sizes[table, np.arange(sizes.shape[1])] += 1
+
+    def _leave(self, sizes: np.ndarray) -> None:
+        """Any one of the customers of each dish gets up."""
+        reach = sizes.cumsum(axis=0)
+        table = (reach <= np.floor(self.random.random(sizes.shape[1], np.float32) * len(sizes))).sum(axis=0)
+        sizes[table, np.arange(sizes.shape[1])] -= 1
 
     def sweep(self, opening: np.ndarray) -> np.ndarray:
         """Seat as many customers anew as each dish has; returns its number of tables."""
@@ -221,13 +243,13 @@ class Seating:
             weight = opening[dishes].astype(np.float32)
             sizes = self.sizes.get(n)
             if sizes is None:
-                sizes = self.sizes[n] = np.zeros((len(dishes), n), np.float32)
+                sizes = self.sizes[n] = np.zeros((n, len(dishes)), np.float32)
                 for _ in range(n):
                     self._sit(sizes, weight)
             for _ in range(n):
-                self._leave(sizes, n)
+                self._leave(sizes)
                 self._sit(sizes, weight)
-            tables[dishes] = (sizes > 0).sum(axis=1)
+            tables[dishes] = (sizes > 0).sum(axis=0)
         if len(self.crowded):
             expected = expected_tables(self.customers[self.crowded].astype(float), opening[self.crowded], self.discount)
             # Rounded up or down at random, so that sums over many dishes stay right.
@@ -280,13 +302,12 @@ def _first_totals(counts: DataFrame) -> Totals:
     """Totals as if each word had one table in each context, and discounts from how many pairs occur once and twice."""
 
     def of_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                words, word, contexts, n = _read_counts(row)
-                followed = np.bincount(word, minlength=len(words))
-                once = [(n == 1).sum(), (n == 2).sum(), (followed == 1).sum(), (followed == 2).sum(), len(words)]
-                values = np.concatenate([np.bincount(contexts, n, CONTEXTS), np.bincount(contexts, minlength=CONTEXTS), once]).astype(float)
-                yield pa.record_batch([pa.array([values.tobytes()], pa.binary())], ["values"])
+        for row in _rows(batches):
+            words, word, contexts, n = _read_counts(row)
+            followed = np.bincount(word, minlength=len(words))
+            once = [(n == 1).sum(), (n == 2).sum(), (followed == 1).sum(), (followed == 2).sum(), len(words)]
+            values = np.concatenate([np.bincount(contexts, n, CONTEXTS), np.bincount(contexts, minlength=CONTEXTS), once]).astype(float)
+            yield pa.record_batch([pa.array([values.tobytes()], pa.binary())], ["values"])
 
     sums = _sums(counts.select("words", "sizes", "contexts", "counts").mapInArrow(of_part, "values binary"), 2 * CONTEXTS + 5)
     customers, tables, (once, twice, once_shared, twice_shared, words) = np.split(sums, [CONTEXTS, 2 * CONTEXTS])
@@ -308,7 +329,7 @@ def _seat(counts: DataFrame, totals: Totals, seatings: int, burn_in: int, copy_t
     kept = burn_in + np.arange(seatings) * BETWEEN
 
     def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
+        for row in _rows(batches):
             words, word, contexts, n = _read_counts(row)
             random = np.random.default_rng(row["part"])
             pairs = Seating(n, totals.context_discount, random)
@@ -353,11 +374,11 @@ def _asked(docs: DataFrame, parts: int, copies: dict[int, int]) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
         for chunk, batch in enumerate(_chunks(batches), first):
-            words, part, word, contexts, text = _by_word(batch["text"], parts)
+            words, part, pairs, text = _by_word(batch["text"], parts)
             edges = np.append(_runs(part), len(part))
             for a, b in zip(edges, edges[1:]):
-                tokens = slice(*np.searchsorted(word, [a, b]))
-                places, of_token = np.unique(text[tokens], return_inverse=True)
+                tokens = slice(*np.searchsorted(pairs, [a << 16, b << 16]))
+                places, of_token = _numbered(text[tokens], batch.num_rows)
                 number = int(part[a])
                 row = {
                     "part": number,
@@ -366,8 +387,8 @@ def _asked(docs: DataFrame, parts: int, copies: dict[int, int]) -> DataFrame:
                     "doc_ids": batch["doc_id"].take(pa.array(places)).to_pylist(),
                     "places": _binary(places, np.int32),
                     "words": words[a:b].tobytes(),
-                    "sizes": _binary(np.bincount(word[tokens] - a, minlength=b - a), np.uint32),
-                    "tokens": _binary(contexts[tokens] << 14 | of_token, np.uint32),
+                    "sizes": _binary(np.bincount((pairs[tokens] >> 16) - a, minlength=b - a), np.uint32),
+                    "tokens": _binary((pairs[tokens] & 0xFFFF) << 14 | of_token, np.uint32),
                 }
                 yield pa.RecordBatch.from_pylist([row], _schema(_ASKED))
 
@@ -413,7 +434,7 @@ def _score_parts(asked: DataFrame, seated: DataFrame, totals: Totals) -> DataFra
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         model = PartModel(right.to_pylist()[0] if right.num_rows else None, totals)
         found = []
-        for row in (row for batch in left.to_batches(1) for row in batch.to_pylist()):
+        for row in _rows(left.to_batches()):
             sizes, tokens = (np.frombuffer(row[c], np.uint32).astype(np.int64) for c in ("sizes", "tokens"))
             word, text = np.repeat(model.places(np.frombuffer(row["words"], np.uint64)), sizes), tokens & 0x3FFF
             starts = _runs(np.repeat(np.arange(len(sizes)), sizes) << 16 | tokens >> 14)
