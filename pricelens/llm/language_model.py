@@ -41,7 +41,7 @@ CONTEXT_STRENGTH, SHARED_STRENGTH = 5.0, 1.0
 SEATED = 16
 
 #: Bytes of text that make up one part, and one chunk of documents.
-PART_BYTES, CHUNK_BYTES = 16 << 20, 12 << 20
+PART_BYTES, CHUNK_BYTES = 16 << 20, 7 << 20
 _CHUNK_DOCS = 1 << 14
 
 #: Word counts of a part that are merged in one step.
@@ -94,6 +94,7 @@ def _by_word(texts: pa.Array, parts: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slices of at most ``_CHUNK_DOCS`` texts, and about ``CHUNK_BYTES`` unless one text is longer."""
+    pa.set_memory_pool(pa.system_memory_pool())  # returns memory between slices
     for batch in batches:
         ends = np.cumsum(batch["n_bytes"].to_numpy())
         start = 0
