@@ -14,6 +14,7 @@ pass.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,73 +50,97 @@ def rolling_returns(
     return panel.withColumns({f"r{n}d": _ratio_return(F.col("price"), F.lag("price", n).over(w)) for n in windows})
 
 
+def _frame_steps(windows: Sequence[int]) -> list[tuple[int, int]]:
+    """How to build frames of these lengths from shorter ones: (length, length of the later part), shortest first.
+
+    Each frame doubles the longest one before it as often as it fits, and the
+    rest comes from frames that exist already: 13 steps give 30, 90 and 365 rows.
+    """
+    known, steps = [1], []
+    for n in sorted(set(windows) - {1}):
+        length = max(k for k in known if k <= n)
+        while length < n:
+            later = max(k for k in known if k <= min(length, n - length))
+            length += later
+            steps.append((length, later))
+            known.append(length)
+    return steps
+
+
 class _TrailingStats:
-    """Count, spread and co-movement of ``cols`` over the trailing ``n`` rows, linear in the rows.
+    """Counts, spread and co-movement over trailing frames of rows, linear in the rows.
 
     Spark evaluates a sliding frame by re-aggregating every row's frame, which
-    costs rows x window.  Here each asset's rows are cut into blocks of ``n``
-    rows, so that a frame is the end of one block plus the start of the next.
-    Both parts are running aggregates within a block, one in date order and one
-    against it, and their means and squared deviations are merged.  Nothing
-    outside the frame enters a result, and nothing is subtracted from a longer
-    sum, so a spike leaves no rounding behind once it has left the frame.
-
-    The columns must be null on the same rows.
+    costs rows x window.  Here a frame is merged from two shorter ones that lie
+    side by side: the one that ends at this row, and the one that ends where it
+    starts, which a lag fetches.  All frames share one sort.  Nothing outside
+    the frame enters a result, and nothing is subtracted from a longer sum, so a
+    spike leaves no rounding behind once it has left the frame.
+
+    ``groups`` are lists of columns; only rows where none of a group is null count for it.
+    A frame of n rows is held in columns ``_{n}_count_x``, ``_{n}_mean_x`` and
+    ``_{n}_dev_x_y``, the summed products of deviations from the means.  Equal
+    values merge without rounding, so a flat frame has deviations of exactly 0.
     """
 
-    def __init__(self, cols: Sequence[str], n: int, segment_cols: Sequence[str]):
-        self.cols, self.n, self.by = list(cols), n, _by(segment_cols)
-        self.ordered = _ordered(segment_cols)
-        self.block, self.head, self.tail = f"_block{n}", f"_head{n}", f"_tail{n}"
-
-    def _summary(self, order: Column) -> Column:
-        over = Window.partitionBy(*self.by, self.block).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        count = F.count(self.cols[0]).over(over)
-        fields = [count.alias("count")]
-        for i, c in enumerate(self.cols):
-            fields += [f(c).over(over).alias(f"{name}_{c}") for name, f in (("mean", F.avg), ("max", F.max))]
-            fields += [(F.covar_pop(c, d).over(over) * count).alias(f"dev_{c}_{d}") for d in self.cols[i:]]
-        return F.struct(*fields)
-
-    def blocks(self) -> dict[str, Column]:
-        return {self.block: F.floor(F.col("_row") / F.lit(self.n))}
-
-    def parts(self) -> dict[str, Column]:
-        return {self.head: self._summary(F.col("date").asc()), self.tail: self._summary(F.col("date").desc())}
-
-    def shifted(self) -> dict[str, Column]:
-        """The end of the previous block that the frame reaches; none where the frame is one whole block."""
-        whole = (F.col("_row") + 1) % F.lit(self.n) == 0
-        return {self.tail: F.when(~whole, F.lag(self.tail, self.n - 1).over(self.ordered))}
-
-    def count(self) -> Column:
-        return F.col(self.head)["count"] + F.coalesce(F.col(self.tail)["count"], F.lit(0))
-
-    def deviations(self, c: str, d: str) -> Column:
-        """Sum over the frame of (c - mean c) * (d - mean d)."""
-        head, tail, zero = F.col(self.head), F.col(self.tail), F.lit(0.0)
-        apart = (head[f"mean_{c}"] - tail[f"mean_{c}"]) * (head[f"mean_{d}"] - tail[f"mean_{d}"])
-        between = apart * F.try_divide((head["count"] * tail["count"]).cast("double"), self.count().cast("double"))
-        return F.coalesce(head[f"dev_{c}_{d}"], zero) + F.coalesce(tail[f"dev_{c}_{d}"], zero) + F.coalesce(between, zero)
-
-    def flat(self, c: str) -> Column:
-        """Whether all values in the frame are equal; exact, so that pegged series give exact zeros.
-
-        Squared deviations of equal values are exactly 0 in each part, so only the parts' values are left to compare.
-        """
-        head, tail, zero = F.col(self.head), F.col(self.tail), F.lit(0.0)
-        still = (F.coalesce(head[f"dev_{c}_{c}"], zero) == 0) & (F.coalesce(tail[f"dev_{c}_{c}"], zero) == 0)
-        return still & F.coalesce(head[f"max_{c}"] == tail[f"max_{c}"], F.lit(True))
-
-
-def _with_trailing_stats(
-    df: DataFrame, cols: Sequence[str], windows: Sequence[int], segment_cols: Sequence[str]
-) -> tuple[DataFrame, dict[int, _TrailingStats]]:
-    stats = {n: _TrailingStats(cols, n, segment_cols) for n in windows}
-    df = df.withColumn("_row", F.row_number().over(_ordered(segment_cols)) - 1)
-    for step in (_TrailingStats.blocks, _TrailingStats.parts, _TrailingStats.shifted):
-        df = df.withColumns({name: c for s in stats.values() for name, c in step(s).items()})
-    return df, stats
+    def __init__(self, groups: Sequence[Sequence[str]], segment_cols: Sequence[str]):
+        self.groups, self.ordered = groups, _ordered(segment_cols)
+
+    def _of_row(self) -> dict[str, str]:
+        fields = {}
+        for group in self.groups:
+            complete = " and ".join(f"{c} is not null" for c in group)
+            fields[f"count_{group[0]}"] = f"if({complete}, 1d, 0d)"
+            for i, c in enumerate(group):
+                fields[f"mean_{c}"] = f"if({complete}, {c}, null)"
+                fields |= {f"dev_{c}_{d}": "0d" for d in group[i:]}
+        return fields
+
+    def _merged(self, late: str) -> dict[str, str]:
+        """The frame ``late`` together with the one before it, whose columns start with ``_early``."""
+        fields = {}
+        for group in self.groups:
+            n, more = (f"{frame}_count_{group[0]}" for frame in (late, "_early"))
+            fields[f"count_{group[0]}"] = f"{n} + coalesce({more}, 0d)"
+            share = f"try_divide({more}, {n} + {more})"
+            apart = {c: f"(_early_mean_{c} - {late}_mean_{c})" for c in group}
+            for i, c in enumerate(group):
+                fields[f"mean_{c}"] = f"coalesce({late}_mean_{c} + {apart[c]} * {share}, {late}_mean_{c}, _early_mean_{c})"
+                for d in group[i:]:
+                    dev = f"dev_{c}_{d}"
+                    fields[dev] = f"{late}_{dev} + coalesce(_early_{dev}, 0d) + coalesce({apart[c]} * {apart[d]} * {n} * {share}, 0d)"
+        return fields
+
+    def attach(self, df: DataFrame, windows: Sequence[int]) -> DataFrame:
+        """Add the columns of the trailing frames of every window."""
+        fields = self._of_row()
+        df = df.withColumns({f"_1_{name}": F.expr(value) for name, value in fields.items()})
+        for length, later in _frame_steps(windows):
+            df = df.withColumns({f"_early_{f}": F.lag(f"_{length - later}_{f}", later).over(self.ordered) for f in fields})
+            df = df.withColumns({f"_{length}_{name}": F.expr(value) for name, value in self._merged(f"_{later}").items()})
+        return df
+
+
+def _volatilities(windows: Sequence[int]) -> dict[str, Column]:
+    cols = {}
+    for n in windows:
+        count = F.col(f"_{n}_count_daily_return")
+        cols[f"vol_{n}d"] = F.when(count >= min_periods(n), F.sqrt(F.try_divide(f"_{n}_dev_daily_return_daily_return", count - 1)))
+    return cols
+
+
+def _correlations(windows: Sequence[int]) -> dict[str, Column]:
+    cols = {}
+    for n in windows:
+        x, y = F.col(f"_{n}_dev__x__x"), F.col(f"_{n}_dev__y__y")
+        defined = (F.col(f"_{n}_count__x") >= min_periods(n)) & (x > 0) & (y > 0)
+        cols[f"corr_btc_{n}d"] = F.when(defined, F.try_divide(F.col(f"_{n}_dev__x__y"), F.sqrt(x) * F.sqrt(y)))
+    return cols
+
+
+def _pair() -> dict[str, Column]:
+    """The returns that correlation compares, under names of their own because only complete pairs count."""
+    return {"_x": F.col("daily_return"), "_y": F.col("btc_return")}
 
 
 def rolling_volatility(
@@ -127,13 +152,8 @@ def rolling_volatility(
     annualized.  A frame whose returns are all equal gives exactly 0.  The cost
     does not grow with the window (see ``_TrailingStats``).
     """
-    staged, stats = _with_trailing_stats(returns, ["daily_return"], windows, segment_cols)
-    cols = {}
-    for n, s in stats.items():
-        variance = F.try_divide(s.deviations("daily_return", "daily_return"), (s.count() - 1).cast("double"))
-        vol = F.when(s.flat("daily_return"), F.lit(0.0)).otherwise(F.sqrt(variance))
-        cols[f"vol_{n}d"] = F.when(s.count() >= min_periods(n), vol)
-    return staged.select(*returns.columns, *[c.alias(name) for name, c in cols.items()])
+    staged = _TrailingStats([["daily_return"]], segment_cols).attach(returns, windows)
+    return staged.select(*returns.columns, *[c.alias(name) for name, c in _volatilities(windows).items()])
 
 
 def rolling_correlation(
@@ -146,19 +166,18 @@ def rolling_correlation(
     clamping, so rounding may give slightly above 1.  The cost does not grow
     with the window (see ``_TrailingStats``).
     """
-    pairs = aligned.withColumns(
-        {
-            "_x": F.when(F.col("btc_return").isNotNull(), F.col("daily_return")),
-            "_y": F.when(F.col("daily_return").isNotNull(), F.col("btc_return")),
-        }
-    )
-    staged, stats = _with_trailing_stats(pairs, ["_x", "_y"], windows, segment_cols)
-    cols = {}
-    for n, s in stats.items():
-        spread = F.sqrt(s.deviations("_x", "_x")) * F.sqrt(s.deviations("_y", "_y"))
-        defined = (s.count() >= min_periods(n)) & ~s.flat("_x") & ~s.flat("_y")
-        cols[f"corr_btc_{n}d"] = F.when(defined, F.try_divide(s.deviations("_x", "_y"), spread))
-    return staged.select(*aligned.columns, *[c.alias(name) for name, c in cols.items()])
+    pairs = aligned.withColumns(_pair())
+    staged = _TrailingStats([["_x", "_y"]], segment_cols).attach(pairs, windows)
+    return staged.select(*aligned.columns, *[c.alias(name) for name, c in _correlations(windows).items()])
+
+
+def rolling_risk(
+    aligned: DataFrame, windows: Sequence[int] = config.RISK_WINDOWS, segment_cols: Sequence[str] = ()
+) -> DataFrame:
+    """Add the columns of ``rolling_volatility`` and ``rolling_correlation``, from the same frames."""
+    staged = _TrailingStats([["daily_return"], ["_x", "_y"]], segment_cols).attach(aligned.withColumns(_pair()), windows)
+    risk = _volatilities(windows) | _correlations(windows)
+    return staged.select(*aligned.columns, *[c.alias(name) for name, c in risk.items()])
 
 
 def benchmark_series(
@@ -225,19 +244,17 @@ def build_metrics(
 ) -> DataFrame:
     """The 21-column daily metrics table of a panel.
 
-    Returns, trailing returns and volatility come from one sort per asset;
-    the benchmark's values join by date through a checked broadcast, which keeps
-    the panel's partitioning, so the correlation windows reuse the same sort.
+    Everything comes from one sort per asset: the benchmark's values join by
+    date through a checked broadcast, which keeps the panel's partitioning and order.
     Results do not depend on input order or partitioning.  Windows see only the
     rows given: filter the panel to a range before calling, and the first rows
     of that range have no warm-up.
     """
     base = panel.select("date", "asset_symbol", "price", *segment_cols)
     df = rolling_returns(daily_returns(base, segment_cols), return_windows, segment_cols)
-    df = rolling_volatility(df, risk_windows, segment_cols)
     bench = benchmark_series(base, benchmark, return_windows, segment_cols)
     df = attach_benchmark(df, bench, segment_cols)
-    df = rolling_correlation(df, risk_windows, segment_cols)
+    df = rolling_risk(df, risk_windows, segment_cols)
     df = df.withColumns({f"rel_r{n}d": F.col(f"r{n}d") - F.col(f"btc_r{n}d") for n in return_windows})
     return df.select(
         "date",
