@@ -66,6 +66,12 @@ RELOAD_TIME = "2026-01-02T00:00:00+00:00"
 # Landing time that splits the raw layer into an earlier and a later batch.
 LATE_BATCH_FROM = "2024-07-01T00:00:00+00:00"
 
+# Landing time from which corrections reach a warehouse that already holds metrics.
+LATE_PRICES_FROM = "2025-01-01T00:00:00+00:00"
+
+# Landing times, from and to before, of the runs that are withdrawn as faulty.
+FAULTY_RUNS = ("2022-01-01T00:00:00+00:00", "2022-12-01T00:00:00+00:00")
+
 # Read-back, full-history and short re-run ranges of the warehouse jobs.
 STAR_RANGE = ("2024-01-01", "2025-12-31")
 HISTORY_RANGE = ("2020-01-01", "2025-12-31")

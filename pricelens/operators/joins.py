@@ -4,24 +4,21 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens import config
+from pricelens.session import materialize
 
 
 def sized_broadcast(small: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS, keep: bool = False) -> DataFrame:
     """Mark ``small`` for broadcast only after counting it; beyond ``max_rows`` it is joined by shuffle.
 
-    With ``keep`` the counted rows are cached (memory and disk) so that the
-    join reads them instead of computing the side again; use it where the side
-    is costly to compute and the caller's query runs once.  Lost blocks are
-    recomputed from lineage, so an executor loss costs time, not correctness.
-    Without ``keep`` nothing stays cached, which suits repeated calls such as
-    one per streaming micro-batch.
+    With ``keep`` the side is stored first, in the shared checkpoint folder, so
+    that the join reads it instead of computing it again; use it where the side
+    is costly to compute.
     """
-    side = small.persist(StorageLevel.MEMORY_AND_DISK) if keep else small
+    side = materialize(small) if keep else small
     if side.count() <= max_rows:
         return F.broadcast(side)
     return side

@@ -241,8 +241,9 @@ def build_metrics(
     return_windows: Sequence[int] = config.RETURN_WINDOWS,
     risk_windows: Sequence[int] = config.RISK_WINDOWS,
     segment_cols: Sequence[str] = (),
+    other_cols: Sequence[str] = (),
 ) -> DataFrame:
-    """The 21-column daily metrics table of a panel.
+    """The 21-column daily metrics table of a panel, followed by ``segment_cols`` and ``other_cols`` of the panel.
 
     Everything comes from one sort per asset: the benchmark's values join by
     date through a checked broadcast, which keeps the panel's partitioning and order.
@@ -250,7 +251,7 @@ def build_metrics(
     rows given: filter the panel to a range before calling, and the first rows
     of that range have no warm-up.
     """
-    base = panel.select("date", "asset_symbol", "price", *segment_cols)
+    base = panel.select("date", "asset_symbol", "price", *segment_cols, *other_cols)
     df = rolling_returns(daily_returns(base, segment_cols), return_windows, segment_cols)
     bench = benchmark_series(base, benchmark, return_windows, segment_cols)
     df = attach_benchmark(df, bench, segment_cols)
@@ -267,9 +268,67 @@ def build_metrics(
         *[f"corr_btc_{n}d" for n in risk_windows],
         *[f"rel_r{n}d" for n in return_windows],
         *segment_cols,
+        *other_cols,
     )
 
 
+def _with_newest_change(rows: DataFrame, changed: DataFrame, backs: Sequence[int]) -> DataFrame:
+    """Add ``_changed``, the newest date up to this one on which the asset's price changed, and ``_back{n}``, the date n rows back."""
+    ordered = _ordered(())
+    rows = rows.withColumns({f"_back{n}": F.lag("date", n).over(ordered) for n in backs}).withColumn("_is_row", F.lit(True))
+    marks = changed.select("date", "asset_symbol", F.col("date").alias("_changed"))
+    both = rows.unionByName(marks, allowMissingColumns=True)
+    return both.withColumn("_changed", F.max("_changed").over(ordered)).where("_is_row").drop("_is_row")
+
+
+def _within(change: Column, back: Column) -> Column:
+    """Whether a frame that starts at the date ``back`` (null: before the first row) holds the change."""
+    return change.isNotNull() & (back.isNull() | (change >= back))
+
+
+def rebuild_metrics(
+    panel: DataFrame,
+    changed: DataFrame,
+    benchmark: str = config.BENCHMARK,
+    return_windows: Sequence[int] = config.RETURN_WINDOWS,
+    risk_windows: Sequence[int] = config.RISK_WINDOWS,
+) -> DataFrame:
+    """The rows of ``build_metrics(panel)`` that changed prices can alter.
+
+    ``changed`` names the (date, asset_symbol) of every price that changed,
+    appeared or went; it is read several times.  A price reaches the rows of its
+    asset up to the longest window on.  One of the benchmark also reaches other
+    assets: where a frame holds a day whose benchmark return changed, and on days
+    whose trailing benchmark returns changed.  Only these rows and the history
+    of their windows are computed.
+    """
+    reach = max(*return_windows, *risk_windows)
+    is_benchmark = F.col("asset_symbol") == F.lit(benchmark)
+    bench_changed = changed.where(is_benchmark)
+    if bench_changed.isEmpty():
+        names = changed.select("asset_symbol").union(panel.sparkSession.createDataFrame([(benchmark,)], "asset_symbol string"))
+        panel = panel.join(names.distinct(), "asset_symbol", "left_semi")
+
+    # Days on which benchmark values changed, and among them those of its daily return: calendar days at most.
+    bench = _with_newest_change(panel.where(is_benchmark), bench_changed, (1, reach))
+    returned = F.when(_within(F.col("_changed"), F.col("_back1")), F.col("date"))
+    days = bench.where(_within(F.col("_changed"), F.col(f"_back{reach}"))).select("date", returned.alias("_returned"))
+    days = days.union(bench_changed.select("date", "date")).groupBy("date").agg(F.max("_returned").alias("_returned"))
+    calendar = panel.select("date").distinct().join(days.withColumn("_bench_altered", F.lit(True)), "date", "full")
+    calendar = calendar.select("date", "_bench_altered", F.max("_returned").over(Window.orderBy("date")).alias("_bench_changed"))
+
+    rows = _with_newest_change(panel, changed, (reach,)).join(sized_broadcast(calendar, keep=True), "date", "left")
+    back = F.col(f"_back{reach}")
+    altered = _within(F.col("_changed"), back) | _within(F.col("_bench_changed"), back) | F.coalesce("_bench_altered", F.lit(False))
+    rows = rows.withColumns({"_altered": altered, "_row": F.row_number().over(_ordered(()))})
+    asset = Window.partitionBy("asset_symbol")
+    first, last = (f(F.when(F.col("_altered"), F.col("_row"))).over(asset) for f in (F.min, F.max))
+    rows = rows.withColumns({"_first": first, "_last": last})
+    needed = F.col("_row").between(F.col("_first") - reach, F.col("_last")) | is_benchmark
+    table = build_metrics(rows.where(needed), benchmark, return_windows, risk_windows, other_cols=["_altered"])
+    return table.where("_altered").drop("_altered")
+
+
 def recent_rows(
     panel: DataFrame,
     benchmark: str = config.BENCHMARK,

@@ -733,6 +733,33 @@ WHERE c.asset_symbol NOT IN ('BTC', 'USD')
 GROUP BY c.year, c.quarter, c.asset_type
 """
 
+def _final_metrics(closes: str) -> str:
+    """Stored metrics of the catalog's assets over the CTE ``closes`` (date, asset_symbol, price)."""
+    return closes + """,
+known AS (SELECT c.date, c.asset_symbol, c.price FROM closes c JOIN dim_asset USING (asset_symbol)),""" + _metrics_over("known") + """
+SELECT """ + _DATE_KEY + """ AS date_key, d.asset_key, """ + _MEASURES + """
+FROM metrics m JOIN dim_asset d USING (asset_symbol)
+"""
+
+
+LATE_PRICE_REFRESH = "WITH " + _DIM_ASSET + _final_metrics(""",
+last_rows AS (
+  SELECT date, asset_symbol, price, landed_at >= TIMESTAMPTZ '2025-01-01 00:00:00+00' AS late,
+         row_number() OVER (PARTITION BY late, date, asset_symbol ORDER BY seq DESC) AS rn
+  FROM raw_prices WHERE date IS NOT NULL
+),
+valid AS (SELECT * FROM last_rows WHERE rn = 1 AND price > 0 AND NOT isnan(price)),
+closes AS (SELECT date, asset_symbol, arg_max(price, late) AS price FROM valid GROUP BY ALL)""")
+
+RETRACT_RUNS = "WITH " + _DIM_ASSET + _final_metrics(""",
+last_rows AS (
+  SELECT date, asset_symbol, price, row_number() OVER (PARTITION BY date, asset_symbol ORDER BY seq DESC) AS rn
+  FROM raw_prices
+  WHERE date IS NOT NULL
+    AND NOT (landed_at >= TIMESTAMPTZ '2022-01-01 00:00:00+00' AND landed_at < TIMESTAMPTZ '2022-12-01 00:00:00+00')
+),
+closes AS (SELECT date, asset_symbol, price FROM last_rows WHERE rn = 1 AND price > 0 AND NOT isnan(price))""")
+
 TRAILING_DAILY_RUN = "WITH full_run AS (" + STORE_METRICS + "), short_run AS (WITH " + _INGEST + "," + _FACTS + """,
 arrived_last AS (
   SELECT date, asset_symbol, price FROM arrived WHERE date IS NOT NULL
@@ -781,6 +808,8 @@ QUERIES = {
     "star_prices": STAR_PRICES,
     "upsert_prices": UPSERT_PRICES,
     "store_metrics": STORE_METRICS,
+    "late_price_refresh": LATE_PRICE_REFRESH,
+    "retract_runs": RETRACT_RUNS,
     "upsert_metrics": UPSERT_METRICS,
     "backfill_ranges": BACKFILL_RANGES,
     "clean_prices": CLEAN_PRICES,

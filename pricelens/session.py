@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,3 +45,30 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder of any store that Spark writes to; only for folders that this run made."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Storage for the steps of a ``with`` block.
+
+    Gives a function that computes a result once, into the shared checkpoint
+    folder, and reads it back.  All of it is deleted when the block ends, so
+    nothing that is read later may depend on it.
+    """
+    path = run_folder(spark, "scratch")
+
+    def keep(df: DataFrame) -> DataFrame:
+        part = f"{path}/{uuid.uuid4().hex}"
+        df.write.parquet(part)
+        return df.sparkSession.read.schema(df.schema).parquet(part)
+
+    try:
+        yield keep
+    finally:
+        remove_own_folder(spark, path)

@@ -12,85 +12,151 @@ is a single file, put in place by one rename after its data is complete, so a
 load takes effect whole or not at all.  A load that stopped leaves an unlogged
 folder that no reader opens; running it again gives the same rows.
 
-One writer per table is assumed.  Folders of replaced partitions stay, which
-keeps running readers safe; remove them by age when storage needs it.
+One writer per table is assumed.  Folders of replaced partitions stay for
+``keep_replaced``, which keeps running readers safe.  After that the table that
+wrote them deletes them on its next upsert, so a long-running stream holds a
+bounded number.  Folders of earlier runs are left to the store's own expiry rules.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from pricelens.operators.joins import anti_join_null_safe
-from pricelens.session import checkpoint_root
+from pricelens.session import remove_own_folder, scratch
+
+KEEP_REPLACED = dt.timedelta(hours=6)
 
 
 class KeyedTable:
     """One table under ``path``: at most one row per ``keys``, partitioned by ``partition_col``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str], partition_col: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: list[str],
+        partition_col: str,
+        keep_replaced: dt.timedelta = KEEP_REPLACED,
+    ):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
-        self.keys, self.partition_col = keys, partition_col
+        self.keys, self.partition_col, self.keep_replaced = keys, partition_col, keep_replaced
         self.log_schema = StructType(
             [
                 StructField("version", LongType()),
                 StructField("load", StringType()),
                 StructField("partition", schema[partition_col].dataType),
+                StructField("basis", LongType()),
             ]
         )
+        # Partitions that this object wrote, by load, and those of them that were replaced since, with the time.
+        self._own: dict[str, set] = {}
+        self._replaced: list[tuple[dt.datetime, str, object]] = []
 
     def create(self) -> None:
         """Start the table with an empty log if it does not exist."""
         self.spark.createDataFrame([], self.log_schema).write.mode("ignore").parquet(f"{self.path}/log")
 
-    def _current(self) -> tuple[int, dict]:
-        """The newest version, and the load that holds each partition (a short list: calendar months)."""
-        log = self.spark.read.schema(self.log_schema).parquet(f"{self.path}/log")
-        newest = log.groupBy("partition").agg(F.max_by("load", "version").alias("load"), F.max("version").alias("version"))
-        rows = newest.collect()
-        return max((r["version"] for r in rows), default=0), {r["partition"]: r["load"] for r in rows}
+    def _entries(self) -> DataFrame:
+        return self.spark.read.schema(self.log_schema).parquet(f"{self.path}/log")
+
+    def version(self) -> int:
+        """Number of the newest load; 0 for an empty table."""
+        return self._entries().agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
+
+    def basis(self) -> int | None:
+        """The newest ``basis`` that a load was given, such as the version of the table it was derived from."""
+        return self._entries().agg(F.max("basis")).first()[0]
+
+    def _current(self, version: int | None = None) -> dict:
+        """The load that holds each partition (a short list: calendar months), now or at an earlier version."""
+        log = self._entries() if version is None else self._entries().where(F.col("version") <= version)
+        newest = log.groupBy("partition").agg(F.max_by("load", "version").alias("load"))
+        return {r["partition"]: r["load"] for r in newest.collect() if r["load"]}
+
+    def _folder(self, load: str, partition: object) -> str:
+        return f"{self.path}/data/load={load}/{self.partition_col}={'__HIVE_DEFAULT_PARTITION__' if partition is None else partition}"
 
     def _scan(self, loads: dict) -> DataFrame:
         if not loads:
             return self.spark.createDataFrame([], self.schema)
-        folders = [
-            f"{self.path}/data/load={load}/{self.partition_col}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
-            for value, load in loads.items()
-        ]
+        folders = [self._folder(load, partition) for partition, load in loads.items()]
         stored = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data").parquet(*folders)
         return stored.select(*self.schema.names)
 
     def read(self) -> DataFrame:
         """The rows of the newest load of every partition; filters on the partition column prune folders."""
-        return self._scan(self._current()[1])
+        return self._scan(self._current())
 
-    def upsert(self, batch: DataFrame, materialized: bool = False) -> None:
-        """Replace stored rows by key with ``batch`` (one row per key); an empty batch changes nothing.
+    def changes(self, since: int, columns: list[str]) -> DataFrame | None:
+        """Keys and partitions of the rows that were added, removed or changed in ``columns`` after a version.
 
-        The batch is read twice (its partition values, then the write), so it is
-        checkpointed first unless ``materialized`` says that it is read from
-        storage or derived from stored data by broadcast joins.
+        Only partitions loaded since then are read.  None if the earlier rows have been deleted.
+        """
+        before, now = self._current(since), self._current()
+        moved = [p for p in before.keys() | now.keys() if before.get(p) != now.get(p)]
+        try:
+            earlier = self._scan({p: before[p] for p in moved if p in before})
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+        rows = self._scan({p: now[p] for p in moved if p in now}).withColumn("_sign", F.lit(1))
+        rows = rows.unionByName(earlier.withColumn("_sign", F.lit(-1)))
+        # An unchanged row counts once for and once against.
+        key = [*self.keys, self.partition_col]
+        return rows.groupBy(*key, *columns).agg(F.sum("_sign").alias("_sign")).where("_sign <> 0").select(*key).distinct()
+
+    def upsert(self, batch: DataFrame, materialized: bool = False, deleted: DataFrame | None = None, basis: int | None = None) -> None:
+        """Replace stored rows by key with ``batch`` (one row per key) and remove the keys in ``deleted``.
+
+        Both change nothing when they are empty.  The batch is read twice (its
+        partition values, then the write), so it is stored first unless
+        ``materialized`` says that it is read from storage or derived from stored
+        data by broadcast joins.
         """
         batch = batch.select(*self.schema.names)
-        if not materialized:
-            checkpoint_root(self.spark)
-            batch = batch.checkpoint(eager=True)
-        touched = [r[0] for r in batch.select(self.partition_col).distinct().collect()]
-        if not touched:
-            return
-        version, loads = self._current()
-        kept = anti_join_null_safe(self._scan({p: loads[p] for p in touched if p in loads}), batch, self.keys)
-        # Rebalance on the partition column: one month's rows go to few tasks, so
-        # each month gets few files, while adaptive execution still splits a
-        # month that is too large for one task.
-        merged = kept.unionByName(batch).hint("rebalance", self.partition_col)
-        load = uuid.uuid4().hex
-        merged.write.partitionBy(self.partition_col).parquet(f"{self.path}/data/load={load}")
-        self._log(version + 1, load, touched)
-
-    def _log(self, version: int, load: str, partitions: list) -> None:
-        entry = self.spark.createDataFrame([(version, load, p) for p in partitions], self.log_schema)
-        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+        with scratch(self.spark) as keep:
+            if not materialized:
+                batch = keep(batch)
+            changed = batch.select(*self.keys, self.partition_col)
+            if deleted is not None:
+                changed = keep(changed.unionByName(deleted.select(*changed.columns)))
+            touched = [r[0] for r in changed.select(self.partition_col).distinct().collect()]
+            if not touched:
+                return
+            loads = self._current()
+            kept = anti_join_null_safe(self._scan({p: loads[p] for p in touched if p in loads}), changed, self.keys)
+            # Rebalance on the partition column: one month's rows go to few tasks, so
+            # each month gets few files, while adaptive execution still splits a
+            # month that is too large for one task.
+            merged = kept.unionByName(batch).hint("rebalance", self.partition_col)
+            load = uuid.uuid4().hex
+            merged.write.partitionBy(self.partition_col).parquet(f"{self.path}/data/load={load}")
+        filled = set(touched)
+        if deleted is not None:  # a partition may have lost all its rows
+            written = self.spark.read.schema(self.schema).parquet(f"{self.path}/data/load={load}")
+            filled = {r[0] for r in written.select(self.partition_col).distinct().collect()}
+        self._log([(self.version() + 1, load if p in filled else None, p, basis) for p in touched])
+        self._expire(load, filled, {p: loads[p] for p in touched if p in loads})
+
+    def _log(self, entries: list[tuple]) -> None:
+        self.spark.createDataFrame(entries, self.log_schema).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+
+    def _expire(self, load: str, filled: set, replaced: dict) -> None:
+        """Delete partitions that this object wrote and that were replaced long enough ago."""
+        now = dt.datetime.now()
+        self._own[load] = filled
+        self._replaced += [(now, old, p) for p, old in replaced.items() if old in self._own]
+        expired = [r for r in self._replaced if now - r[0] >= self.keep_replaced]
+        self._replaced = [r for r in self._replaced if now - r[0] < self.keep_replaced]
+        for _, old, partition in expired:
+            self._own[old].discard(partition)
+            remove_own_folder(self.spark, self._folder(old, partition) if self._own[old] else f"{self.path}/data/load={old}")
