@@ -8,12 +8,14 @@ session's checkpoint folder before returning.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.functions.dates import calendar_attributes as _calendar_attributes
 from pricelens.operators import cleaning, findings, ingest, investments, lines, metrics, quality, reports, ticks
-from pricelens.session import materialize, run_folder
+from pricelens.session import materialize, run_folder, scratch
 from pricelens.sources import payloads as payload_parser
 from pricelens.sources import series
 from pricelens.sources.sinks import write_parquet, write_report_csv, write_text_lines
@@ -334,7 +336,7 @@ def dca_vs_lump_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def outperformance_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-horizon best and worst results as report lines."""
-    return lines.outperformance_lines(_best_worst(spark, tables_dir))
+    return lines.outperformance_lines(materialize(_best_worst(spark, tables_dir)))
 
 
 def investment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -358,10 +360,13 @@ def correlation_appendix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.correlation_appendix(reports.correlation_ranking(_snapshot(spark, tables_dir, "corr_btc_")))
 
 
-def written_analysis(panel: DataFrame, metrics_df: DataFrame) -> DataFrame:
-    """All five parts of the written analysis over one panel and its metrics (both read several times)."""
-    snapshot = materialize(reports.latest_snapshot(metrics_df, panel))
-    best_worst = reports.best_worst_vs_benchmark(reports.latest_valid_per_asset(metrics_df))
+def written_analysis(panel: DataFrame, metrics_df: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """All five parts of the written analysis over one panel and its metrics (both read several times).
+
+    ``keep`` stores the small results that several lines come from, so that each is computed once.
+    """
+    snapshot = keep(reports.latest_snapshot(metrics_df, panel))
+    best_worst = keep(reports.best_worst_vs_benchmark(reports.latest_valid_per_asset(metrics_df)))
     return lines.analysis_report(
         lines.outperformance_lines(best_worst),
         lines.investment_lines(investments.one_year_value(panel), panel),
@@ -374,9 +379,10 @@ def written_analysis(panel: DataFrame, metrics_df: DataFrame) -> DataFrame:
 def analysis_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The written analysis as numbered lines, also written as one Markdown text file."""
     out = out_dir or run_folder(spark, "analysis")
-    panel = materialize(_panel(spark, tables_dir))
-    report = written_analysis(panel, materialize(metrics.build_metrics(panel)))
-    write_parquet(report, f"{out}/written_analysis_lines")
+    with scratch(spark) as keep:
+        panel = keep(_panel(spark, tables_dir))
+        report = written_analysis(panel, keep(metrics.build_metrics(panel)), keep)
+        write_parquet(report, f"{out}/written_analysis_lines")
     stored = spark.read.schema(report.schema).parquet(f"{out}/written_analysis_lines")
     write_text_lines(stored, f"{out}/written_analysis")
     return stored
