@@ -8,7 +8,9 @@ chance agreement, then exactly.
 
 Copies collapse before any comparison.  Within a band's group every member is
 first compared with the most central one only; other pairs are compared only if
-these links have not connected them already.
+these links have not connected them already.  That happens within blocks that
+hold the documents' full sets, so only links leave a block, and no more than it
+takes to connect its members.
 """
 
 from __future__ import annotations
@@ -34,7 +36,10 @@ _REST_BITS = 55  # of a 64-bit hash, after the 9 that choose its register
 _MANTISSA_BITS = 10
 
 #: Documents of a band's group that one step compares with as many others.
-BLOCK = 400
+BLOCK = 1000
+
+#: Shingles of a set that still travels with its document; pairs with a longer one are confirmed later.
+CARRIED_SHINGLES = 4000
 
 #: Odd factors, one for each word of a shingle and one for the length of short texts.
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
@@ -133,33 +138,53 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array(similar)).select(["a", "b"])
 
 
-def _likely_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Likely pairs of documents with different labels within rows of documents that share a band."""
+def _is_linked(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sets of shingle hashes are similar enough."""
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= SIMILARITY_PERCENT * (len(a) + len(b) - common)
+
+
+def _links_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between documents with different labels within rows of documents that share a band.
+
+    A link gives both documents' labels one value, so each row has fewer links
+    than members.  ``sure`` is false for likely pairs whose sets are too long to be here.
+    """
     for batch in batches:
         for row in range(batch.num_rows):
             band, members = batch["band"][row].as_py(), batch["members"][row].values
-            ids, labels, blocks, sizes = (members.field(c).to_numpy() for c in ("doc_id", "label", "block", "n_shingles"))
+            ids, blocks, sizes = (members.field(c).to_numpy() for c in ("doc_id", "block", "n_shingles"))
+            labels, sets = members.field("label").to_numpy().copy(), members.field("shingles")
             registers = _registers(members.field("registers"))
             bands = registers.reshape(len(ids), -1, FOLD).max(axis=2).view(np.int64)
             two_blocks = len(np.unique(blocks)) > 1
+            found = []
             for k in range(len(ids)):
-                others = np.flatnonzero((labels > labels[k]) & (blocks != blocks[k] if two_blocks else True))
+                others = np.flatnonzero((labels != labels[k]) & ((blocks > blocks[k]) if two_blocks else (np.arange(len(ids)) > k)))
                 shorter, longer = np.minimum(sizes[others], sizes[k]), np.maximum(sizes[others], sizes[k])
                 others = others[100 * shorter >= SIMILARITY_PERCENT * longer]
                 # A pair counts in the first band that it shares.
                 others = others[((bands[others] == bands[k]) & (bands[k] != 0)).argmax(axis=1) == band]
-                if len(others):
-                    found = ids[others[_likely_similar(registers[others], registers[k : k + 1], sizes[others], sizes[k : k + 1])]]
-                    yield pa.record_batch([pa.array(np.minimum(found, ids[k])), pa.array(np.maximum(found, ids[k]))], ["a", "b"])
+                if not len(others):
+                    continue
+                others = others[_likely_similar(registers[others], registers[k : k + 1], sizes[others], sizes[k : k + 1])]
+                own = sets[k].as_buffer()
+                for other in others:
+                    its = sets[int(other)].as_buffer()
+                    sure = own is not None and its is not None
+                    if labels[other] == labels[k] or sure and not _is_linked(np.frombuffer(own, np.uint64), np.frombuffer(its, np.uint64)):
+                        continue
+                    found.append((*sorted((int(ids[k]), int(ids[other]))), sure))
+                    if sure:
+                        labels[labels == labels[other]] = labels[k]
+            if found:
+                yield pa.record_batch([pa.array(c) for c in zip(*found, strict=True)], ["a", "b", "sure"])
 
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keep = []
-        for x, y in zip(batch["shingles_a"], batch["shingles_b"], strict=True):
-            a, b = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-            common = len(np.intersect1d(a, b, assume_unique=True))
-            keep.append(100 * common >= SIMILARITY_PERCENT * (len(a) + len(b) - common))
+        sets = zip(batch["shingles_a"], batch["shingles_b"], strict=True)
+        keep = [_is_linked(*(np.frombuffer(s.as_buffer(), np.uint64) for s in pair)) for pair in sets]
         yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
 
 
@@ -171,15 +196,18 @@ def _likely_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return sized.mapInArrow(_likely, "a long, b long")
 
 
-def _likely_across(members: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Likely pairs of documents that share a band but not a label; large groups are compared block by block."""
+def _links_across(members: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links of documents that share a band but not a label; large groups are compared block by block."""
+    carried = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_full_sets, "doc_id long, shingles binary")
+    carried = carried.filter(F.octet_length("shingles") <= 8 * CARRIED_SHINGLES).dropDuplicates(["doc_id"])
     counts = members.groupBy("band", "value").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = members.join(counts, ["band", "value"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     # Each block meets every other once; a block meets itself where both numbers are its own.
     placed = placed.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    row = F.struct("doc_id", "label", "block", "n_shingles", "registers")
-    rows = placed.join(sketches, "doc_id").groupBy("band", "value", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).agg(F.collect_list(row).alias("members"))
-    return rows.select("band", "members").mapInArrow(_likely_in_blocks, "a long, b long")
+    row = F.struct("doc_id", "label", "block", "n_shingles", "registers", "shingles")
+    full = placed.join(sketches, "doc_id").join(carried, "doc_id", "left")
+    rows = full.groupBy("band", "value", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).agg(F.collect_list(row).alias("members"))
+    return rows.select("band", "members").mapInArrow(_links_in_blocks, "a long, b long, sure boolean")
 
 
 def _confirm(likely: DataFrame, docs: DataFrame, path: str) -> DataFrame:
@@ -247,8 +275,11 @@ def group_near_duplicates(docs: DataFrame, path: str) -> DataFrame:
     labelled = members.join(joined, members["doc_id"] == joined["node"], "left").select("band", "value", "doc_id", F.coalesce("component", "doc_id").alias("label"))
     open_groups = labelled.groupBy("band", "value").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
     rest = labelled.join(open_groups.select("band", "value"), ["band", "value"])
-    more = _confirm(_likely_across(write_and_read(rest, f"{path}/rest"), unique.drop("bands")), source, f"{path}/second")
-    joined = connected_components(links.union(more), f"{path}/components")
+    more = write_and_read(_links_across(write_and_read(rest, f"{path}/rest"), unique.drop("bands"), source), f"{path}/more")
+    links = links.union(more.filter("sure").select("a", "b"))
+    if not more.filter("not sure").isEmpty():
+        links = links.union(_confirm(more.filter("not sure").select("a", "b").distinct(), source, f"{path}/second"))
+    joined = connected_components(links, f"{path}/components")
 
     members = sketches.join(first.withColumnRenamed("doc_id", "copy_of"), "set_digest", "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "copy_of")).otherwise(F.col("doc_id"))
