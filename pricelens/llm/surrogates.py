@@ -12,6 +12,7 @@ checksum's validity, public addresses stay public), and no value stays as it was
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -24,6 +25,9 @@ from pyspark.sql import types as T
 
 from pricelens.llm.tables import read_table
 
+#: Spark setting that holds the secret key. Whoever knows the key can trace surrogates back.
+KEY_SETTING = "spark.pricelens.surrogateKey"
+
 CHARACTER_CLASSES = (
     "0123456789",
     "aeiou",
@@ -85,10 +89,21 @@ _CODES = re.compile("|".join(f"(?P<{k}>{PATTERNS[k]})" for k in ("account", "cre
 _CREDENTIAL = re.compile(PATTERNS["credential"])
 _CAPITALS = re.compile(r"\b[^\W\d_a-zà-ÿа-я][^\W\d_]*\.?(?:[ ][^\W\d_a-zà-ÿа-я][^\W\d_]+)+")
 
+#: Endings of Slavic surnames, which tell the gender.
+_ENDINGS = re.compile(r"(?<=..)(?:[оеё]ва|[иы]на|[сц]кая|[оеё]в|[иы]н|[сц]кий)$")
+
+
+def _ending(name: str) -> str:
+    """The part of a surname that its surrogate keeps."""
+    found = _ENDINGS.search(name)
+    return found[0] if found else ""
+
+
 _DIGIT = re.compile(r"[0-9]")
 
 _CLASS_OF = {c: chars for chars in CHARACTER_CLASSES for c in chars}
 _NAMES_OF = {name: tuple(names.split()) for names in GIVEN_NAMES for name in names.split()}
+_LISTED = re.compile(rf"\b(?:{'|'.join(_NAMES_OF)})\b")
 
 
 def has_valid_checksum(number: str) -> bool:
@@ -182,11 +197,13 @@ class Surrogates:
             return self._text(kind, value, keep, lambda x: x[keep] == "0")
         if kind == "card":
             return self._text(kind, value, group=has_valid_checksum)
-        if kind == "given_name" and value in _NAMES_OF:
+        if kind in ("given_name", "surname") and value in _NAMES_OF:
+            # Some given names are surnames, too. One permutation serves both, so that no two people of a text become one.
             names = _NAMES_OF[value]
-            return names[self.permute(kind + names[0], (names.index(value),), (len(names),))[0]]
+            return names[self.permute(names[0], (names.index(value),), (len(names),))[0]]
         if kind in ("given_name", "surname"):
-            return self._text(kind, value, group=lambda x: x in _NAMES_OF)
+            ending = _ending(value)
+            return self._text(kind, value.removesuffix(ending), group=lambda x: (x + ending in _NAMES_OF, _ending(x + ending))) + ending
         if kind == "credential" and not _CREDENTIAL.match(value):
             return self._secret(value)
         return self._text(kind, value, keep=4)
@@ -217,6 +234,9 @@ class Surrogates:
                     found.append((*words[k], "surname"))
                     names.setdefault(words[k][1], "surname")
                 k += 1
+        if any(name in _NAMES_OF for name in names):
+            # A surrogate could be the name of someone else in the text, who therefore gets another one as well.
+            names = dict.fromkeys((m[0] for m in _LISTED.finditer(text)), "given_name") | names
         taken = {at for at, *_ in found}
         for name, kind in names.items():  # other mentions by one name alone
             found += [(m.start(), name, kind) for m in re.finditer(rf"\b{re.escape(name)}\b", text) if m.start() not in taken]
@@ -226,8 +246,8 @@ class Surrogates:
         """The text with surrogates, and the kind, place in the new text and surrogate of each."""
         patterns = (_NUMBERS, _CODES) if _DIGIT.search(text) else ()
         lower = text.lower()
-        secrets = _SECRET.finditer(text) if any(name in lower for name in _SECRET_NAMES) else ()
-        found = [(*m.span(k), "credential", m[k]) for m in secrets for k in ("quoted", "plain") if m[k]]
+        assigned = _SECRET.finditer(text) if any(name in lower for name in _SECRET_NAMES) else ()
+        found = [(*m.span(k), "credential", m[k]) for m in assigned for k in ("quoted", "plain") if m[k]]
         found += [(m.start(), m.end(), m.lastgroup, m[0]) for pattern in patterns for m in pattern.finditer(text)]
         if "@" in text:
             found += [(m.start(), m.end(), "email", m[0]) for m in _EMAIL.finditer(text)]
@@ -272,7 +292,13 @@ def replace_personal_data(docs: DataFrame, key: str, report: str | None = None)
     return source.mapInArrow(rewrite, schema)
 
 
-def pseudonymous_documents(spark: SparkSession, tables_dir: str, key: str = "change this key for each release") -> DataFrame:
+def release_key(spark: SparkSession) -> str:
+    """The secret key in the session's setting ``KEY_SETTING``; without it a new one, which nobody can use again."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+
+
+def pseudonymous_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with surrogates for its personal data, and what was replaced."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return replace_personal_data(docs, key, report="entities").select("doc_id", "text", F.size("entities").cast("long").alias("n_entities"), "entities")
+    found = replace_personal_data(docs, release_key(spark), report="entities")
+    return found.select("doc_id", "text", F.size("entities").cast("long").alias("n_entities"), "entities")

@@ -2,6 +2,7 @@
 
 import itertools
 import re
+import time
 import zlib
 
 import numpy as np
@@ -118,9 +119,11 @@ def test_phone_numbers_of_each_language():
 def test_one_person_keeps_one_surrogate():
     # Invented people.
     new, entities = surrogates.Surrogates("key").rewrite("Mary Smith came. Then Mary left, and Smith's dog with her. Anna stayed.")
-    found = re.fullmatch(r"(\w+) (\w+) came\. Then (\w+) left, and (\w+)'s dog with her\. Anna stayed\.", new)
+    found = re.fullmatch(r"(\w+) (\w+) came\. Then (\w+) left, and (\w+)'s dog with her\. (\w+) stayed\.", new)
     assert found and found[1] == found[3] != "Mary" and found[2] == found[4] != "Smith"
-    assert [e["kind"] for e in entities] == ["given_name", "surname", "given_name", "surname"]
+    # Mary may have become Anna, so the other Anna has a new name as well.
+    assert found[5] not in ("Anna", found[1])
+    assert [e["kind"] for e in entities] == ["given_name", "surname", "given_name", "surname", "given_name"]
 
 
 def test_toxicity_learns_insults_but_not_group_names():
@@ -166,3 +169,24 @@ def test_archives_are_read_whole_when_splits_change(spark, scratch_dir):
     finally:
         spark.conf.set(size, before)
     assert found == sorted([*pages.values(), "hello"])
+
+
+def test_surrogates_of_listed_names_keep_people_apart():
+    names = [name for group in surrogates.GIVEN_NAMES for name in group.split()]
+    for key in range(200):
+        keyed = surrogates.Surrogates(str(key))
+        assert len({keyed.replace("given_name", n) for n in names}) == len({*names})
+        text, _ = keyed.rewrite("Mary Smith came. Anna stayed. John Paul left with Thomas.")
+        mary, _, anna, john, paul, thomas = (w.strip(".") for w in text.split() if w[0].isupper())
+        assert len({mary, anna, john, paul, thomas}) == 5
+        assert all(a != b for a, b in zip((mary, anna, john, paul, thomas), ("Mary", "Anna", "John", "Paul", "Thomas"), strict=True))
+    start = time.monotonic()
+    for first, second in itertools.product(names[:40], names[:40]):
+        keyed.rewrite(f"{first} {second} came.")
+    assert time.monotonic() - start < 5
+
+
+def test_surrogates_of_inflected_surnames_keep_their_gender():
+    keyed = surrogates.Surrogates("key")
+    woman, man = (keyed.replace("surname", name) for name in ("Иванова", "Иванов"))
+    assert woman.endswith("ова") and man.endswith("ов") and "Иван" not in woman + man
