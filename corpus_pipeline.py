@@ -15,8 +15,6 @@ from pricelens.llm import bpe, decontaminate, near_duplicates, quality, surrogat
 from pricelens.llm.tables import read_table, tokenizer_json, write_and_read
 from pricelens.session import run_folder
 
-SURROGATE_KEY = "change this key for each release"
-
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
@@ -38,8 +36,8 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def hide_people(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace personal data with surrogates."""
-    return _recounted(surrogates.replace_personal_data(docs, SURROGATE_KEY))
+    """Replace personal data with surrogates, by the session's secret key."""
+    return _recounted(surrogates.replace_personal_data(docs, surrogates.release_key(spark)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
