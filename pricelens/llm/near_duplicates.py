@@ -38,7 +38,8 @@ _MANTISSA_BITS = 10
 #: Documents of a band's group that one step compares with as many others.
 BLOCK = 1000
 
-#: Shingles of a set that still travels with its document; pairs with a longer one are confirmed later.
+#: Documents of larger groups bring their full sets, unless these are longer. Other likely pairs, a few for each document, are confirmed later.
+SMALL_GROUP = 20
 CARRIED_SHINGLES = 4000
 
 #: Odd factors, one for each word of a shingle and one for the length of short texts.
@@ -155,7 +156,9 @@ def _links_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             band, members = batch["band"][row].as_py(), batch["members"][row].values
             ids, blocks, sizes = (members.field(c).to_numpy() for c in ("doc_id", "block", "n_shingles"))
             labels, sets = members.field("label").to_numpy().copy(), members.field("shingles")
-            registers = _registers(members.field("registers"))
+            # A full set makes its registers again, which are not sent beside it.
+            pairs = zip(sets, members.field("registers"), strict=True)
+            registers = np.array([registers_of(np.frombuffer(x.as_buffer(), np.uint64)) if x.is_valid else np.frombuffer(r.as_buffer(), np.uint16) for x, r in pairs])
             bands = registers.reshape(len(ids), -1, FOLD).max(axis=2).view(np.int64)
             two_blocks = len(np.unique(blocks)) > 1
             found = []
@@ -198,14 +201,16 @@ def _likely_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
 
 def _links_across(members: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
     """Links of documents that share a band but not a label; large groups are compared block by block."""
-    carried = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_full_sets, "doc_id long, shingles binary")
-    carried = carried.filter(F.octet_length("shingles") <= 8 * CARRIED_SHINGLES).dropDuplicates(["doc_id"])
-    counts = members.groupBy("band", "value").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    counts = members.groupBy("band", "value").agg(F.count("*").alias("n"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = members.join(counts, ["band", "value"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    large = F.col("n") > SMALL_GROUP
+    carried = docs.join(placed.filter(large).select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_full_sets, "doc_id long, shingles binary")
+    carried = carried.filter(F.octet_length("shingles") <= 8 * CARRIED_SHINGLES).dropDuplicates(["doc_id"])
     # Each block meets every other once; a block meets itself where both numbers are its own.
     placed = placed.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     row = F.struct("doc_id", "label", "block", "n_shingles", "registers", "shingles")
-    full = placed.join(sketches, "doc_id").join(carried, "doc_id", "left")
+    full = placed.join(sketches, "doc_id").join(carried, "doc_id", "left").withColumn("shingles", F.when(large, F.col("shingles")))
+    full = full.withColumn("registers", F.when(F.col("shingles").isNull(), F.col("registers")))
     rows = full.groupBy("band", "value", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).agg(F.collect_list(row).alias("members"))
     return rows.select("band", "members").mapInArrow(_links_in_blocks, "a long, b long, sure boolean")
 
