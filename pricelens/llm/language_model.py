@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from pricelens.llm.tables import read_table, write_and_read
+from pricelens.llm.tables import read_table, return_memory, write_and_read
 from pricelens.session import run_folder
 
 CONTEXTS = 1 << 16
@@ -94,7 +94,7 @@ def _by_word(texts: pa.Array, parts: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slices of at most ``_CHUNK_DOCS`` texts, and about ``CHUNK_BYTES`` unless one text is longer."""
-    pa.set_memory_pool(pa.system_memory_pool())  # returns memory between slices
+    return_memory()
     for batch in batches:
         ends = np.cumsum(batch["n_bytes"].to_numpy())
         start = 0

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from pricelens.llm.tables import read_table, write_and_read
+from pricelens.llm.tables import read_table, return_memory, write_and_read
 from pricelens.session import run_folder
 
 SHINGLE_WORDS = 5
@@ -124,6 +124,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return_memory()
     for batch in batches:
         sets = [shingle_hashes(text).tobytes() for text in batch["text"].to_pylist()]
         yield pa.record_batch([batch["doc_id"], pa.array(sets, pa.binary())], ["doc_id", "shingles"])
@@ -151,6 +152,7 @@ def _links_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     A link gives both documents' labels one value, so each row has fewer links
     than members.  ``sure`` is false for likely pairs whose sets are too long to be here.
     """
+    return_memory()
     for batch in batches:
         for row in range(batch.num_rows):
             band, members = batch["band"][row].as_py(), batch["members"][row].values
@@ -185,6 +187,7 @@ def _links_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return_memory()
     for batch in batches:
         sets = zip(batch["shingles_a"], batch["shingles_b"], strict=True)
         keep = [_is_linked(*(np.frombuffer(s.as_buffer(), np.uint64) for s in pair)) for pair in sets]

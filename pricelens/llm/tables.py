@@ -52,3 +52,8 @@ def finite_vectors(embeddings: DataFrame, *others: str) -> DataFrame:
 def vector_matrix(column: pa.Array) -> np.ndarray:
     """The vectors of an Arrow list column, all of one length, as the rows of a matrix."""
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+def return_memory() -> None:
+    """Let Arrow hand freed memory back at once; Python workers outlive their tasks, and what they hold adds up."""
+    pa.set_memory_pool(pa.system_memory_pool())
