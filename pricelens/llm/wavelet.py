@@ -9,14 +9,16 @@ often an id occurs, and where its k-th occurrence is, without decoding the rest.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from pricelens.llm.tables import read_table, tokenizer_json, write_and_read
 from pricelens.session import run_folder
@@ -28,8 +30,8 @@ END_ID = 1
 SHARD_BYTES = 8 << 20
 MATRIX_TOKENS = 1 << 20
 
-#: Words that an encoder remembers before it starts afresh.
-CACHE_ENTRIES = 500_000
+#: Words, and pieces of words, that an encoder remembers as recent ones, and as many older ones.
+CACHE_ENTRIES = 200_000
 
 _BLOCK = 512  # bits between two stored counts
 
@@ -114,39 +116,51 @@ class WaveletMatrix:
         return ids.astype(np.uint32)
 
 
+class _RecentValues(dict):
+    """A dictionary that computes missing values and, when full, forgets those not used for long."""
+
+    def __init__(self, compute: Callable[[str], bytes]):
+        super().__init__()
+        self.compute, self.older = compute, {}
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        if len(self) >= CACHE_ENTRIES:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space and lower-cases; it remembers the ids of words."""
+    """Encodes texts with a tokenizer that drops white space and lower-cases.
+
+    Such a tokenizer splits a text into runs of letters, single digits and runs
+    of marks, each encoded by itself.  Texts in Latin letters are split here, so
+    that each piece meets the library once; all others go to it whole.
+    """
+
+    # Neither "<", with which special strings start, nor letters that have more than one form.
+    _plain = re.compile(r"[\t\n\r -;=-~À-įı-ž]*").fullmatch
+    _pieces = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ž]+|[0-9]|[^a-zß-öø-ž0-9]+").findall
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
-        self.known: dict[bytes, bytes] = {}
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode new words with one library call for each few thousand of them."""
-        for k in range(0, len(words), 4096):
-            part = words[k : k + 4096]
-            texts = [w.decode() for w in part]
-            found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-            starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
-            edges = np.searchsorted([start for start, _ in found.offsets], starts).tolist()
-            ids = np.array(found.ids, "<u4").tobytes()
-            self.known.update((w, ids[4 * a : 4 * b]) for w, a, b in zip(part, edges, edges[1:], strict=False))
+        self._as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._ids = _RecentValues(self._encode_piece)
+        self._words = _RecentValues(lambda word: b"".join(map(self._ids.__getitem__, self._pieces(word))))
+
+    def _encode_piece(self, piece: str) -> bytes:
+        symbols = piece if piece.isascii() else self._as_bytes(piece)[0][0]
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(symbols)]).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
-        words = text.encode().split()
-        known = self.known
-        if len(known) > CACHE_ENTRIES:
-            known.clear()
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        if new:
-            # A last mark after a letter or digit is a token of its own, and case doesn't count except in special strings.
-            parts = {w: (w[:-1], w[-1:]) if w[-1:] in b".,;:!?" and w[-2:-1].isalnum() else (w, b"") for w in new}
-            parts = {w: (x if b"<" in x else x.lower(), mark) for w, (x, mark) in parts.items()}
-            self._learn([x for x in dict.fromkeys(x for pair in parts.values() for x in pair) if x and x not in known])
-            known[b""] = b""
-            known.update([(w, known[x] + known[mark]) for w, (x, mark) in parts.items()])
-        return b"".join(map(known.__getitem__, words))
+        if self._plain(text):
+            return b"".join(map(self._words.__getitem__, text.lower().split()))
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 @lru_cache(1)
