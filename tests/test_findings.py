@@ -39,3 +39,15 @@ def test_book_holds_the_last_price_over_days_without_one(spark):
     rows = [(1, "A", 100.0, DAY, DAY + dt.timedelta(days=2)), (2, "A", None, DAY, DAY), (3, "B", 5.0, DAY, DAY)]
     book = investments.investment_book(spark.createDataFrame(rows, schemas.SCENARIOS), panel).orderBy("date").collect()
     assert [(r.positions, r.invested, r.value) for r in book] == [(1, 100.0, 100.0), (1, 100.0, 100.0), (1, 100.0, 200.0)]
+
+
+def test_book_keeps_nothing_of_closed_positions(spark):
+    panel = _raw(spark, [0.1, 0.3, 0.7, 0.7]).union(_raw(spark, [None, 2.0, 4.0], "B")).where("price is not null").select("date", "asset_symbol", "price")
+    day = [DAY + dt.timedelta(days=i) for i in range(4)]
+    large = [(i, "A", 1e9 + 0.1 * i, day[0], day[1]) for i in range(50)]
+    rows = [*large, (50, "A", 0.7, day[2], day[3]), (51, "B", 3.0, day[0], day[2]), (52, "B", 1.0, day[3], day[0])]
+    book = investments.investment_book(spark.createDataFrame(rows, schemas.SCENARIOS), panel).orderBy("date").collect()
+    total = sum(r[2] for r in large)
+    assert [(r.date, r.positions) for r in book] == list(zip(day, [50, 51, 2, 1]))
+    assert [r.invested for r in book] == pytest.approx([total, total + 3, 3.7, 0.7], rel=1e-12)
+    assert [r.value for r in book] == pytest.approx([total, 3 * total + 3, 6.7, 0.7], rel=1e-12)
