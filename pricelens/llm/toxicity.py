@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +63,7 @@ class ToxicityModel:
         for words, label in zip(texts, labels, strict=True):
             seen[int(label)].update({f for w in words for f in features_of(w)})
         groups = [terms.encode().split() for terms in IDENTITY_TERMS.values()]
-        named = [t for group in groups for t in group if seen[0][t] + seen[1][t]]
+        named = {t: n_texts for group in groups for t in group if (n_texts := seen[0][t] + seen[1][t])}
         n = np.array([len(labels) - labels.sum(), labels.sum()]) + 1.0
 
         def evidence(feature: bytes) -> float:
@@ -81,20 +82,16 @@ class ToxicityModel:
             x[i, [place[f] for w in words for f in features_of(w) if f in place]] = 1
 
         # Each swap of one named group for another, or for a word that has no weight, changes the score by w.d.
-        changes = []
-        for words in texts:
-            for group in groups:
-                for term in words.intersection(group):
-                    for other in (None, *group):
-                        change = np.zeros(x.shape[1])
-                        change[place[term]] = 1
-                        if other in place:
-                            change[place[other]] -= 1
-                        changes.append(change)
+        # The same swap is penalised once for every text that allows it, so their number is all it takes.
         unfair = np.zeros((x.shape[1],) * 2)
-        for at in range(0, len(changes), 4096):
-            part = np.array(changes[at : at + 4096])
-            unfair += part.T @ part
+        for group in groups:
+            for term, other in product(named.keys() & set(group), (None, *group)):
+                change = np.zeros(x.shape[1])
+                change[place[term]] = 1
+                if other in place:
+                    change[place[other]] -= 1
+                at = np.flatnonzero(change)
+                unfair[np.ix_(at, at)] += named[term] * np.outer(change[at], change[at])
         penalty = fairness * unfair + ridge * np.eye(x.shape[1])
         penalty[-1, -1] = 1e-6
 
