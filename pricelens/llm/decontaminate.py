@@ -16,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm.tables import read_table
+from pricelens.llm.tables import read_table, write_and_read
+from pricelens.session import run_folder
 
 WINDOW = 10
 
-#: Bytes of benchmark text that one pass over the documents searches for.
-PASS_BYTES = 16 << 20
+#: Bytes of benchmark text that one pass over the documents searches for; its tables take about 100 times as much memory.
+PASS_BYTES = 2 << 20
 
 # Every ASCII character but letters and digits separates words; A-Z count as a-z.
 _AS_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -123,7 +124,10 @@ def _search(docs: DataFrame, benchmark: DataFrame, pass_bytes: int) -> DataFrame
         F.lit(None).cast("array<struct<first: long, end: long>>").alias("runs"),
         F.lit(None).cast("array<long>").alias("items"),
     )
+    folder = run_folder(docs.sparkSession, "benchmark-passes") if parts > 1 else ""
     for part in range(parts):
+        if part:  # stored, so that no task holds the tables of two passes
+            found = write_and_read(found, f"{folder}/{part}")
         chosen = items.filter(F.pmod(F.xxhash64("text"), F.lit(parts)) == part)
         found = _search_pass(found, [tuple(r) for r in chosen.distinct().collect()])
     return found
@@ -138,7 +142,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, pass_bytes: i
     Items of fewer than ``WINDOW`` words are searched whole; items without
     words or without an id, and documents without words, match nothing.  The
     benchmark travels to the tasks in parts of about ``pass_bytes``, each
-    searched by its own step of one scan.  Other columns are ignored.
+    searched by a pass of its own.  Other columns are ignored.
     """
     source = docs.select(F.col("doc_id").cast("long").alias("row"), F.col("text").cast("string").alias("text"))
     return _search(source, benchmark, pass_bytes).withColumnRenamed("row", "doc_id")
