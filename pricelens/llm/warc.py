@@ -9,6 +9,8 @@ retains exactly the true records.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,6 +22,7 @@ from pricelens.session import run_folder
 
 MAGIC = "WARC/1.0\r\n"
 RECORD_END = "\r\n\r\n"
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 
 
 def base32_sha1(data: Column) -> Column:
@@ -28,9 +31,11 @@ def base32_sha1(data: Column) -> Column:
     return F.translate(F.upper(F.concat(*digits)), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def write_archive(pages: DataFrame, path: str) -> None:
+def write_archive(pages: DataFrame, path: str, captured: dt.datetime | None = None) -> None:
     """Write one WARC record per page into the files of a new folder.
 
+    ``captured`` is the time with zone at which the pages were fetched; without it, all count as fetched now.
+
     Of pages with equal payloads, the one with the smallest ``page_id`` is
     written as a response; the others revisit it and carry no payload again.
     A null html counts as empty; so does a null url.  A row without
@@ -44,9 +49,12 @@ def write_archive(pages: DataFrame, path: str) -> None:
     revisit = F.coalesce(F.col("first_id") < F.col("page_id"), F.lit(False))
     payload = F.when(revisit, F.lit("")).otherwise(F.col("html"))
     one_line = F.regexp_replace("url", r"[\r\n]+", " ")
+    date = (captured or dt.datetime.now(dt.UTC)).astimezone(dt.UTC)
     headers = [
         ("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         ("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"))),
+        ("WARC-Date", F.lit(f"{date:%Y-%m-%dT%H:%M:%SZ}")),
+        ("WARC-Profile", F.when(revisit, REVISIT_PROFILE)),
         ("WARC-Refers-To", F.when(revisit, F.concat(F.lit("<urn:page:"), F.col("first_id").cast("string"), F.lit(">")))),
         ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         ("WARC-Payload-Length", F.octet_length("html").cast("string")),

@@ -150,6 +150,8 @@ def test_archives_round_trip(spark, scratch_dir):
     found = {warc_id: (kind, zlib.crc32(data)) for warc_id, kind, data in warc.read_archive(spark, f"{scratch_dir}/a").select(warc.header("WARC-Record-ID"), warc.header("WARC-Type"), "payload").collect()}
     copies = {3, 4}
     assert found == {f"<urn:page:{i or ''}>": ("revisit", 0) if i in copies else ("response", zlib.crc32((html or "").encode())) for i, _, html in pages}
+    fields = warc.read_archive(spark, f"{scratch_dir}/a").select(*[warc.header(f"WARC-{name}") for name in ("Date", "Type", "Profile")]).collect()
+    assert all(re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", date) and (kind == "revisit") == (profile == warc.REVISIT_PROFILE) for date, kind, profile in fields)
 
 
 def test_archives_are_read_whole_when_splits_change(spark, scratch_dir):
