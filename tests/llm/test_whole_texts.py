@@ -1,11 +1,13 @@
-"""Benchmark passages, toxicity and the whole pipeline, on documents made up for the test."""
+"""Quality counts, benchmark passages, toxicity and the whole pipeline, on documents made up for the test."""
 
 import random
+import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from pricelens.llm import decontaminate, toxicity
+from pricelens.llm import decontaminate, quality, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -44,6 +46,32 @@ def test_benchmark_passages_equal_brute_force(spark):
     assert decontaminate.drop_contaminated(docs, benchmark.limit(0)).count() == len(rows) + 1
 
 
+def _counts(text):
+    """The counts of the base rules, by going through a text word by word and line by line."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    runs = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
+    often = Counter(runs)
+    repeated = {i + k for i, run in enumerate(runs) if often[run] > 1 for k in range(8)}
+    lines = (text or "").split("\n")
+    earlier = [x for i, x in enumerate(lines) if x.strip(" \t\n\v\f\r") and x in lines[:i]]
+    failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
+    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(earlier), len(repeated), failed
+
+
+def test_quality_counts_equal_brute_force(spark):
+    draw = random.Random(7)
+    pieces = ["a", "b", "é", "#", "$x", "\u00a0", "😀", " ", "  ", "\t", "\n", "\n", "\r\n", "\x1c"]
+    texts = ["".join(x + draw.choice(["", " "]) for x in draw.choices(pieces, k=draw.choice([0, 5, 40, 300]))) for _ in range(150)]
+    texts += [None, "", " \n ", "one two three four five six seven eight " * 2, "a b c d e f g h i j " * 3000]
+    # The last row occurs twice, and another column has the name of a count.
+    rows = [(i, t, "x") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, rows[-1]], "doc_id long, text string, words string")
+    columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    found = sorted(tuple(r) for r in quality.judge_quality(docs).select("doc_id", *columns).collect())
+    assert found == sorted((i, *_counts(t)) for i, t, _ in [*rows, rows[-1]])
+    assert quality.judge_quality(docs.limit(0)).count() == quality.clean_documents(docs.limit(0)).count() == 0
+
+
 def test_toxicity_of_held_out_documents(spark, scratch_dir):
     # The insult is a made-up word.
     draw = random.Random(5)
