@@ -6,6 +6,8 @@ import glob
 import pytest
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
+from pricelens import config
+from pricelens.operators.joins import sized_broadcast
 from pricelens.warehouse import KeyedTable
 
 SCHEMA = StructType(
@@ -64,6 +66,7 @@ def test_changes_and_deletions(spark, scratch_dir):
     assert _rows(table) == sorted([(1, "A", 1.0, 1), (3, None, 30.0, 1), (41, "B", 6.0, 4), (70, "A", 5.0, 3)], key=str)
     changed = {(r.day, r.asset) for r in table.changes(first, ["price"]).collect()}
     assert changed == {(2, "A"), (3, None), (40, "A"), (41, "B")}
+    assert {(r.day, r.asset) for r in table.changes(first, ["price"]).where("removed").collect()} == {(2, "A"), (40, "A")}
     assert table.changes(table.version(), ["price"]).count() == 0 and table.basis() == 7
 
 
@@ -83,3 +86,16 @@ def test_replaced_partitions_are_deleted_in_time(spark, scratch_dir):
     again.upsert(spark.createDataFrame([(1, "A", 10.0, 1)], SCHEMA))
     assert len(glob.glob(f"{again.path}/data/*/month=*")) == 3
     assert again.changes(5, ["price"]) is None
+
+
+def test_long_key_lists_are_not_broadcast(spark, scratch_dir, monkeypatch):
+    table = _table(spark, scratch_dir)
+    table.create()
+    table.upsert(spark.createDataFrame([(1, "A", 1.0, 1), (2, None, 2.0, 1), (3, "A", 3.0, 1), (40, "A", 4.0, 2)], SCHEMA))
+    monkeypatch.setattr(config, "BROADCAST_MAX_ROWS", 1)
+    gone = spark.createDataFrame([(40, "A", 2)], "day int, asset string, month int")
+    table.upsert(spark.createDataFrame([(1, "A", 10.0, 1), (2, None, 20.0, 1)], SCHEMA), deleted=gone)
+    assert _rows(table) == sorted([(1, "A", 10.0, 1), (2, None, 20.0, 1), (3, "A", 3.0, 1)], key=str)
+    # Stored keys compress well, so Spark's own estimate would let it broadcast them.
+    joined = table.read().join(sized_broadcast(table.read().select("day"), max_rows=1), "day", "left_anti")
+    assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
