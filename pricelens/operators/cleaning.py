@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.numbers import nan_to_null
-from pricelens.operators.joins import sized_broadcast
+from pricelens.operators.joins import sized_broadcast, spread_by
 
 KEY = ("date", "asset_symbol")
 
@@ -88,7 +88,8 @@ def price_revisions(raw: DataFrame) -> DataFrame:
     (collapse replays, then summarise the key) reuse that partitioning.
     """
     rows = raw.where(F.col("date").isNotNull() & F.col("price").isNotNull() & ~F.isnan("price"))
-    rows = rows.repartition(*KEY)
+    spread = spread_by(rows, KEY, counted=raw)
+    rows = rows.repartition(*KEY) if spread is rows else spread
     landings = rows.groupBy("date", "asset_symbol", "seq").agg(F.first("price").alias("price"))
     per_key = landings.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("landings"),
