@@ -12,8 +12,8 @@ def test_partitions_follow_the_number_of_rows(spark):
     rows = spark.range(1000).select((F.col("id") % 100).alias("k"), "id")
     assert spread_by(rows, ["k"], large=1000) is rows
     spread = spread_by(rows, ["k"], large=999, per_task=90)
-    parts = spread.groupBy("k").agg(F.count_distinct(F.spark_partition_id()).alias("n")).where("n > 1")
-    assert spread.rdd.getNumPartitions() == 12 and parts.count() == 0 and spread.count() == 1000
+    places = spread.select("k", F.spark_partition_id().alias("place")).distinct()
+    assert spread.rdd.getNumPartitions() == 12 and places.count() == 100 and spread.count() == 1000
 
 
 def test_revisions_of_a_large_table(spark, monkeypatch):
