@@ -15,7 +15,7 @@ Parts take these totals from the previous round, as parallel samplers do.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from pricelens.llm.tables import read_table, return_memory, write_and_read
+from pricelens.llm.tables import read_table, returning_memory, write_and_read
 from pricelens.session import run_folder
 
 CONTEXTS = 1 << 16
@@ -94,7 +94,6 @@ def _by_word(texts: pa.Array, parts: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slices of at most ``_CHUNK_DOCS`` texts, and about ``CHUNK_BYTES`` unless one text is longer."""
-    return_memory()
     for batch in batches:
         ends = np.cumsum(batch["n_bytes"].to_numpy())
         start = 0
@@ -188,7 +187,7 @@ def count_pairs(docs: DataFrame, parts: int, n_bytes: int) -> DataFrame:
                 row = _count_row(int(part[a]), number, words[a:b], word[own] - a, contexts[own], counts[own])
                 yield pa.RecordBatch.from_pylist([row], _schema(_COUNTS))
 
-    counted = docs.mapInArrow(count, _COUNTS)
+    counted = docs.mapInArrow(returning_memory(count), _COUNTS)
     chunks = n_bytes // CHUNK_BYTES
     while chunks > _MERGED_CHUNKS:  # a very common word has pairs in every chunk
         chunks //= _MERGED_CHUNKS
@@ -282,17 +281,19 @@ class Totals:
         return (served + opening / (self.words + 1)) / (SHARED_STRENGTH + self.shared_customers[:, None])
 
 
-def _sums(rows: DataFrame, size: int) -> np.ndarray:
-    """Element-wise sums of ``values``, an array of ``size`` numbers in each row."""
+def _sums(rows: DataFrame, size: int, arrays: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]) -> np.ndarray:
+    """Element-wise sums of the ``arrays`` of ``size`` numbers that are made from the rows.
+
+    They are made and added in one Python worker; a step of its own would hold a second one for each task.
+    """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size)
-        for batch in batches:
-            for values in batch["values"]:
-                total += np.frombuffer(values.as_buffer())
+        for values in arrays(batches):
+            total += values
         yield pa.record_batch([pa.array([total], pa.list_(pa.float64()))], ["values"])
 
-    each = rows.select("values").mapInArrow(add, "values array<double>").select(F.posexplode("values").alias("at", "value")).filter("value <> 0")
+    each = rows.mapInArrow(returning_memory(add), "values array<double>").select(F.posexplode("values").alias("at", "value")).filter("value <> 0")
     total = np.zeros(size)
     found = each.groupBy("at").agg(F.sum("value").alias("value")).toArrow()
     total[found["at"].to_numpy()] = found["value"].to_numpy()
@@ -302,15 +303,14 @@ def _sums(rows: DataFrame, size: int) -> np.ndarray:
 def _first_totals(counts: DataFrame) -> Totals:
     """Totals as if each word had one table in each context, and discounts from how many pairs occur once and twice."""
 
-    def of_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def of_part(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for row in _rows(batches):
             words, word, contexts, n = _read_counts(row)
             followed = np.bincount(word, minlength=len(words))
             once = [(n == 1).sum(), (n == 2).sum(), (followed == 1).sum(), (followed == 2).sum(), len(words)]
-            values = np.concatenate([np.bincount(contexts, n, CONTEXTS), np.bincount(contexts, minlength=CONTEXTS), once]).astype(float)
-            yield pa.record_batch([pa.array([values.tobytes()], pa.binary())], ["values"])
+            yield np.concatenate([np.bincount(contexts, n, CONTEXTS), np.bincount(contexts, minlength=CONTEXTS), once])
 
-    sums = _sums(counts.select("words", "sizes", "contexts", "counts").mapInArrow(of_part, "values binary"), 2 * CONTEXTS + 5)
+    sums = _sums(counts.select("words", "sizes", "contexts", "counts"), 2 * CONTEXTS + 5, of_part)
     customers, tables, (once, twice, once_shared, twice_shared, words) = np.split(sums, [CONTEXTS, 2 * CONTEXTS])
     discounts = [min(max(a / max(a + 2 * b, 1), 0.1), 0.95) for a, b in ((once, twice), (once_shared, twice_shared))]
     return Totals(int(customers.sum()), int(words), customers, tables[None], np.array([tables.sum()]), np.array([words]), *discounts)
@@ -319,10 +319,10 @@ def _first_totals(counts: DataFrame) -> Totals:
 _SEATED = f"{_COUNTS}, tables binary, shared binary, values binary, copies long"
 
 
-def _seat(counts: DataFrame, totals: Totals, seatings: int, burn_in: int, copy_tokens: int) -> DataFrame:
-    """Seat the customers of every part ``seatings`` times.
+def _seater(totals: Totals, seatings: int, burn_in: int, copy_tokens: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that seats the customers of every part ``seatings`` times.
 
-    Adds ``tables`` (each pair's tables, summed over the seatings), ``shared``
+    It adds ``tables`` (each pair's tables, summed over the seatings), ``shared``
     (customers and tables of each word in the shared restaurant, for each
     seating), ``values`` (sums over the part) and ``copies``.
     """
@@ -355,11 +355,19 @@ def _seat(counts: DataFrame, totals: Totals, seatings: int, burn_in: int, copy_t
             }
             yield pa.RecordBatch.from_pylist([row], _schema(_SEATED))
 
-    return counts.mapInArrow(seat, _SEATED)
+    return seat
+
+
+def _seat(counts: DataFrame, totals: Totals, seatings: int, burn_in: int, copy_tokens: int) -> DataFrame:
+    return counts.mapInArrow(returning_memory(_seater(totals, seatings, burn_in, copy_tokens)), _SEATED)
+
+
+def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (np.frombuffer(values.as_buffer()) for batch in batches for values in batch["values"])
 
 
-def _seated_totals(seated: DataFrame, totals: Totals, seatings: int) -> Totals:
-    sums = _sums(seated, seatings * (CONTEXTS + 2)).reshape(seatings, CONTEXTS + 2)
+def _seated_totals(rows: DataFrame, totals: Totals, seatings: int, arrays: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]] = _values) -> Totals:
+    sums = _sums(rows, seatings * (CONTEXTS + 2), arrays).reshape(seatings, CONTEXTS + 2)
     return replace(totals, context_tables=sums[:, :CONTEXTS], shared_customers=sums[:, CONTEXTS], shared_tables=sums[:, CONTEXTS + 1])
 
 
@@ -393,7 +401,7 @@ def _asked(docs: DataFrame, parts: int, copies: dict[int, int]) -> DataFrame:
                 }
                 yield pa.RecordBatch.from_pylist([row], _schema(_ASKED))
 
-    return docs.mapInArrow(ask, _ASKED)
+    return docs.mapInArrow(returning_memory(ask), _ASKED)
 
 
 class PartModel:
@@ -482,9 +490,10 @@ def score_texts(docs: DataFrame, learned: Column, path: str, part_bytes: int = P
 
     # A short round first, because seats depend on how many tables all contexts have.
     totals = _first_totals(counts)
-    totals = _seated_totals(_seat(counts, totals, 1, 1, part_bytes), totals, 1)
+    seat_once = _seater(totals, 1, 1, part_bytes)
+    totals = _seated_totals(counts, totals, 1, lambda batches: _values(seat_once(batches)))
     seated = write_and_read(_seat(counts, totals, SEATINGS, BURN_IN, part_bytes), f"{path}/seated")
-    totals = _seated_totals(seated, totals, SEATINGS)
+    totals = _seated_totals(seated.select("values"), totals, SEATINGS)
 
     copies = {r["part"]: r["copies"] for r in seated.filter("copies > 1").select("part", "copies").collect()}
     found = _score_parts(_asked(texts.select("doc_id", "text", "n_bytes"), parts, copies), seated, totals)

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from pricelens.llm.tables import read_table, return_memory, write_and_read
+from pricelens.llm.tables import in_slices, read_table, returning_memory, write_and_read
+from pricelens.operators.joins import sized_broadcast
 from pricelens.session import run_folder
 
 SHINGLE_WORDS = 5
@@ -107,7 +108,7 @@ def _likely_similar(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarr
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         sets = [shingle_hashes(text) for text in batch["text"].to_pylist()]
         registers = [registers_of(s) for s in sets]
         bands = [r.reshape(-1, FOLD).max(axis=1).view(np.int64) for r in registers]
@@ -124,8 +125,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return_memory()
-    for batch in batches:
+    for batch in in_slices(batches):
         sets = [shingle_hashes(text).tobytes() for text in batch["text"].to_pylist()]
         yield pa.record_batch([batch["doc_id"], pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
@@ -152,7 +152,6 @@ def _links_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     A link gives both documents' labels one value, so each row has fewer links
     than members.  ``sure`` is false for likely pairs whose sets are too long to be here.
     """
-    return_memory()
     for batch in batches:
         for row in range(batch.num_rows):
             band, members = batch["band"][row].as_py(), batch["members"][row].values
@@ -187,19 +186,22 @@ def _links_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return_memory()
     for batch in batches:
         sets = zip(batch["shingles_a"], batch["shingles_b"], strict=True)
         keep = [_is_linked(*(np.frombuffer(s.as_buffer(), np.uint64) for s in pair)) for pair in sets]
         yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
 
 
+def _only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is in ``wanted``; unless those are very many, they go to the texts and not the texts to them."""
+    return docs.join(sized_broadcast(wanted.select("doc_id").distinct()), "doc_id", "left_semi")
+
+
 def _likely_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """The pairs that their registers suggest to be similar."""
     a = sketches.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("registers").alias("registers_a"))
     b = sketches.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("registers").alias("registers_b"))
-    sized = pairs.join(a, "a").join(b, "b").filter(100 * F.least("n_a", "n_b") >= SIMILARITY_PERCENT * F.greatest("n_a", "n_b"))
-    return sized.mapInArrow(_likely, "a long, b long")
+    return pairs.join(a, "a").join(b, "b").mapInArrow(returning_memory(_likely), "a long, b long")
 
 
 def _links_across(members: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
@@ -207,7 +209,7 @@ def _links_across(members: DataFrame, sketches: DataFrame, docs: DataFrame) -> D
     counts = members.groupBy("band", "value").agg(F.count("*").alias("n"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = members.join(counts, ["band", "value"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     large = F.col("n") > SMALL_GROUP
-    carried = docs.join(placed.filter(large).select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_full_sets, "doc_id long, shingles binary")
+    carried = _only(docs, placed.filter(large)).mapInArrow(returning_memory(_full_sets), "doc_id long, shingles binary")
     carried = carried.filter(F.octet_length("shingles") <= 8 * CARRIED_SHINGLES).dropDuplicates(["doc_id"])
     # Each block meets every other once; a block meets itself where both numbers are its own.
     placed = placed.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
@@ -215,17 +217,17 @@ def _links_across(members: DataFrame, sketches: DataFrame, docs: DataFrame) -> D
     full = placed.join(sketches, "doc_id").join(carried, "doc_id", "left").withColumn("shingles", F.when(large, F.col("shingles")))
     full = full.withColumn("registers", F.when(F.col("shingles").isNull(), F.col("registers")))
     rows = full.groupBy("band", "value", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).agg(F.collect_list(row).alias("members"))
-    return rows.select("band", "members").mapInArrow(_links_in_blocks, "a long, b long, sure boolean")
+    return rows.select("band", "members").mapInArrow(returning_memory(_links_in_blocks), "a long, b long, sure boolean")
 
 
 def _confirm(likely: DataFrame, docs: DataFrame, path: str) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     likely = write_and_read(likely, f"{path}/likely")
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = write_and_read(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets, "doc_id long, shingles binary"), f"{path}/sets")
+    wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    sets = write_and_read(_only(docs, wanted).mapInArrow(returning_memory(_full_sets), "doc_id long, shingles binary"), f"{path}/sets")
     both = likely.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("shingles_b")), "b")
     both = both.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("shingles_a")), "a")
-    return write_and_read(both.select("a", "b", "shingles_a", "shingles_b").mapInArrow(_linked, "a long, b long").distinct(), f"{path}/links")
+    return write_and_read(both.select("a", "b", "shingles_a", "shingles_b").mapInArrow(returning_memory(_linked), "a long, b long").distinct(), f"{path}/links")
 
 
 def connected_components(links: DataFrame, path: str) -> DataFrame:
@@ -263,27 +265,37 @@ def group_near_duplicates(docs: DataFrame, path: str) -> DataFrame:
     share its group.  Other columns are ignored.
     """
     source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sketches = write_and_read(source.mapInArrow(_sketch, "doc_id long, n_shingles long, set_digest binary, registers binary, bands array<long>"), f"{path}/sketches")
+    sketches = write_and_read(source.mapInArrow(returning_memory(_sketch), "doc_id long, n_shingles long, set_digest binary, registers binary, bands array<long>"), f"{path}/sketches")
     usable = sketches.filter("doc_id is not null and n_shingles > 0")
     first = usable.groupBy("set_digest").agg(F.min("doc_id").alias("doc_id"))
-    unique = write_and_read(usable.join(first, ["set_digest", "doc_id"], "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "registers", "bands"), f"{path}/unique")
+    # Registers are read from the stored sketches where they are needed, so that they are neither moved nor stored for all documents again.
+    unique = write_and_read(first.dropDuplicates(["doc_id"]), f"{path}/unique")
+
+    def of_unique(column: str, rows: DataFrame = usable) -> DataFrame:
+        key = ["set_digest", "doc_id"]
+        return rows.select(*key, "n_shingles", column).join(unique, key, "left_semi").dropDuplicates(key).select("doc_id", "n_shingles", column)
 
-    bands = unique.select("doc_id", F.posexplode("bands").alias("band", "value")).filter("value <> 0")
+    bands = of_unique("bands").select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "value")).filter("value <> 0")
     groups = bands.groupBy("band", "value").agg(F.count("*").alias("n")).filter("n > 1")
     shared = write_and_read(bands.join(groups, ["band", "value"]), f"{path}/shared")
     # The document that shares most bands with others is the likeliest to link with all of a group.
     central = shared.join(shared.groupBy("doc_id").agg(F.sum("n").alias("weight")), "doc_id")
-    pivots = central.groupBy("band", "value").agg(F.max(F.struct("weight", -F.col("doc_id"))).alias("top")).select("band", "value", (-F.col("top.col2")).alias("pivot"))
+    top = F.max(F.struct("weight", (-F.col("doc_id")).alias("last"), "n_shingles")).alias("top")
+    pivots = central.groupBy("band", "value").agg(top).select("band", "value", (-F.col("top.last")).alias("pivot"), F.col("top.n_shingles").alias("n_pivot"))
     members = write_and_read(shared.join(pivots, ["band", "value"]).filter("doc_id <> pivot"), f"{path}/members")
-    to_pivots = members.select(F.least("pivot", "doc_id").alias("a"), F.greatest("pivot", "doc_id").alias("b")).distinct()
-    links = _confirm(_likely_pairs(to_pivots, unique), source, f"{path}/first")
+    sized = members.filter(100 * F.least("n_shingles", "n_pivot") >= SIMILARITY_PERCENT * F.greatest("n_shingles", "n_pivot"))
+    to_pivots = sized.select(F.least("pivot", "doc_id").alias("a"), F.greatest("pivot", "doc_id").alias("b")).distinct()
+    to_pivots = write_and_read(to_pivots, f"{path}/to-pivots")
+    registers = of_unique("registers", _only(usable, to_pivots.select(F.explode(F.array("a", "b")).alias("doc_id"))))
+    links = _confirm(_likely_pairs(to_pivots, registers), source, f"{path}/first")
 
     # Members that their group's central document did not connect are compared with the others.
     joined = connected_components(links, f"{path}/first-components")
     labelled = members.join(joined, members["doc_id"] == joined["node"], "left").select("band", "value", "doc_id", F.coalesce("component", "doc_id").alias("label"))
     open_groups = labelled.groupBy("band", "value").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
     rest = labelled.join(open_groups.select("band", "value"), ["band", "value"])
-    more = write_and_read(_links_across(write_and_read(rest, f"{path}/rest"), unique.drop("bands"), source), f"{path}/more")
+    rest = write_and_read(rest, f"{path}/rest")
+    more = write_and_read(_links_across(rest, of_unique("registers", _only(usable, rest)), source), f"{path}/more")
     links = links.union(more.filter("sure").select("a", "b"))
     if not more.filter("not sure").isEmpty():
         links = links.union(_confirm(more.filter("not sure").select("a", "b").distinct(), source, f"{path}/second"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import numpy as np
@@ -54,6 +55,20 @@ def vector_matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def return_memory() -> None:
-    """Let Arrow hand freed memory back at once; Python workers outlive their tasks, and what they hold adds up."""
-    pa.set_memory_pool(pa.system_memory_pool())
+def returning_memory(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``task``, for ``mapInArrow``, with the memory that it freed handed back at its end.
+
+    Python workers outlive their tasks, and what idle ones hold adds up.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.set_memory_pool(pa.system_memory_pool())
+        yield from task(batches)
+        pa.system_memory_pool().release_unused()
+
+    return run
+
+
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, for tasks that hold several forms of each text at a time."""
+    return (batch.slice(start, rows) for batch in batches for start in range(0, batch.num_rows, rows))
