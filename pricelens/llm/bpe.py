@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pricelens.llm.tables import read_table, tokenizer_json
+from pricelens.llm.tables import in_slices, read_table, returning_memory, tokenizer_json
 
 BYTE_BPE = "byte_bpe_50k.json"
 
@@ -149,7 +149,7 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(tokenizer)
-        for batch in batches:
+        for batch in in_slices(batches):
             ids = [codec.encode(text or "") for text in batch["text"].to_pylist()]
             yield pa.record_batch(
                 [batch["doc_id"], pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array(map(codec.decode, ids), pa.string())],
@@ -157,7 +157,7 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
             )
 
     source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return source.mapInArrow(encode, "doc_id long, n_tokens long, token_ids binary, decoded_text string")
+    return source.mapInArrow(returning_memory(encode), "doc_id long, n_tokens long, token_ids binary, decoded_text string")
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm.tables import read_table, write_and_read
+from pricelens.llm.tables import read_table, returning_memory, write_and_read
 from pricelens.session import run_folder
 
 WINDOW = 10
@@ -109,7 +109,7 @@ def _search_pass(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
                 ["row", "text", "n_words", "runs", "items"],
             )
 
-    return docs.mapInArrow(search, docs.schema)
+    return docs.mapInArrow(returning_memory(search), docs.schema)
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, pass_bytes: int) -> DataFrame:
