@@ -374,11 +374,16 @@ def _seated_totals(rows: DataFrame, totals: Totals, seatings: int, arrays: Calla
 # ------------------------------------------------------------ scores
 
 _ASKED = "part long, copy long, chunk long, doc_ids array<long>, places binary, words binary, sizes binary, tokens binary"
-_SCORED = "chunk long, place int, doc_id long, n_tokens long, n_known long, base_score double, score double"
+_SCORED = "chunk long, doc_ids array<long>, places binary, sums binary"
+_TEXT_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 def _asked(docs: DataFrame, parts: int, copies: dict[int, int]) -> DataFrame:
-    """The tokens of all texts, dealt to the parts of their words; a part with copies shares its chunks among them."""
+    """The tokens of all texts, dealt to the parts of their words; a part with copies shares its chunks among them.
+
+    Only the part of the end, which every text has, is told the ids of a chunk's texts.
+    """
+    of_end = xxh3_64_intdigest(_END) % parts
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
@@ -393,7 +398,7 @@ def _asked(docs: DataFrame, parts: int, copies: dict[int, int]) -> DataFrame:
                     "part": number,
                     "copy": chunk % copies.get(number, 1),
                     "chunk": chunk,
-                    "doc_ids": batch["doc_id"].take(pa.array(places)).to_pylist(),
+                    "doc_ids": batch["doc_id"].to_pylist() if number == of_end else None,
                     "places": _binary(places, np.int32),
                     "words": words[a:b].tobytes(),
                     "sizes": _binary(np.bincount((pairs[tokens] >> 16) - a, minlength=b - a), np.uint32),
@@ -437,7 +442,7 @@ class PartModel:
 
 
 def _score_parts(asked: DataFrame, seated: DataFrame, totals: Totals) -> DataFrame:
-    """Sums over the tokens of each text in each part."""
+    """Sums over the tokens of each text in each part, a row for all texts of a chunk."""
     base = np.log10(totals.tokens + 0.5 * (totals.words + 1))
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -448,17 +453,10 @@ def _score_parts(asked: DataFrame, seated: DataFrame, totals: Totals) -> DataFra
             word, text = np.repeat(model.places(np.frombuffer(row["words"], np.uint64)), sizes), tokens & 0x3FFF
             starts = _runs(np.repeat(np.arange(len(sizes)), sizes) << 16 | tokens >> 14)
             scores = np.repeat(np.log10(model.probability(word[starts], tokens[starts] >> 14)), np.diff(np.append(starts, len(tokens))))
-            n, seen = len(row["doc_ids"]), model.seen[word]
-            columns = [
-                pa.array(np.full(n, row["chunk"])),
-                pa.array(np.frombuffer(row["places"], np.int32)),
-                pa.array(row["doc_ids"], pa.int64()),
-                pa.array(np.bincount(text, minlength=n)),
-                pa.array(np.bincount(text, seen > 0, n).astype(np.int64)),
-                pa.array(np.bincount(text, np.log10(seen + 0.5) - base, n)),
-                pa.array(np.bincount(text, scores, n)),
-            ]
-            found.append(pa.RecordBatch.from_arrays(columns, schema=_schema(_SCORED)))
+            n, seen = len(row["places"]) // 4, model.seen[word]
+            sums = [np.bincount(text, weights, n) for weights in (None, seen > 0, np.log10(seen + 0.5) - base, scores)]
+            scored = {"chunk": row["chunk"], "doc_ids": row["doc_ids"], "places": row["places"], "sums": _binary(np.array(sums), np.float64)}
+            found.append(pa.RecordBatch.from_pylist([scored], _schema(_SCORED)))
         return pa.Table.from_batches(found, _schema(_SCORED))
 
     model = seated.select(
@@ -469,6 +467,17 @@ def _score_parts(asked: DataFrame, seated: DataFrame, totals: Totals) -> DataFra
     return asked.groupBy("part", "copy").cogroup(model.groupBy("of_part", "of_copy")).applyInArrow(score, _SCORED)
 
 
+def _add_parts(rows: pa.Table) -> pa.Table:
+    """A row for each text of a chunk, with its sums over all parts."""
+    doc_ids = next(ids for ids in rows["doc_ids"] if ids.is_valid).values
+    total = np.zeros((4, len(doc_ids)))
+    for places, sums in zip(rows["places"], rows["sums"], strict=True):
+        places = np.frombuffer(places.as_buffer(), np.int32)
+        total[:, places] += np.frombuffer(sums.as_buffer()).reshape(4, -1)
+    n_tokens, n_known = total[:2].astype(np.int64)
+    return pa.Table.from_arrays([doc_ids, *map(pa.array, (n_tokens, n_known, *total[2:]))], schema=_schema(_TEXT_SCORES))
+
+
 def score_texts(docs: DataFrame, learned: Column, path: str, part_bytes: int = PART_BYTES) -> DataFrame:
     """Log10 probability of every text; ``path`` is a new folder for the model.
 
@@ -497,8 +506,7 @@ def score_texts(docs: DataFrame, learned: Column, path: str, part_bytes: int = P
 
     copies = {r["part"]: r["copies"] for r in seated.filter("copies > 1").select("part", "copies").collect()}
     found = _score_parts(_asked(texts.select("doc_id", "text", "n_bytes"), parts, copies), seated, totals)
-    sums = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]
-    each = found.groupBy("chunk", "place", "doc_id").agg(*sums)
+    each = found.groupBy("chunk").applyInArrow(_add_parts, _TEXT_SCORES)
     return each.select("doc_id", "n_tokens", "n_known", F.lit(totals.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 

@@ -47,6 +47,15 @@ def test_scores_of_learned_and_new_texts(spark, scratch_dir):
         assert all(r.score < 0 for r in found)
 
 
+def test_scoring_makes_no_row_for_each_text_and_part(spark, scratch_dir, monkeypatch):
+    made = []
+    score_parts = language_model._score_parts
+    monkeypatch.setattr(language_model, "_score_parts", lambda *given: made.append(score_parts(*given)) or made[0])
+    docs = spark.createDataFrame(list(enumerate(_texts(300))), "doc_id long, text string").coalesce(1)
+    assert language_model.score_texts(docs, F.lit(True), scratch_dir + "/model", 4000).count() == 300
+    assert 1 < made[0].count() <= len(WORDS) + 1  # one chunk of texts, and at most one part for each word
+
+
 def test_nothing_to_learn_and_no_texts(spark, scratch_dir):
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     (row,) = language_model.score_texts(docs, F.lit(False), f"{scratch_dir}/a").collect()
