@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
@@ -30,8 +31,8 @@ END_ID = 1
 SHARD_BYTES = 8 << 20
 MATRIX_TOKENS = 1 << 20
 
-#: Words, and pieces of words, that an encoder remembers as recent ones, and as many older ones.
-CACHE_ENTRIES = 400_000
+#: Pieces of words whose ids an encoder remembers.
+CACHE_ENTRIES = 600_000
 
 _BLOCK = 512  # bits between two stored counts
 
@@ -116,56 +117,60 @@ class WaveletMatrix:
         return ids.astype(np.uint32)
 
 
-class _RecentValues(dict):
-    """A dictionary that computes missing values and, when full, forgets those not used for long."""
-
-    def __init__(self, compute: Callable[[str], bytes]):
-        super().__init__()
-        self.compute, self.older = compute, {}
-
-    def __missing__(self, key: str) -> bytes:
-        value = self.older.get(key)
-        if value is None:
-            value = self.compute(key)
-        if len(self) >= CACHE_ENTRIES:
-            self.older = dict(self)
-            self.clear()
-        self[key] = value
-        return value
+def _joined(lists: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """What ``encode`` makes of each list's strings, one after another; each distinct string is encoded once."""
+    strings = lists.flatten().dictionary_encode()
+    encoded = encode(strings.dictionary).take(strings.indices)
+    _, ends, data = encoded.buffers()
+    ends = np.frombuffer(ends, np.int64)[lists.offsets.to_numpy()]
+    return pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(ends), data])
 
 
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space and lower-cases.
 
     Such a tokenizer splits a text into runs of letters, single digits and runs
-    of marks, each encoded by itself.  Texts in Latin letters are split here, so
-    that each piece meets the library once; all others go to it whole.
+    of marks, each encoded by itself.  Texts in Latin letters are split here, many
+    at a time, so that the library meets each of their pieces once; all others go
+    to it whole.
     """
 
     # Neither "<", with which special strings start, nor letters that have more than one form.
     _plain = re.compile(r"[\t\n\r -;=-~À-įı-ž]*").fullmatch
-    _pieces = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ž]+|[0-9]|[^a-zß-öø-ž0-9]+").findall
+    _piece = r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ž]+|[0-9]|[^a-zß-öø-ž0-9]+"
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
         self._as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self._ids = _RecentValues(self._encode_piece)
-        self._words = _RecentValues(lambda word: b"".join(map(self._ids.__getitem__, self._pieces(word))))
+        self._ids = lru_cache(CACHE_ENTRIES)(self._encode_piece)
 
     def _encode_piece(self, piece: str) -> bytes:
         symbols = piece if piece.isascii() else self._as_bytes(piece)[0][0]
         return array("I", [token.id for token in self.tokenizer.model.tokenize(symbols)]).tobytes()
 
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        return pa.array(map(self._ids, pieces.to_numpy(zero_copy_only=False)), pa.large_binary())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        return _joined(pc.ascii_split_whitespace(pc.replace_substring_regex(words, self._piece, r"\0 ")), self._encode_pieces)
+
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
-        if self._plain(text):
-            return b"".join(map(self._words.__getitem__, text.lower().split()))
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The token ids of each text, as ``encode`` gives them."""
+        plain = [bool(self._plain(text)) for text in texts]
+        known = pa.array([text if p else "" for text, p in zip(texts, plain, strict=True)], pa.large_string())
+        encoded = _joined(pc.ascii_split_whitespace(pc.utf8_lower(known)), self._encode_words).to_pylist()
+        for at in np.flatnonzero(~np.array(plain, bool)):
+            encoded[at] = array("I", self.tokenizer.encode(texts[at], add_special_tokens=False).ids).tobytes()
+        return encoded
 
 
 @lru_cache(1)
 def _encoder(spec: str) -> WordEncoder:
-    """One encoder for all tasks of a Python worker, so that words stay known."""
+    """One encoder for all tasks of a Python worker, so that pieces stay known."""
     return WordEncoder(spec)
 
 
@@ -191,8 +196,9 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         encoder, end = _encoder(tokenizer), int(end_id).to_bytes(4, "little")
         ids, tokens, held = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                encoded = encoder.encode(text or "") + end
+            texts = pc.fill_null(batch["text"], "").to_pylist()
+            for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encoder.encode_all(texts), strict=True):
+                encoded += end
                 if tokens and held + len(encoded) > 4 * MATRIX_TOKENS:
                     yield matrix(ids, tokens)
                     ids, tokens, held = [], [], 0

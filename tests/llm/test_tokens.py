@@ -41,6 +41,21 @@ def test_word_encoder_equals_the_library():
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_word_encoder_encodes_many_texts_and_each_piece_once(monkeypatch):
+    """Texts made up for the test, in Latin letters and others."""
+    spec = tokenizer_json(wavelet.WORD_BPE)
+    met = []
+    encode_piece = wavelet.WordEncoder._encode_piece
+    monkeypatch.setattr(wavelet.WordEncoder, "_encode_piece", lambda self, piece: met.append(piece) or encode_piece(self, piece))
+    encoder, library = wavelet.WordEncoder(spec), Tokenizer.from_str(spec)
+    texts = ["The river, the RIVER's mill; it's 1902!\n", "", " Ärger über\tmills... ", "中 river <|endoftext|>", *_texts(500, 4), "the river" * 50]
+    assert encoder.encode_all([]) == []
+    for _ in range(2):
+        found = encoder.encode_all(texts)
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(met) == len(set(met)) and "river" in met
+
+
 @pytest.mark.parametrize("n,top", [(0, 9), (1, 2), (513, 40), (3000, 40), (700, 100_000)])
 def test_wavelet_matrix_equals_its_sequence(n, top):
     ids = np.random.default_rng(n).integers(0, top, n).astype(np.uint32)
